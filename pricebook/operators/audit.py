@@ -44,12 +44,8 @@ def _normalized_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-def landing_batch_summary(feed: DataFrame) -> DataFrame:
-    """Per landed batch: size, distinct bars and tickers, repeated, incomplete and empty rows, new bars.
-
-    ``new_bars`` counts the batch's kept bars (neither incomplete nor empty)
-    whose earliest kept landing, in landing order, is this batch.
-    """
+def batch_figures(feed: DataFrame) -> DataFrame:
+    """Per batch: every landing figure that depends on the batch's own rows only."""
     norm = _normalized_feed(feed)
     whole_rows = norm.groupBy(*norm.columns).agg(F.count(F.lit(1)).alias("copies"))
     bars = whole_rows.groupBy("batch_id", "ticker", "date").agg(
@@ -59,7 +55,7 @@ def landing_batch_summary(feed: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("incomplete"), F.col("copies")).otherwise(0)).alias("incomplete_rows"),
         F.sum(F.when(F.col("empty"), F.col("copies")).otherwise(0)).alias("empty_rows"),
     )
-    summary = bars.groupBy("batch_id").agg(
+    return bars.groupBy("batch_id").agg(
         F.max("landed_at").alias("landed_at"),
         F.sum("rows").alias("rows"),
         F.count(F.lit(1)).alias("bars"),
@@ -70,28 +66,54 @@ def landing_batch_summary(feed: DataFrame) -> DataFrame:
         F.min("date").alias("min_date"),
         F.max("date").alias("max_date"),
     )
-    first = (
+
+
+def first_landings(feed: DataFrame) -> DataFrame:
+    """Per bar: its earliest kept landing (landed_at, batch_id) in landing order."""
+    norm = _normalized_feed(feed)
+    return (
         norm.where(~F.col("incomplete") & ~F.col("empty"))
         .groupBy("ticker", "date")
         .agg(F.min(F.struct("landed_at", "batch_id")).alias("first"))
-        .groupBy(F.col("first.batch_id").alias("batch_id"))
-        .agg(F.count(F.lit(1)).alias("new_bars"))
+        .select("ticker", "date", F.col("first.landed_at").alias("landed_at"), F.col("first.batch_id").alias("batch_id"))
     )
-    return summary.join(first, "batch_id", "left").select(
-        "batch_id",
-        "landed_at",
-        "rows",
-        "bars",
-        "tickers",
-        "repeated_rows",
-        "incomplete_rows",
-        "empty_rows",
-        F.coalesce(F.col("new_bars"), F.lit(0).cast("long")).alias("new_bars"),
-        "min_date",
-        "max_date",
+
+
+SUMMARY_COLUMNS = [
+    "batch_id",
+    "landed_at",
+    "rows",
+    "bars",
+    "tickers",
+    "repeated_rows",
+    "incomplete_rows",
+    "empty_rows",
+    "new_bars",
+    "min_date",
+    "max_date",
+]
+
+
+def with_new_bars(figures: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Adds new_bars: the number of bars whose first kept landing is the batch."""
+    counts = firsts.groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_bars"))
+    return figures.join(counts, "batch_id", "left").select(
+        *[
+            F.coalesce(F.col("new_bars"), F.lit(0).cast("long")).alias("new_bars") if c == "new_bars" else F.col(c)
+            for c in SUMMARY_COLUMNS
+        ]
     )
 
 
+def landing_batch_summary(feed: DataFrame) -> DataFrame:
+    """Per landed batch: size, distinct bars and tickers, repeated, incomplete and empty rows, new bars.
+
+    ``new_bars`` counts the batch's kept bars (neither incomplete nor empty)
+    whose earliest kept landing, in landing order, is this batch.
+    """
+    return with_new_bars(batch_figures(feed), first_landings(feed))
+
+
 def _bar_landings(feed: DataFrame) -> DataFrame:
     """One row per (ticker, date, batch): the kept version it landed, NaN as NULL."""
     conformed = conform_bars(keep_completed_bars(feed))

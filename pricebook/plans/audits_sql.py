@@ -139,3 +139,14 @@ SELECT t.ticker, t.date, t.volume,
 FROM trades t LEFT JOIN spans s ON s.ticker = t.ticker
 WHERE t.ticker IS NOT NULL AND t.date IS NOT NULL AND t.volume IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM clean_prices p WHERE p.ticker = t.ticker AND p.date = t.date)"""
+
+QUARANTINED_ROWS = f"""
+SELECT * FROM (
+  SELECT *,
+         CASE WHEN coalesce(CASE WHEN isnan(open) THEN NULL ELSE open END, CASE WHEN isnan(high) THEN NULL ELSE high END,
+                            CASE WHEN isnan(low) THEN NULL ELSE low END, CASE WHEN isnan(close) THEN NULL ELSE close END,
+                            CAST(volume AS DOUBLE), CASE WHEN isnan(dividends) THEN NULL ELSE dividends END,
+                            CASE WHEN isnan(stock_splits) THEN NULL ELSE stock_splits END) IS NULL THEN 'empty'
+              WHEN date >= {_UTC_DAY} THEN 'incomplete' END AS reason
+  FROM bar_feed
+) WHERE reason IS NOT NULL"""

@@ -78,6 +78,10 @@ def merge_into_price_table(spark: SparkSession, path: str, incoming: DataFrame,
     Only the months present in ``incoming`` are read and rewritten; the other
     months keep their files untouched.
     """
+    if not path_exists(spark, path):
+        # First load: the incoming rows are already one latest version per bar.
+        write_price_table(incoming, path)
+        return
     incoming = with_month(incoming.select(*PRICE_TABLE.fieldNames()))
     staging = f"{(staging_root or path.rstrip('/') + '_staging')}/{uuid.uuid4().hex}"
     # Stage the incoming rows: the merge below reads them twice (for the months
