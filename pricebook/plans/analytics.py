@@ -56,7 +56,7 @@ def held_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.held_prices(clean_prices(spark, tables_dir), normalize_trades(spark, tables_dir))
 
 
-def _held_returns(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def held_returns(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     # Restricting prices to traded tickers before the return window keeps the
     # window to the portfolio's tickers; returns are per ticker, so the result is
     # the same as filtering afterwards.
@@ -69,19 +69,19 @@ def _held_returns(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
 
 def positions_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shares held and traded per held ticker and return row."""
-    returns, trades = _held_returns(spark, tables_dir)
+    returns, trades = held_returns(spark, tables_dir)
     return P.positions_as_of(returns, trades)
 
 
 def value_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions valued at the close, with the day's cash flow."""
-    returns, trades = _held_returns(spark, tables_dir)
+    returns, trades = held_returns(spark, tables_dir)
     return P.value_positions(returns, trades)
 
 
 def running_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The holdings relation."""
-    returns, trades = _held_returns(spark, tables_dir)
+    returns, trades = held_returns(spark, tables_dir)
     return P.holdings(returns, trades)
 
 
@@ -128,13 +128,13 @@ def held_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     The statistics cover whole histories, so they are computed on the traded
     tickers' prices only; per-ticker figures do not depend on other tickers.
     """
-    returns, trades = _held_returns(spark, tables_dir)
+    returns, trades = held_returns(spark, tables_dir)
     return R.held_stats(R.ticker_stats(returns), trades)
 
 
 def current_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of the tickers currently held with a known market value."""
-    returns, trades = _held_returns(spark, tables_dir)
+    returns, trades = held_returns(spark, tables_dir)
     held = R.held_stats(R.ticker_stats(returns), trades)
     return R.current_stats(held, P.current_holdings(P.holdings(returns, trades)))
 
@@ -146,7 +146,7 @@ def lowest_mean_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def risk_return_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tagged risk-return table for the dashboard."""
-    returns, trades = _held_returns(spark, tables_dir)
+    returns, trades = held_returns(spark, tables_dir)
     held = R.held_stats(R.ticker_stats(returns), trades)
     holdings_df = P.holdings(returns, trades)
     current = R.current_stats(held, P.current_holdings(holdings_df))
