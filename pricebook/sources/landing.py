@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from pricebook.functions.columns import utc_date
 from pricebook.schemas import BAR_COLUMNS, BATCH
 
 BATCH_FOLDER = "batch"
@@ -85,6 +86,8 @@ def prices_wide_to_long(wide: DataFrame, tickers: list[str], date_column: str =
         )
         for t in tickers
     ]
-    return wide.select(F.to_date(F.col(date_column)).alias("date"), F.inline(F.array(*per_ticker))).select(
+    date = F.col(date_column)
+    day = utc_date(date) if dict(wide.dtypes)[date_column] == "timestamp" else date.cast("date")
+    return wide.select(day.alias("date"), F.inline(F.array(*per_ticker))).select(
         "ticker", "date", *LONG_FIELDS
     )
