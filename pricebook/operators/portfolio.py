@@ -174,17 +174,19 @@ def component_gains(holdings_df: DataFrame) -> DataFrame:
     )
 
 
-def current_holdings(holdings_df: DataFrame) -> DataFrame:
-    """Open positions on the latest date of the whole holdings relation.
+def latest_holdings(holdings_df: DataFrame) -> DataFrame:
+    """Open positions on the latest date of the whole holdings relation, with that date.
 
-    The latest date is a scalar subquery (one value), so the filter needs no
-    join and no shuffle.
+    The latest date is a one-row global aggregate joined on date: a broadcast
+    whose size is fixed at one row, and the holdings are computed once for
+    both sides of the join.
     """
-    latest = holdings_df.select(F.max("date")).scalar()
+    latest = holdings_df.agg(F.max("date").alias("date"))
     gain = F.col("market_value") - F.col("cost")
     return (
-        holdings_df.where(F.col("date") == latest)
+        holdings_df.join(latest, "date")
         .select(
+            "date",
             "ticker",
             "position",
             gain.alias("individual_gain"),
@@ -196,6 +198,11 @@ def current_holdings(holdings_df: DataFrame) -> DataFrame:
     )
 
 
+def current_holdings(holdings_df: DataFrame) -> DataFrame:
+    """Open positions on the latest date of the whole holdings relation."""
+    return latest_holdings(holdings_df).drop("date")
+
+
 def portfolio_totals(holdings_df: DataFrame) -> DataFrame:
     """Per date: total cost, cash flow and market value over the components priced that day."""
     return (

@@ -94,19 +94,19 @@ def risk_return_profile(held: DataFrame, current: DataFrame, portfolio: DataFram
     return out
 
 
-def allocation_shares(current: DataFrame) -> DataFrame:
+def allocation_shares(latest: DataFrame) -> DataFrame:
     """Each open position's fraction of total market value and of total current gain.
 
-    The two totals are scalar subqueries (one row each), so no join is needed.
-    A share is NULL when its total is 0 or NULL.
+    Takes the open positions with their date (``portfolio.latest_holdings``).
+    The totals are one aggregate row per date joined back on date, so the
+    positions are computed once. A share is NULL when its total is 0 or NULL.
     """
-    totals = current.agg(F.sum("market_value").alias("v"), F.sum("current_gain").alias("g"))
-    total_value = totals.select("v").scalar()
-    total_gain = totals.select("g").scalar()
-    return current.select(
+    totals = latest.groupBy("date").agg(F.sum("market_value").alias("total_value"),
+                                        F.sum("current_gain").alias("total_gain"))
+    return latest.join(totals, "date").select(
         "ticker",
         "market_value",
-        F.try_divide(F.col("market_value"), F.when(total_value != 0, total_value)).alias("value_share"),
+        F.try_divide(F.col("market_value"), F.when(F.col("total_value") != 0, F.col("total_value"))).alias("value_share"),
         "current_gain",
-        F.try_divide(F.col("current_gain"), F.when(total_gain != 0, total_gain)).alias("gain_share"),
+        F.try_divide(F.col("current_gain"), F.when(F.col("total_gain") != 0, F.col("total_gain"))).alias("gain_share"),
     )

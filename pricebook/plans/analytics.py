@@ -146,15 +146,16 @@ def lowest_mean_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def risk_return_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tagged risk-return table for the dashboard."""
+    # One statistics subtree feeds the held, current and comparison branches.
     returns, trades = held_returns(spark, tables_dir)
-    held = R.held_stats(R.ticker_stats(returns), trades)
+    stats = ticker_stats(spark, tables_dir)
+    held = R.held_stats(stats, trades)
     holdings_df = P.holdings(returns, trades)
     current = R.current_stats(held, P.current_holdings(holdings_df))
     performance = P.portfolio_performance(P.portfolio_returns(P.portfolio_totals(holdings_df)))
-    comparison = R.lowest_mean_tickers(ticker_stats(spark, tables_dir))
-    return R.risk_return_profile(held, current, R.portfolio_stats(performance), comparison)
+    return R.risk_return_profile(held, current, R.portfolio_stats(performance), R.lowest_mean_tickers(stats))
 
 
 def allocation_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Portfolio-share and gain-breakdown chart data."""
-    return R.allocation_shares(current_holdings(spark, tables_dir))
+    return R.allocation_shares(P.latest_holdings(running_cost(spark, tables_dir)))

@@ -393,6 +393,6 @@ def dashboard_feeds_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five dashboard charts computed from the stored feed and ledger."""
     returns, trades = A.held_returns(spark, tables_dir)
     holdings = P.holdings(returns, trades)
-    current = P.current_holdings(holdings)
     performance = P.portfolio_performance(P.portfolio_returns(P.portfolio_totals(holdings)))
-    return dashboard_feeds(holdings, A.risk_return_profile(spark, tables_dir), R.allocation_shares(current), performance)
+    shares = R.allocation_shares(P.latest_holdings(holdings))
+    return dashboard_feeds(holdings, A.risk_return_profile(spark, tables_dir), shares, performance)

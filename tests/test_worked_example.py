@@ -128,7 +128,7 @@ def test_current_gains_and_profile(example):
     )
     tags = sorted(r.tag for r in profile.collect())
     assert tags == ["all comp", "all comp", "current comp", "historical", "tickers", "tickers", "tickers"]
-    shares = {r.ticker: r for r in R.allocation_shares(current_df).collect()}
+    shares = {r.ticker: r for r in R.allocation_shares(P.latest_holdings(example["holdings"])).collect()}
     assert shares["BBB"].value_share == 1.0 and shares["BBB"].gain_share == 1.0
 
 
