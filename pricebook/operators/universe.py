@@ -196,11 +196,12 @@ def build_instruments(best: DataFrame) -> DataFrame:
 _DIMENSION = ["ticker", "company", "region", "sector", "industry", "exchange"]
 
 
-def insert_new_instruments(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The dimension after an insert-only merge on ticker: stored rows unchanged, one row per new ticker.
+def new_instruments(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """One incoming row per ticker the stored dimension lacks.
 
     Among incoming rows of a new ticker the one with the lowest region, then
-    company, sector, industry and exchange (NULLs last) is inserted.
+    company, sector, industry and exchange (NULLs last) is picked, by a hash
+    aggregate of ``min(struct(key, row))``.
     """
     new = incoming.join(stored.select("ticker").distinct(), "ticker", "left_anti")
     order = []
@@ -208,8 +209,12 @@ def insert_new_instruments(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         order += [F.col(c).isNull(), F.col(c)]
     key = F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)])
     picked = new.groupBy("ticker").agg(F.min(F.struct(key.alias("k"), F.struct(*_DIMENSION[1:]).alias("v"))).alias("m"))
-    inserts = picked.select("ticker", *[F.col(f"m.v.{c}").alias(c) for c in _DIMENSION[1:]])
-    return stored.select(*_DIMENSION).unionByName(inserts)
+    return picked.select("ticker", *[F.col(f"m.v.{c}").alias(c) for c in _DIMENSION[1:]])
+
+
+def insert_new_instruments(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The dimension after an insert-only merge on ticker: stored rows unchanged, one row per new ticker."""
+    return stored.select(*_DIMENSION).unionByName(new_instruments(stored, incoming))
 
 
 def extend_universe(old: DataFrame, tickers: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from pricebook.operators import risk as R
 from pricebook.operators import universe as V
 from pricebook.plans import analytics as A
 from pricebook.plans import loads as LD
+from pricebook.plans import universe as UV
 from pricebook.schemas import INSTRUMENTS, TRACKED_TICKERS, TRADE_LEDGER
 from pricebook.session import fresh_folder, path_exists
 from pricebook.sources import pages as G
@@ -151,10 +152,7 @@ def backfill_market_job(spark: SparkSession, root: str, catalog: DataFrame, page
     best = V.best_candidate(listings, V.match_candidates(listings, candidates, V.latest_searches(hits)))
     resolved = _write(V.build_instruments(best), f"{root}/_runs/backfill/resolved")
 
-    stored = spark.read.schema(INSTRUMENTS).parquet(f"{root}/instruments") if path_exists(
-        spark, f"{root}/instruments") else spark.createDataFrame([], INSTRUMENTS)
-    merged = _write(V.insert_new_instruments(stored, resolved), f"{root}/_runs/backfill/instruments")
-    merged.write.mode("overwrite").parquet(f"{root}/instruments")
+    merged = UV.insert_new_instruments_job(spark, f"{root}/instruments", resolved)
 
     tracked = LD.read_tracked(spark, f"{root}/tracked_tickers") if path_exists(
         spark, f"{root}/tracked_tickers") else spark.createDataFrame([], TRACKED_TICKERS)

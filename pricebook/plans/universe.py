@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.operators import portfolio as P
 from pricebook.operators import universe as V
-from pricebook.plans.loads import ALL_LIST, universe
+from pricebook.plans import loads as LD
+from pricebook.plans.loads import ALL_LIST, read_tracked, universe
+from pricebook.schemas import INSTRUMENTS, TRACKED_TICKERS
+from pricebook.session import fresh_folder, path_exists, remove_own_folder
 from pricebook.sources import pages as G
 from pricebook.sources import tables as T
 
@@ -90,15 +95,53 @@ def build_instruments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.build_instruments(best_candidate(spark, tables_dir))
 
 
+def insert_new_instruments_job(spark: SparkSession, path: str, incoming: DataFrame) -> DataFrame:
+    """Append the incoming instruments whose ticker the dimension at ``path`` lacks; stored rows never change.
+
+    An absent dimension is created. The new rows are staged before they are
+    appended, so the append never reads the folder it writes to.
+    """
+    stored = spark.read.schema(INSTRUMENTS).parquet(path) if path_exists(spark, path) else spark.createDataFrame(
+        [], INSTRUMENTS)
+    inserts = V.new_instruments(stored, incoming)
+    staged = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    inserts.select(*INSTRUMENTS.fieldNames()).write.parquet(staged)
+    spark.read.schema(INSTRUMENTS).parquet(staged).write.mode("append").parquet(path)
+    remove_own_folder(spark, staged)
+    return spark.read.schema(INSTRUMENTS).parquet(path)
+
+
 def insert_new_instruments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored dimension after merging the resolved instruments, insert-only."""
-    return V.insert_new_instruments(T.instruments(spark, tables_dir), build_instruments(spark, tables_dir))
+    """The stored dimension (copied to a fresh folder) after appending the resolved instruments."""
+    root = fresh_folder(spark, "instruments")
+    T.instruments(spark, tables_dir).write.parquet(f"{root}/instruments")
+    return insert_new_instruments_job(spark, f"{root}/instruments", build_instruments(spark, tables_dir))
+
+
+def extend_universe_job(spark: SparkSession, tracked_path: str, tickers: DataFrame, added_at=None) -> DataFrame:
+    """Store list `all` as the sorted distinct union of the old list and ``tickers``; other lists stay.
+
+    Tickers already in the list keep their stored rows; only new tickers are
+    added. Returns the new list, one row per ticker in ascending order.
+    """
+    stamp = F.current_timestamp() if added_at is None else F.lit(added_at).cast("timestamp")
+    tracked = read_tracked(spark, tracked_path) if path_exists(spark, tracked_path) else spark.createDataFrame(
+        [], TRACKED_TICKERS)
+    old = universe(tracked, ALL_LIST)
+    new = tickers.select("ticker").where(F.col("ticker").isNotNull()).distinct().join(old, "ticker", "left_anti")
+    updated = tracked.unionByName(new.select(F.lit(ALL_LIST).alias("list_name"), "ticker", stamp.alias("added_at")))
+    staged = f"{tracked_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    updated.write.parquet(staged)
+    spark.read.schema(TRACKED_TICKERS).parquet(staged).write.mode("overwrite").parquet(tracked_path)
+    remove_own_folder(spark, staged)
+    return V.extend_universe(universe(read_tracked(spark, tracked_path), ALL_LIST), spark.createDataFrame([], "ticker string"))
 
 
 def extend_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List `all` extended with the resolved tickers, sorted."""
-    old = universe(T.tracked_tickers(spark, tables_dir), ALL_LIST)
-    return V.extend_universe(old, build_instruments(spark, tables_dir))
+    """List `all` extended with the resolved tickers and stored, in a copy of the stored lists."""
+    root = fresh_folder(spark, "universe")
+    LD.seed_state(spark, tables_dir, root)
+    return extend_universe_job(spark, f"{root}/tracked_tickers", build_instruments(spark, tables_dir))
 
 
 def missing_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
