@@ -57,11 +57,16 @@ def held_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def held_returns(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    # Restricting prices to traded tickers before the return window keeps the
-    # window to the portfolio's tickers; returns are per ticker, so the result is
-    # the same as filtering afterwards.
+    """Daily returns of the tickers the portfolio ever traded, and the normalized trades.
+
+    The landed feed is cut to the traded tickers (a broadcast semi-join on the
+    scan side) before the latest-version aggregate and the return window, so
+    only the portfolio's bars are shuffled. Versions, prices and returns are
+    all per ticker, so the result equals filtering afterwards.
+    """
     trades = normalize_trades(spark, tables_dir)
-    prices = B.held_prices(clean_prices(spark, tables_dir), trades)
+    feed = B.held_prices(T.bar_feed(spark, tables_dir), trades)
+    prices = B.clean_prices(B.price_table_view(B.price_rows(feed)))
     return B.daily_returns(prices), trades
 
 

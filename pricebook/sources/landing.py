@@ -40,8 +40,12 @@ def write_landing_csv(feed: DataFrame, root: str, extra_columns: list[str] | Non
     """Land every batch of ``feed`` under ``root``, one folder per batch, replacing those folders."""
     columns = [name for name, _ in BAR_COLUMNS] + (extra_columns or [])
     staged = batch_folders(feed).select(*columns, BATCH_FOLDER)
+    # Range partitioning on (batch, ticker, date): a batch holding a large share
+    # of all rows (a backfill) is split over several tasks, and each task writes
+    # files for a contiguous run of batches.
+    partitions = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     (
-        staged.repartition(BATCH_FOLDER)
+        staged.repartitionByRange(partitions, BATCH_FOLDER, "ticker", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_OPTIONS)
