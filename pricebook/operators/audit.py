@@ -278,3 +278,20 @@ def unpriced_trades(trades: DataFrame, prices: DataFrame) -> DataFrame:
         .otherwise(F.lit("gap"))
     )
     return missing.join(spans, "ticker", "left").select("ticker", "date", "volume", reason.alias("reason"))
+
+
+# Calendar days without a usable price after which a tracked instrument counts as stale.
+STALE_AFTER_DAYS = 10
+
+
+def stale_instruments(instruments: DataFrame, coverage: DataFrame, stale_after_days: int = STALE_AFTER_DAYS) -> DataFrame:
+    """Stored instruments whose ticker has no usable price in the last ``stale_after_days`` days, or none at all.
+
+    ``coverage`` is ``ticker_coverage``; its ``days_since_last`` counts from the
+    latest usable price date over all tickers.
+    """
+    return (
+        instruments.join(coverage.select("ticker", "last_date", "days_since_last"), "ticker", "left")
+        .where(F.col("last_date").isNull() | (F.col("days_since_last") > stale_after_days))
+        .select("ticker", "company", "region", "last_date", "days_since_last")
+    )

@@ -58,6 +58,18 @@ def portfolio_stats(performance: DataFrame, periods: int = PERIODS_PER_YEAR) ->
     return agg.select(F.lit(PORTFOLIO_LABEL).alias("ticker"), *_stats_columns(F.col("m"), F.col("s"), F.col("ls"), n, periods))
 
 
+def holding_period_stats(holdings_df: DataFrame, periods: int = PERIODS_PER_YEAR) -> DataFrame:
+    """Per held ticker: the four statistics over the days a position was open only.
+
+    A day counts when the position at its close is not zero. Complements
+    ``held_stats``, which covers each ticker's whole price history.
+    """
+    held_days = holdings_df.where(F.col("position") != 0).select(
+        "ticker", "return", F.log(F.lit(1.0) + F.col("return")).alias("log_return")
+    )
+    return ticker_stats(held_days, periods)
+
+
 def held_stats(stats: DataFrame, trades: DataFrame) -> DataFrame:
     """Statistics of every ticker ever traded, over its whole price history."""
     traded = trades.select("ticker").where(F.col("ticker").isNotNull()).distinct()

@@ -164,3 +164,8 @@ def risk_return_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def allocation_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Portfolio-share and gain-breakdown chart data."""
     return R.allocation_shares(P.latest_holdings(running_cost(spark, tables_dir)))
+
+
+def holding_period_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk-return statistics of each held ticker over the days its position was open."""
+    return R.holding_period_stats(running_cost(spark, tables_dir))

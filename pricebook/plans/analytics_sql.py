@@ -213,3 +213,9 @@ SELECT ticker, market_value,
 FROM current_holdings"""
 
 PRICE_TABLE = _with(PRICE_ROWS_CTE) + "\nSELECT * FROM price_rows"
+
+HOLDING_PERIOD_STATS = _with(*_HOLDINGS) + """
+SELECT ticker, avg("return") AS mean_daily_return, stddev_samp("return") AS std_daily_return,
+       exp(sum(ln(1 + "return")) * 252.0 / count(*)) - 1 AS annualized_return,
+       stddev_samp("return") * sqrt(252.0) AS annualized_volatility
+FROM holdings WHERE position <> 0 GROUP BY ticker"""

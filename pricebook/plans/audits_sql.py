@@ -150,3 +150,10 @@ SELECT * FROM (
               WHEN date >= {_UTC_DAY} THEN 'incomplete' END AS reason
   FROM bar_feed
 ) WHERE reason IS NOT NULL"""
+
+STALE_INSTRUMENTS = _with(PRICE_ROWS_CTE, CLEAN_PRICES_CTE) + """,
+spans AS (SELECT ticker, max(date) AS last_date FROM clean_prices GROUP BY ticker)
+SELECT i.ticker, i.company, i.region, s.last_date,
+       CAST((SELECT max(date) FROM clean_prices) - s.last_date AS INTEGER) AS days_since_last
+FROM instruments i LEFT JOIN spans s ON s.ticker = i.ticker
+WHERE s.last_date IS NULL OR (SELECT max(date) FROM clean_prices) - s.last_date > 10"""

@@ -60,43 +60,49 @@ def _partitions_for(rows: DataFrame) -> int:
     return max(1, base)
 
 
-def write_price_table(prices: DataFrame, path: str) -> None:
-    """Write price rows (with their landing columns) as the table at ``path``, replacing the months they cover."""
+def write_price_table(prices: DataFrame, path: str, replace_all: bool = False) -> None:
+    """Write price rows (with their landing columns) as the table at ``path``.
+
+    By default only the months the rows cover are replaced. ``replace_all``
+    replaces the whole folder, which also leaves a ``_SUCCESS`` marker at its
+    top (a dynamic partition overwrite does not); staging folders use it.
+    """
     rows = with_month(prices.select(*PRICE_TABLE.fieldNames()))
+    mode = "static" if replace_all else "dynamic"
     (
         _layout(rows, _partitions_for(rows))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", mode)
         .partitionBy("month")
         .parquet(path)
     )
 
 
-def merge_into_price_table(spark: SparkSession, path: str, incoming: DataFrame, staging_root: str | None = None) -> None:
-    """Upsert price rows (latest versions with their landing) into the table at ``path``.
+def stage_merge(spark: SparkSession, path: str, incoming: DataFrame, staging: str) -> bool:
+    """Write the merged months (stored rows of the touched months plus ``incoming``) under ``staging``.
 
-    Only the months present in ``incoming`` are read and rewritten; the other
-    months keep their files untouched.
+    Returns False when there is nothing to apply. A staging folder that
+    already holds a completed merge is kept as it is.
     """
-    if not path_exists(spark, path):
-        # First load: the incoming rows are already one latest version per bar.
-        write_price_table(incoming, path)
-        return
+    merged_path = f"{staging}/merged"
+    if path_exists(spark, f"{merged_path}/_SUCCESS"):
+        return True
     incoming = with_month(incoming.select(*PRICE_TABLE.fieldNames()))
-    staging = f"{(staging_root or path.rstrip('/') + '_staging')}/{uuid.uuid4().hex}"
-    # Stage the incoming rows: the merge below reads them twice (for the months
-    # they touch and for the rows), and the staged copy cuts their lineage.
+    # Stage the incoming rows: the merge reads them twice (for the months they
+    # touch and for the rows), and the staged copy cuts their lineage.
     incoming.write.mode("overwrite").parquet(f"{staging}/incoming")
     staged_in = spark.read.schema(STORED_SCHEMA).parquet(f"{staging}/incoming")
     months = [r["month"] for r in staged_in.select("month").distinct().collect()]
     if not months:
-        remove_own_folder(spark, staging)
-        return
+        return False
     stored = read_price_table(spark, path).where(F.col("month").isin(months))
-    merged = latest_versions(
-        stored.drop("month", "unique_row_id").unionByName(staged_in.drop("month", "unique_row_id"))
-    )
-    write_price_table(merged, f"{staging}/merged")
+    merged = latest_versions(stored.drop("month", "unique_row_id").unionByName(staged_in.drop("month", "unique_row_id")))
+    write_price_table(merged, merged_path, replace_all=True)
+    return True
+
+
+def apply_staged_merge(spark: SparkSession, path: str, staging: str) -> None:
+    """Replace the table's months with the staged merged months; safe to repeat."""
     replacement = spark.read.schema(STORED_SCHEMA).parquet(f"{staging}/merged")
     (
         _layout(replacement, None)
@@ -105,6 +111,25 @@ def merge_into_price_table(spark: SparkSession, path: str, incoming: DataFrame,
         .partitionBy("month")
         .parquet(path)
     )
+
+
+def merge_into_price_table(spark: SparkSession, path: str, incoming: DataFrame, staging: str | None = None) -> None:
+    """Upsert price rows (latest versions with their landing) into the table at ``path``.
+
+    Only the months present in ``incoming`` are read and rewritten; the other
+    months keep their files untouched. The merged months are staged under
+    ``staging`` before the table's months are replaced. A caller that names
+    the staging folder after its run (a stream passes its epoch) makes a rerun
+    after a crash resume from the completed staged months, so a month that was
+    half replaced is restored from the staged copy rather than re-merged.
+    """
+    staging = staging or f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    if not path_exists(spark, f"{staging}/merged/_SUCCESS") and not path_exists(spark, path):
+        # First load: the incoming rows are already one latest version per bar.
+        write_price_table(incoming, path)
+        return
+    if stage_merge(spark, path, incoming, staging):
+        apply_staged_merge(spark, path, staging)
     remove_own_folder(spark, staging)
 
 

@@ -61,7 +61,7 @@ def stream_price_batches(landed: DataFrame, table_path: str, checkpoint: str,
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         PT.merge_into_price_table(batch.sparkSession, table_path, price_rows(batch),
-                                  staging_root=f"{checkpoint}/staging/{epoch_id}")
+                                  staging=f"{checkpoint}/staging/{epoch_id}")
 
     return _start(landed.writeStream.foreachBatch(upsert), checkpoint, available_now).start()
 
@@ -127,14 +127,16 @@ def update_landing_summary(batch: DataFrame, epoch_id: int, state_root: str) ->
     if not touched:
         return
 
-    # 2. Min-merge the first landing of each bar, for the months this epoch touches.
-    incoming = U.first_landings(rows).withColumn("month", F.trunc("date", "month"))
-    incoming.write.mode("overwrite").parquet(f"{staging}/incoming")
-    incoming = spark.read.schema(FIRSTS_SCHEMA).parquet(f"{staging}/incoming")
-    months = [r.month for r in incoming.select("month").distinct().collect()]
-    stored = _read(spark, firsts_path, FIRSTS_SCHEMA).where(F.col("month").isin(months)) if months else None
-    affected = set(touched)
-    if months:
+    # 2. Min-merge the first landing of each bar, for the months this epoch
+    #    touches. The merged months and the batches to recount are staged first;
+    #    a rerun of the epoch after a crash resumes from them.
+    affected_path = f"{staging}/affected"
+    if not path_exists(spark, f"{staging}/firsts/_SUCCESS"):
+        incoming = U.first_landings(rows).withColumn("month", F.trunc("date", "month"))
+        incoming.write.mode("overwrite").parquet(f"{staging}/incoming")
+        incoming = spark.read.schema(FIRSTS_SCHEMA).parquet(f"{staging}/incoming")
+        months = [r.month for r in incoming.select("month").distinct().collect()]
+        stored = _read(spark, firsts_path, FIRSTS_SCHEMA).where(F.col("month").isin(months))
         merged = (
             stored.unionByName(incoming)
             .groupBy("ticker", "date", "month")
@@ -145,9 +147,10 @@ def update_landing_summary(batch: DataFrame, epoch_id: int, state_root: str) ->
         moved = stored.alias("o").join(merged.alias("n"), ["ticker", "date"]).where(
             F.col("o.batch_id") != F.col("n.batch_id")
         )
-        affected |= {r.batch_id for r in moved.select("o.batch_id").distinct().collect()}
+        moved.select(F.col("o.batch_id").alias("batch_id")).distinct().write.mode("overwrite").parquet(affected_path)
         merged.write.mode("overwrite").parquet(f"{staging}/firsts")
-        _overwrite_partitions(spark.read.schema(FIRSTS_SCHEMA).parquet(f"{staging}/firsts"), firsts_path, "month")
+    affected = set(touched) | {r.batch_id for r in spark.read.schema("batch_id long").parquet(affected_path).collect()}
+    _overwrite_partitions(spark.read.schema(FIRSTS_SCHEMA).parquet(f"{staging}/firsts"), firsts_path, "month")
 
     # 3. Recompute the summary rows of every affected batch from the stored state.
     batch_rows = landed.where(F.col("batch_id").isin(list(affected))).drop("epoch")

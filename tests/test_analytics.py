@@ -30,6 +30,7 @@ CASES = [
     ("lowest_mean_tickers", S.LOWEST_MEAN_TICKERS),
     ("risk_return_profile", S.RISK_RETURN_PROFILE),
     ("allocation_shares", S.ALLOCATION_SHARES),
+    ("holding_period_stats", S.HOLDING_PERIOD_STATS),
 ]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,3 +94,17 @@ def test_landing_csv_round_trip_with_quotes(spark, scratch):
     r = got[0]
     assert r.ticker == 'A,"B"' and r.high is None and r.low != r.low and r.close == 0.1 + 0.2 and r.volume is None
     assert glob.glob(f"{scratch}/batch=1_2024-01-02_2024-01-02/*.csv")
+
+
+def test_interrupted_merge_resumes_from_staged_months(spark, odd, scratch):
+    feed = T.bar_feed(spark, odd)
+    table, staging = f"{scratch}/prices", f"{scratch}/staging"
+    ids = sorted(r.batch_id for r in feed.select("batch_id").distinct().collect())
+    LD.upsert_batches(spark, feed.where(F.col("batch_id") < ids[-1]), table)
+    last = price_rows(feed.where(F.col("batch_id") == ids[-1]))
+    assert PT.stage_merge(spark, table, last, staging)
+    # A crash while months are being replaced: one touched month is gone from the table.
+    month = PT.with_month(last).select("month").first().month
+    shutil.rmtree(f"{table}/month={month}")
+    PT.merge_into_price_table(spark, table, last, staging=staging)
+    _same(PT.published(PT.read_price_table(spark, table)), price_table_view(price_rows(feed)))
