@@ -41,6 +41,22 @@ def read_price_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame([], STORED_SCHEMA)
 
 
+# A merge touching at most this many months opens just their folders; beyond
+# it the whole table is listed once and pruned by month.
+DIRECT_MONTH_READS = 48
+
+
+def read_months(spark: SparkSession, path: str, months: list) -> DataFrame:
+    """Stored rows of the given months, listing only those month folders when there are few."""
+    if len(months) > DIRECT_MONTH_READS:
+        return read_price_table(spark, path).where(F.col("month").isin(months))
+    folders = [f"{path.rstrip('/')}/month={m.isoformat()}" for m in sorted(months)]
+    present = [f for f in folders if path_exists(spark, f)]
+    if not present:
+        return spark.createDataFrame([], STORED_SCHEMA)
+    return spark.read.schema(STORED_SCHEMA).option("basePath", path).parquet(*present)
+
+
 def _layout(rows: DataFrame, partitions: int | None) -> DataFrame:
     """Range-partition by (month, ticker, date) and sort inside each task.
 
@@ -95,7 +111,7 @@ def stage_merge(spark: SparkSession, path: str, incoming: DataFrame, staging: st
     months = [r["month"] for r in staged_in.select("month").distinct().collect()]
     if not months:
         return False
-    stored = read_price_table(spark, path).where(F.col("month").isin(months))
+    stored = read_months(spark, path, months)
     merged = latest_versions(stored.drop("month", "unique_row_id").unionByName(staged_in.drop("month", "unique_row_id")))
     write_price_table(merged, merged_path, replace_all=True)
     return True
