@@ -46,15 +46,26 @@ def read_price_table(spark: SparkSession, path: str) -> DataFrame:
 DIRECT_MONTH_READS = 48
 
 
-def read_months(spark: SparkSession, path: str, months: list) -> DataFrame:
-    """Stored rows of the given months, listing only those month folders when there are few."""
-    if len(months) > DIRECT_MONTH_READS:
-        return read_price_table(spark, path).where(F.col("month").isin(months))
-    folders = [f"{path.rstrip('/')}/month={m.isoformat()}" for m in sorted(months)]
+def read_partitions(spark: SparkSession, path: str, schema, column: str, values: list) -> DataFrame:
+    """Rows of a partitioned Parquet table for the given partition values.
+
+    With few values only their folders are listed and read; with many, the
+    table is listed once and pruned by the partition column.
+    """
+    if len(values) > DIRECT_MONTH_READS:
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path).where(F.col(column).isin(values))
+    folders = [f"{path.rstrip('/')}/{column}={v.isoformat() if hasattr(v, 'isoformat') else v}" for v in sorted(values)]
     present = [f for f in folders if path_exists(spark, f)]
     if not present:
-        return spark.createDataFrame([], STORED_SCHEMA)
-    return spark.read.schema(STORED_SCHEMA).option("basePath", path).parquet(*present)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*present)
+
+
+def read_months(spark: SparkSession, path: str, months: list) -> DataFrame:
+    """Stored price rows of the given months, listing only those month folders when there are few."""
+    return read_partitions(spark, path, STORED_SCHEMA, "month", months)
 
 
 def _layout(rows: DataFrame, partitions: int | None) -> DataFrame:

@@ -121,8 +121,14 @@ def update_landing_summary(batch: DataFrame, epoch_id: int, state_root: str) ->
 
     # 1. Keep the raw rows; a replay of this epoch overwrites the same partitions.
     _overwrite_partitions(batch.withColumn("epoch", F.lit(epoch_id)), landed_path, "batch_id", "epoch")
-    landed = spark.read.schema(LANDED_SCHEMA).parquet(landed_path)
-    rows = landed.where(F.col("epoch") == epoch_id).drop("epoch")
+    if not path_exists(spark, landed_path):
+        return
+    rows = (
+        spark.read.schema(LANDED_SCHEMA)
+        .option("basePath", landed_path)
+        .parquet(f"{landed_path}/batch_id=*/epoch={epoch_id}")
+        .drop("epoch")
+    )
     touched = [r.batch_id for r in rows.select("batch_id").distinct().collect()]
     if not touched:
         return
@@ -136,7 +142,7 @@ def update_landing_summary(batch: DataFrame, epoch_id: int, state_root: str) ->
         incoming.write.mode("overwrite").parquet(f"{staging}/incoming")
         incoming = spark.read.schema(FIRSTS_SCHEMA).parquet(f"{staging}/incoming")
         months = [r.month for r in incoming.select("month").distinct().collect()]
-        stored = _read(spark, firsts_path, FIRSTS_SCHEMA).where(F.col("month").isin(months))
+        stored = PT.read_partitions(spark, firsts_path, FIRSTS_SCHEMA, "month", months)
         merged = (
             stored.unionByName(incoming)
             .groupBy("ticker", "date", "month")
@@ -153,12 +159,10 @@ def update_landing_summary(batch: DataFrame, epoch_id: int, state_root: str) ->
     _overwrite_partitions(spark.read.schema(FIRSTS_SCHEMA).parquet(f"{staging}/firsts"), firsts_path, "month")
 
     # 3. Recompute the summary rows of every affected batch from the stored state.
-    batch_rows = landed.where(F.col("batch_id").isin(list(affected))).drop("epoch")
+    batch_rows = PT.read_partitions(spark, landed_path, LANDED_SCHEMA, "batch_id", sorted(affected)).drop("epoch")
     batch_months = [r.month for r in batch_rows.select(F.trunc("date", "month").alias("month")).distinct().collect()]
-    firsts = (
-        _read(spark, firsts_path, FIRSTS_SCHEMA)
-        .where(F.col("month").isin(batch_months))
-        .where(F.col("batch_id").isin(list(affected)))
+    firsts = PT.read_partitions(spark, firsts_path, FIRSTS_SCHEMA, "month", batch_months).where(
+        F.col("batch_id").isin(list(affected))
     )
     summary = U.with_new_bars(U.batch_figures(batch_rows), firsts)
     summary.write.mode("overwrite").parquet(f"{staging}/summary")
