@@ -23,3 +23,6 @@ new_tickers AS (
 SELECT n.ticker, count(p.ticker) AS bars_loaded
 FROM new_tickers n LEFT JOIN price_rows p ON p.ticker = n.ticker
 GROUP BY n.ticker"""
+
+WRITE_LANDING_CSV = """
+SELECT batch_id, ticker, date, open, high, low, close, volume, dividends, stock_splits FROM bar_feed"""

@@ -26,6 +26,7 @@ CASES = [
     (LD.refresh_prices, S.REFRESH_PRICES),
     (LD.scan_price_history, S.SCAN_PRICE_HISTORY),
     (LD.sync_portfolio, S.SYNC_PORTFOLIO),
+    (LD.write_landing_csv, S.WRITE_LANDING_CSV),
 ]
 
 
