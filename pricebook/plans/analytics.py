@@ -151,9 +151,13 @@ def lowest_mean_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def risk_return_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tagged risk-return table for the dashboard."""
-    # One statistics subtree feeds the held, current and comparison branches.
-    returns, trades = held_returns(spark, tables_dir)
-    stats = ticker_stats(spark, tables_dir)
+    # The comparison set needs every ticker's prices anyway, so the held
+    # branches are cut from the same price subtree and one statistics subtree
+    # feeds the held, current and comparison branches.
+    prices = clean_prices(spark, tables_dir)
+    trades = normalize_trades(spark, tables_dir)
+    returns = B.daily_returns(B.held_prices(prices, trades))
+    stats = R.ticker_stats(B.daily_returns(prices))
     held = R.held_stats(stats, trades)
     holdings_df = P.holdings(returns, trades)
     current = R.current_stats(held, P.current_holdings(holdings_df))
