@@ -30,7 +30,7 @@ from pricebook.operators import universe as V
 from pricebook.plans import analytics as A
 from pricebook.plans import loads as LD
 from pricebook.plans import universe as UV
-from pricebook.schemas import INSTRUMENTS, TRACKED_TICKERS, TRADE_LEDGER
+from pricebook.schemas import TRACKED_TICKERS, TRADE_LEDGER
 from pricebook.session import fresh_folder, path_exists
 from pricebook.sources import pages as G
 from pricebook.sources import price_table as PT

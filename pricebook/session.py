@@ -63,12 +63,6 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable by registering the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (staging data), through the Hadoop file system."""
     jvm = spark.sparkContext._jvm
