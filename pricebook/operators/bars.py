@@ -122,3 +122,27 @@ def daily_returns(prices: DataFrame) -> DataFrame:
             safe_ln(F.try_divide(F.col("close"), F.col("prev_close"))).alias("log_return"),
         )
     )
+
+
+def split_adjusted_prices(prices: DataFrame) -> DataFrame:
+    """Closes and volumes restated for the stock splits that followed them.
+
+    A bar's split factor is the product of the split ratios (``stock_splits``
+    above zero) of the ticker's later bars; the adjusted close divides by it
+    and the adjusted volume multiplies by it. Factors come from every stored
+    bar, output rows are the usable closes. A per-ticker window over following
+    rows, bounded by one ticker's trading days.
+    """
+    later = Window.partitionBy("ticker").orderBy("date").rowsBetween(1, Window.unboundedFollowing)
+    ratio = F.when(nan_to_null("stock_splits") > 0, F.col("stock_splits"))
+    factor = F.coalesce(F.product(ratio).over(later), F.lit(1.0))
+    staged = prices.select("ticker", "date", "close", "volume", factor.alias("split_factor"))
+    return staged.where(nan_to_null("close") > 0).select(
+        "ticker",
+        "date",
+        "close",
+        (F.col("close") / F.col("split_factor")).alias("adjusted_close"),
+        "volume",
+        (F.col("volume").cast("double") * F.col("split_factor")).alias("adjusted_volume"),
+        "split_factor",
+    )

@@ -173,3 +173,8 @@ def allocation_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 def holding_period_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk-return statistics of each held ticker over the days its position was open."""
     return R.holding_period_stats(running_cost(spark, tables_dir))
+
+
+def split_adjusted_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable closes and volumes restated for later stock splits."""
+    return B.split_adjusted_prices(price_table(spark, tables_dir))

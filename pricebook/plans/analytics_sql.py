@@ -219,3 +219,14 @@ SELECT ticker, avg("return") AS mean_daily_return, stddev_samp("return") AS std_
        exp(sum(ln(1 + "return")) * 252.0 / count(*)) - 1 AS annualized_return,
        stddev_samp("return") * sqrt(252.0) AS annualized_volatility
 FROM holdings WHERE position <> 0 GROUP BY ticker"""
+
+SPLIT_ADJUSTED_PRICES = _with(PRICE_ROWS_CTE) + """,
+factors AS (
+  SELECT ticker, date, close, volume,
+         coalesce(product(CASE WHEN stock_splits > 0 THEN stock_splits END) OVER (
+           PARTITION BY ticker ORDER BY date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1.0) AS split_factor
+  FROM price_rows
+)
+SELECT ticker, date, close, close / split_factor AS adjusted_close, volume,
+       CAST(volume AS DOUBLE) * split_factor AS adjusted_volume, split_factor
+FROM factors WHERE close > 0"""

@@ -31,6 +31,7 @@ CASES = [
     ("risk_return_profile", S.RISK_RETURN_PROFILE),
     ("allocation_shares", S.ALLOCATION_SHARES),
     ("holding_period_stats", S.HOLDING_PERIOD_STATS),
+    ("split_adjusted_prices", S.SPLIT_ADJUSTED_PRICES),
 ]
 
 
