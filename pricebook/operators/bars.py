@@ -146,3 +146,22 @@ def split_adjusted_prices(prices: DataFrame) -> DataFrame:
         (F.col("volume").cast("double") * F.col("split_factor")).alias("adjusted_volume"),
         "split_factor",
     )
+
+
+def dividend_total_returns(prices: DataFrame) -> DataFrame:
+    """Daily price return and total return, the latter adding the day's dividend per share to the close.
+
+    ``prices`` are clean prices; a missing or NaN dividend counts as none.
+    Same per-ticker window as ``daily_returns``.
+    """
+    w = Window.partitionBy("ticker").orderBy("date")
+    dividend = F.coalesce(nan_to_null("dividends"), F.lit(0.0))
+    staged = prices.select("ticker", "date", "close", dividend.alias("dividends"), F.lag("close").over(w).alias("prev"))
+    return staged.where(F.col("prev").isNotNull()).select(
+        "ticker",
+        "date",
+        "close",
+        "dividends",
+        (F.try_divide(F.col("close"), F.col("prev")) - F.lit(1.0)).alias("return"),
+        (F.try_divide(F.col("close") + F.col("dividends"), F.col("prev")) - F.lit(1.0)).alias("total_return"),
+    )

@@ -178,3 +178,8 @@ def holding_period_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_adjusted_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable closes and volumes restated for later stock splits."""
     return B.split_adjusted_prices(price_table(spark, tables_dir))
+
+
+def dividend_total_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily price and dividend-inclusive returns of every ticker."""
+    return B.dividend_total_returns(clean_prices(spark, tables_dir))

@@ -230,3 +230,11 @@ factors AS (
 SELECT ticker, date, close, close / split_factor AS adjusted_close, volume,
        CAST(volume AS DOUBLE) * split_factor AS adjusted_volume, split_factor
 FROM factors WHERE close > 0"""
+
+DIVIDEND_TOTAL_RETURNS = _with(*_PRICES) + """
+SELECT ticker, date, close, dividends, close / prev - 1 AS "return", (close + dividends) / prev - 1 AS total_return
+FROM (
+  SELECT ticker, date, close, coalesce(dividends, 0.0) AS dividends,
+         lag(close) OVER (PARTITION BY ticker ORDER BY date) AS prev
+  FROM clean_prices
+) WHERE prev IS NOT NULL"""

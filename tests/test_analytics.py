@@ -32,6 +32,7 @@ CASES = [
     ("allocation_shares", S.ALLOCATION_SHARES),
     ("holding_period_stats", S.HOLDING_PERIOD_STATS),
     ("split_adjusted_prices", S.SPLIT_ADJUSTED_PRICES),
+    ("dividend_total_returns", S.DIVIDEND_TOTAL_RETURNS),
 ]
 
 
