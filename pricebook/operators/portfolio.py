@@ -105,6 +105,94 @@ def _position_events(returns: DataFrame, trades: DataFrame) -> DataFrame:
     )
 
 
+def _position_events_from_prices(prices: DataFrame, trades: DataFrame) -> DataFrame:
+    """The same rows as ``_position_events`` computed from clean prices in one window.
+
+    Price rows and per-day trade sums of the traded tickers are interleaved and
+    ordered by (date, kind). The previous close is the last non-NULL close
+    before the row (trade rows carry none), so the return and the positions
+    come out of one window partitioned by ticker: the held prices are shuffled
+    once instead of once for the return and once more for the positions.
+    """
+    usable = trades.where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
+    day_trades = usable.groupBy("ticker", "date").agg(
+        F.count(F.lit(1)).alias("n_trades"),
+        F.count("volume").alias("n_volumes"),
+        F.sum("volume").alias("day_volume"),
+    )
+    held = prices.join(usable.select("ticker").distinct(), "ticker", "left_semi")
+    events = held.select(
+        "ticker",
+        "date",
+        F.lit(_RETURN).alias("kind"),
+        "close",
+        F.lit(0).cast("long").alias("n_trades"),
+        F.lit(0).cast("long").alias("n_volumes"),
+        F.lit(None).cast(SHARES).alias("day_volume"),
+    ).unionByName(
+        day_trades.select(
+            "ticker",
+            "date",
+            F.lit(_TRADE).alias("kind"),
+            F.lit(None).cast("double").alias("close"),
+            "n_trades",
+            "n_volumes",
+            "day_volume",
+        )
+    )
+    order = Window.partitionBy("ticker").orderBy("date", "kind")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    same_day = (F.lag("kind").over(order) == _TRADE) & (F.lag("date").over(order) == F.col("date"))
+    ratio = F.try_divide(F.col("close"), F.col("prev_close"))
+    return (
+        events.select(
+            "ticker",
+            "date",
+            "kind",
+            "close",
+            F.last("close", ignorenulls=True).over(before).alias("prev_close"),
+            F.sum("n_trades").over(running).alias("joined_trades"),
+            F.sum("n_volumes").over(running).alias("joined_volumes"),
+            F.sum("day_volume").over(running).alias("running_volume"),
+            F.when(same_day, F.lag("n_trades").over(order)).otherwise(F.lit(0)).alias("day_trades"),
+            F.when(same_day, F.lag("n_volumes").over(order)).otherwise(F.lit(0)).alias("day_volumes"),
+            F.when(same_day, F.lag("day_volume").over(order)).alias("day_volume"),
+        )
+        .where((F.col("kind") == _RETURN) & F.col("prev_close").isNotNull() & (F.col("joined_trades") > 0))
+        .select(
+            "date",
+            "ticker",
+            "close",
+            (ratio - F.lit(1.0)).alias("return"),
+            F.when(F.col("joined_volumes") > 0, F.col("running_volume")).cast(SHARES).alias("position"),
+            F.when(F.col("day_volumes") > 0, F.col("day_volume")).cast(SHARES).alias("traded"),
+            (F.col("joined_trades") - F.col("day_trades")).alias("earlier_trades"),
+        )
+    )
+
+
+def positions_from_prices(prices: DataFrame, trades: DataFrame) -> DataFrame:
+    """``positions_as_of`` computed straight from clean prices, with one shuffle of the held prices."""
+    return _position_events_from_prices(prices, trades).select(
+        "date", "ticker", "close", "return", "position", "traded"
+    )
+
+
+def value_positions_from_prices(prices: DataFrame, trades: DataFrame) -> DataFrame:
+    """``value_positions`` computed straight from clean prices."""
+    return _valued(_position_events_from_prices(prices, trades))
+
+
+def holdings_from_prices(prices: DataFrame, trades: DataFrame) -> DataFrame:
+    """The holdings relation straight from clean prices and normalized trades.
+
+    The return, position and cost windows share one partitioning by ticker, so
+    the portfolio's prices are shuffled once.
+    """
+    return running_cost(_valued(_position_events_from_prices(prices, trades)))
+
+
 def positions_as_of(returns: DataFrame, trades: DataFrame) -> DataFrame:
     """For each return row of a traded ticker: shares held at that date and shares traded that day.
 

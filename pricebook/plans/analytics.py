@@ -56,17 +56,22 @@ def held_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.held_prices(clean_prices(spark, tables_dir), normalize_trades(spark, tables_dir))
 
 
-def held_returns(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Daily returns of the tickers the portfolio ever traded, and the normalized trades.
+def held_clean_prices(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Clean prices of the tickers the portfolio ever traded, and the normalized trades.
 
     The landed feed is cut to the traded tickers (a broadcast semi-join on the
-    scan side) before the latest-version aggregate and the return window, so
-    only the portfolio's bars are shuffled. Versions, prices and returns are
-    all per ticker, so the result equals filtering afterwards.
+    scan side) before the latest-version aggregate, so only the portfolio's
+    bars are shuffled. Versions and prices are per ticker, so the result
+    equals filtering afterwards.
     """
     trades = normalize_trades(spark, tables_dir)
     feed = B.held_prices(T.bar_feed(spark, tables_dir), trades)
-    prices = B.clean_prices(B.price_table_view(B.price_rows(feed)))
+    return B.clean_prices(B.price_table_view(B.price_rows(feed))), trades
+
+
+def held_returns(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Daily returns of the tickers the portfolio ever traded, and the normalized trades."""
+    prices, trades = held_clean_prices(spark, tables_dir)
     return B.daily_returns(prices), trades
 
 
@@ -74,20 +79,20 @@ def held_returns(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
 
 def positions_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shares held and traded per held ticker and return row."""
-    returns, trades = held_returns(spark, tables_dir)
-    return P.positions_as_of(returns, trades)
+    prices, trades = held_clean_prices(spark, tables_dir)
+    return P.positions_from_prices(prices, trades)
 
 
 def value_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions valued at the close, with the day's cash flow."""
-    returns, trades = held_returns(spark, tables_dir)
-    return P.value_positions(returns, trades)
+    prices, trades = held_clean_prices(spark, tables_dir)
+    return P.value_positions_from_prices(prices, trades)
 
 
 def running_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The holdings relation."""
-    returns, trades = held_returns(spark, tables_dir)
-    return P.holdings(returns, trades)
+    """The holdings relation: returns, positions and cost from one window per ticker."""
+    prices, trades = held_clean_prices(spark, tables_dir)
+    return P.holdings_from_prices(prices, trades)
 
 
 def component_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,9 +144,9 @@ def held_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of the tickers currently held with a known market value."""
-    returns, trades = held_returns(spark, tables_dir)
-    held = R.held_stats(R.ticker_stats(returns), trades)
-    return R.current_stats(held, P.current_holdings(P.holdings(returns, trades)))
+    prices, trades = held_clean_prices(spark, tables_dir)
+    held = R.held_stats(R.ticker_stats(B.daily_returns(prices)), trades)
+    return R.current_stats(held, P.current_holdings(P.holdings_from_prices(prices, trades)))
 
 
 def lowest_mean_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,10 +161,9 @@ def risk_return_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     # feeds the held, current and comparison branches.
     prices = clean_prices(spark, tables_dir)
     trades = normalize_trades(spark, tables_dir)
-    returns = B.daily_returns(B.held_prices(prices, trades))
     stats = R.ticker_stats(B.daily_returns(prices))
     held = R.held_stats(stats, trades)
-    holdings_df = P.holdings(returns, trades)
+    holdings_df = P.holdings_from_prices(B.held_prices(prices, trades), trades)
     current = R.current_stats(held, P.current_holdings(holdings_df))
     performance = P.portfolio_performance(P.portfolio_returns(P.portfolio_totals(holdings_df)))
     return R.risk_return_profile(held, current, R.portfolio_stats(performance), R.lowest_mean_tickers(stats))

@@ -104,8 +104,7 @@ def build_relations(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame
     bars = A.price_table(spark, tables_dir)
     prices = B.clean_prices(bars)
     returns = B.daily_returns(prices)
-    held_returns = B.daily_returns(B.held_prices(prices, trades))
-    holdings = P.holdings(held_returns, trades)
+    holdings = P.holdings_from_prices(B.held_prices(prices, trades), trades)
     performance = P.portfolio_performance(P.portfolio_returns(P.portfolio_totals(holdings)))
     stats = R.ticker_stats(returns)
     return {

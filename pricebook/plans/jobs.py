@@ -101,8 +101,7 @@ def publish_marts_job(spark: SparkSession, root: str, skip_on_failed_checks: boo
     if "bars" not in blocked:
         built["ticker_stats"] = _write(R.ticker_stats(returns), f"{marts}/ticker_stats")
     if not blocked:
-        held_returns = B.daily_returns(B.held_prices(prices, trades))
-        holdings = _write(P.holdings(held_returns, trades), f"{marts}/holdings")
+        holdings = _write(P.holdings_from_prices(B.held_prices(prices, trades), trades), f"{marts}/holdings")
         holdings.createOrReplaceTempView("holdings")
         built["gains"] = _write(P.component_gains(holdings), f"{marts}/gains")
         built["current"] = _write(P.current_holdings(holdings), f"{marts}/current")
@@ -127,7 +126,7 @@ def quality_job(spark: SparkSession, root: str) -> DataFrame:
     bars = PT.published(PT.read_price_table(spark, f"{root}/prices"))
     prices = B.clean_prices(bars)
     returns = B.daily_returns(prices)
-    holdings = P.holdings(B.daily_returns(B.held_prices(prices, trades)), trades)
+    holdings = P.holdings_from_prices(B.held_prices(prices, trades), trades)
     performance = P.portfolio_performance(P.portfolio_returns(P.portfolio_totals(holdings)))
     stats = R.ticker_stats(returns)
     relations = {
@@ -262,7 +261,7 @@ def incremental_publish_job(spark: SparkSession, root: str, new_landings: DataFr
     prices = B.clean_prices(stored_prices.join(touched, "ticker", "left_semi"))
     returns = B.daily_returns(prices)
     fresh_stats = R.ticker_stats(returns)
-    fresh_holdings = P.holdings(B.daily_returns(B.held_prices(prices, trades)), trades)
+    fresh_holdings = P.holdings_from_prices(B.held_prices(prices, trades), trades)
 
     old_stats = spark.read.parquet(f"{marts}/ticker_stats")
     old_holdings = spark.read.parquet(f"{marts}/holdings")
@@ -389,8 +388,8 @@ def incremental_publish(spark: SparkSession, tables_dir: str, recent_days: int =
 
 def dashboard_feeds_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five dashboard charts computed from the stored feed and ledger."""
-    returns, trades = A.held_returns(spark, tables_dir)
-    holdings = P.holdings(returns, trades)
+    prices, trades = A.held_clean_prices(spark, tables_dir)
+    holdings = P.holdings_from_prices(prices, trades)
     performance = P.portfolio_performance(P.portfolio_returns(P.portfolio_totals(holdings)))
     shares = R.allocation_shares(P.latest_holdings(holdings))
     return dashboard_feeds(holdings, A.risk_return_profile(spark, tables_dir), shares, performance)
