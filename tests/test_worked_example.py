@@ -149,3 +149,10 @@ def test_selling_everything_gives_minus_one_and_null_log(spark):
 def test_zero_denominator_gives_null_returns(spark):
     row = _returns(spark, -100.0)
     assert row.portfolio_return is None and row.log_return is None
+
+
+def test_fused_holdings_match_the_worked_example(spark, example):
+    prices = B.clean_prices(B.price_table_view(B.price_rows(example["feed"])))
+    fused = P.holdings_from_prices(B.held_prices(prices, example["trades"]), example["trades"])
+    assert fused.exceptAll(example["holdings"]).count() == 0
+    assert example["holdings"].exceptAll(fused).count() == 0
