@@ -2,12 +2,15 @@
 
 Positions are running sums of trades per ticker. Instead of joining every bar
 to every earlier trade of its ticker (bars x trades pairs, then an aggregate),
-trades are summed per (ticker, day) and interleaved with the ticker's return
+trades are summed per (ticker, day) and interleaved with the ticker's price
 rows in one window ordered by (date, kind): a trade row sorts just before the
-return row of its own day. Running sums over that window give the position;
-the row just before a return row gives the shares traded that day. One shuffle
-by ticker, and each window partition is bounded by one ticker's trading days
-plus its trade days.
+price row of its own day. Running sums over that window give the position;
+the row just before a price row gives the shares traded that day; the last
+close before the row gives the daily return. ``holdings_from_prices`` does all
+of this, and the running cost, on one partitioning by ticker, so the held
+prices are shuffled once; each window partition is bounded by one ticker's
+trading days plus its trade days. ``positions_as_of`` and ``holdings`` take
+already computed returns instead.
 
 Portfolio-wide daily figures are aggregated per date first. Only then do the
 day-over-day windows (which have no partition key and run in one task) see the
