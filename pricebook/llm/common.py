@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pricebook.session import fresh_folder
 
 SLICE_BYTES = 8 << 20
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 8 << 20
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
