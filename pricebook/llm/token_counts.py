@@ -44,6 +44,11 @@ def write_flat_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: in
         raise ValueError("flat files hold ids below 65535")
     chunks = docs.select(F.col("text").cast("string")).mapInArrow(
         partial(flat_chunks, tokenizer_json=tokenizer_json, end_id=end_id), "ids binary")
+    write_chunks(chunks, path)
+
+
+def write_chunks(chunks: DataFrame, path: str) -> None:
+    """One file per row of ``chunks`` (ids), in the order of each task's rows."""
     (chunks.select(F.col("ids").cast("string")).write.option("encoding", "ISO-8859-1").option("lineSep", FILL)
      .option("maxRecordsPerFile", 1).text(path))
 

@@ -71,7 +71,7 @@ class WordEncoder:
         known = self.known
         new = set().union(*cut) - known.keys()
         marked = {word: (stem, word[len(stem):]) for word in new
-                  if len(stem := word.rstrip(CLOSING_MARKS)) < len(word) and stem[-1:].isalpha()}
+                  if len(stem := word.rstrip(CLOSING_MARKS)) < len(word) and stem[-1:].lower().isalpha()}
         parts = list((new - marked.keys()).union(*marked.values()) - known.keys())
         known.update((part, np.asarray(ids, self.dtype).tobytes()) for part, ids in zip(parts, self.encode_words(parts)))
         known.update((word, known[stem] + known[marks]) for word, (stem, marks) in marked.items())
@@ -97,7 +97,7 @@ def word_encoder(tokenizer_json: str, dtype: str = "<u4") -> WordEncoder:
     keeps_space = bool(tokenizer.encode(" ", add_special_tokens=False).ids)
 
     def encode_words(words: list[str]) -> Iterable[list[int]]:
-        plain = [word.removeprefix(" ").isalpha() and (word.isascii() or max(word) < "\u0180") for word in words]
+        plain = [word.removeprefix(" ").isalpha() and (word.isascii() or max(word) < "\u0130") for word in words]
         letters = [(word.lower() if lowers else word).encode().decode("latin-1").translate(BYTE_LETTERS)
                    for word in compress(words, plain)]
         others = [word for word, is_plain in zip(words, plain) if not is_plain]
