@@ -79,7 +79,7 @@ def count_tokens(spark: SparkSession, path: str, end_id: int, block_ids: int = B
         .mapInArrow(partial(scan_blocks, end_id=end_id, block_ids=block_ids),
                     "path string, block long, ends long, head long, tail long, lengths array<long>")
         .withColumn("stream", F.regexp_extract("path", r"part-(\d+)-[^/]*$", 1).cast("long"))
-        .withColumn("file", F.regexp_extract("path", r"-c(\d+)[^/]*$", 1).cast("long")))
+        .withColumn("file", F.regexp_extract("path", r"-c(\d+)\.[^/]*$", 1).cast("long")))
     before = Window.partitionBy("stream").orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
     # Open ids so far, and those that were open at the last end: their difference is what the next end closes.
     open_ids = F.coalesce(F.sum("tail").over(before), F.lit(0))

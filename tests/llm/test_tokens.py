@@ -3,6 +3,7 @@
 import base64
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,15 @@ def docs(spark):
     return spark.createDataFrame(rows[::-1], SCHEMA).repartition(3)
 
 
-def library_ids(name):
+@lru_cache
+def library(name):
     tokenizer = Tokenizer.from_str(tokenizer_file(name))
     tokenizer.encode_special_tokens = True
-    return [e.ids for e in tokenizer.encode_batch([t or "" for t in TEXTS], add_special_tokens=False)]
+    return tokenizer
+
+
+def library_ids(name):
+    return [e.ids for e in library(name).encode_batch([t or "" for t in TEXTS], add_special_tokens=False)]
 
 
 def checksum(ids):
@@ -41,10 +47,8 @@ def checksum(ids):
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet=" \n\t'.,!1aAsétÉ́\x1c\x85 ΣİĠ", max_size=25))
 def test_word_cache_changes_no_ids(name, text):
-    tokenizer = Tokenizer.from_str(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     got = np.frombuffer(word_encoder(tokenizer_file(name)).encode([text])[0], "<u4").tolist()
-    assert got == tokenizer.encode(text, add_special_tokens=False).ids
+    assert got == library(name).encode(text, add_special_tokens=False).ids
 
 
 @settings(max_examples=200, deadline=None)
@@ -98,17 +102,22 @@ def test_documents_may_run_over_file_ends(spark, scratch, monkeypatch):
 def test_rank_queue_encodes_as_the_library(spark, docs):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], RANKS), "rb") as file:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
-    library = tiktoken.Encoding("ranks", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("ranks", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     rank_file = tokenizer_file(RANKS)
     rows = byte_bpe.decode(byte_bpe.encode(docs, rank_file), rank_file).orderBy("doc_id").collect()
-    assert [r.ids for r in rows] == [library.encode_ordinary(t or "") for t in TEXTS]
+    assert [r.ids for r in rows] == [encoding.encode_ordinary(t or "") for t in TEXTS]
     assert [bytes(r.decoded).decode() for r in rows] == [t or "" for t in TEXTS]
 
 
+@lru_cache
+def rank_table():
+    return byte_bpe.read_ranks(tokenizer_file(RANKS))
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text(alphabet="abcehinorst", min_size=1, max_size=200))
 def test_merges_take_the_leftmost_of_equal_ranks(word):
-    ranks = byte_bpe.read_ranks(tokenizer_file(RANKS))
+    ranks = rank_table()
     parts = [word[i: i + 1].encode() for i in range(len(word))]
     while True:
         joined = [(ranks.get(a + b, 1 << 30), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
