@@ -108,7 +108,8 @@ def sketch_batches(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa
 def leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link the rows of each bucket, which come together, to earlier rows that look alike.
 
-    Rows that look like no leader of their bucket become leaders, so memory holds only texts that differ.
+    Rows that look like no leader of their bucket become leaders, so memory holds only texts that differ. Rows
+    come in the same order in every bucket, so that buckets with nearly the same rows repeat the same links.
     """
     bucket, leader_ids, leader_marks = None, np.empty(0, np.int64), np.empty((0, SEEDS.shape[1]), np.uint8)
     for batch in batches:
@@ -202,7 +203,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     at = F.pmod("key", F.lit(CHECK_HASHES - 8)) + 2 * HALF_KEYS * HALF_KEY_HASHES + 1
     members = stored(keys.join(shared, "key"), "shared-keys").join(sets.select("node", "marks"), "node").select(
         F.xxhash64("key", F.substring("marks", at.cast("int"), more.cast("int"))).alias("bucket"), "node", "marks")
-    alike = members.repartition("bucket").sortWithinPartitions("bucket", F.xxhash64("bucket", "node")).mapInArrow(
+    alike = members.repartition("bucket").sortWithinPartitions("bucket", "node").mapInArrow(
         leaders, "a long, b long")
     families = connected_components(alike).withColumnRenamed("component", "family")
 
