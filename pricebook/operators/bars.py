@@ -130,10 +130,10 @@ def split_adjusted_prices(prices: DataFrame) -> DataFrame:
     A bar's split factor is the product of the split ratios (``stock_splits``
     above zero) of the ticker's later bars; the adjusted close divides by it
     and the adjusted volume multiplies by it. Factors come from every stored
-    bar, output rows are the usable closes. A per-ticker window over following
-    rows, bounded by one ticker's trading days.
+    bar, output rows are the usable closes. The window runs from the newest bar
+    back, so that the product grows by one factor a row.
     """
-    later = Window.partitionBy("ticker").orderBy("date").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("ticker").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
     ratio = F.when(nan_to_null("stock_splits") > 0, F.col("stock_splits"))
     factor = F.coalesce(F.product(ratio).over(later), F.lit(1.0))
     staged = prices.select("ticker", "date", "close", "volume", factor.alias("split_factor"))

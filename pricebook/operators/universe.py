@@ -45,36 +45,36 @@ def latest_fetch(pages: DataFrame) -> DataFrame:
     return pages.join(latest, "page_id", "left_semi")
 
 
-def listing_columns(cells: DataFrame) -> DataFrame:
-    """Per page: its symbol header and name header, and whether exactly one of each was found."""
-    headers = cells.select("page_id", F.explode(F.map_keys("cells")).alias("header")).distinct()
-    is_symbol = F.col("header").isin(SYMBOL_HEADERS)
-    is_name = F.lower(F.col("header")).isin(NAME_HEADERS)
-    return headers.groupBy("page_id").agg(
-        F.count_if(is_symbol).alias("n_symbol"),
-        F.count_if(is_name).alias("n_name"),
-        F.max(F.when(is_symbol, F.col("header"))).alias("symbol_header"),
-        F.max(F.when(is_name, F.col("header"))).alias("name_header"),
-    )
+def _named(wanted):
+    """The headers for which ``wanted`` holds."""
+    return F.filter("headers", wanted)
+
+
+def _symbol_headers():
+    return _named(lambda h: h.isin(SYMBOL_HEADERS))
+
+
+def _name_headers():
+    return _named(lambda h: F.lower(h).isin(NAME_HEADERS))
 
 
 def select_listing_columns(cells: DataFrame) -> DataFrame:
     """Symbol and company cell text of each row, for pages with exactly one column of each."""
-    columns = listing_columns(cells).where((F.col("n_symbol") == 1) & (F.col("n_name") == 1))
-    return cells.join(columns, "page_id").select(
+    symbol, name = _symbol_headers(), _name_headers()
+    return cells.where((F.size(symbol) == 1) & (F.size(name) == 1)).select(
         "page_id",
         "region",
         "row_no",
-        F.try_element_at("cells", F.col("symbol_header")).alias("symbol"),
-        F.try_element_at("cells", F.col("name_header")).alias("company"),
+        F.try_element_at("cells", symbol[0]).alias("symbol"),
+        F.try_element_at("cells", name[0]).alias("company"),
     )
 
 
-def listing_column_problems(cells: DataFrame) -> DataFrame:
-    """Pages without exactly one symbol and one name column, with both counts."""
-    return listing_columns(cells).where((F.col("n_symbol") != 1) | (F.col("n_name") != 1)).select(
-        "page_id", "n_symbol", "n_name"
-    )
+def listing_column_problems(parsed: DataFrame) -> DataFrame:
+    """Parsed pages with a table but not exactly one symbol and one name column, with both counts."""
+    pages = parsed.where(F.col("row_no").isNull() & F.col("problem").isNull())
+    counts = pages.select("page_id", F.size(_symbol_headers()).alias("n_symbol"), F.size(_name_headers()).alias("n_name"))
+    return counts.where((F.col("n_symbol") != 1) | (F.col("n_name") != 1))
 
 
 def normalize_symbols(listings: DataFrame) -> DataFrame:

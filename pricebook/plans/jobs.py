@@ -15,19 +15,18 @@ of the latest landing they are given.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.functions.columns import utc_date
 from pricebook.operators import bars as B
 from pricebook.operators import portfolio as P
 from pricebook.operators import quality as Q
 from pricebook.operators import risk as R
 from pricebook.operators import universe as V
 from pricebook.plans import analytics as A
+from pricebook.plans import landings as N
 from pricebook.plans import loads as LD
 from pricebook.plans import universe as UV
 from pricebook.schemas import TRACKED_TICKERS, TRADE_LEDGER
@@ -39,10 +38,6 @@ from pricebook.sources.ledger import read_ledger
 
 REPORT_SCHEMA = "step string, relation string, status string, rows long, detail string"
 
-# Late bars land up to five batches after their day; a daily refresh reloads
-# this many calendar days before the as-of day so they are picked up.
-REFRESH_LOOKBACK_DAYS = 10
-
 # Result tables and the sources each depends on.
 MART_SOURCES = {
     "ticker_stats": {"bars"},
@@ -178,22 +173,15 @@ def backfill_market_job(spark: SparkSession, root: str, catalog: DataFrame, page
     )
 
 
-def as_of_day(feed: DataFrame):
-    """UTC date of the latest landing in the feed: the day a scheduled run stands on."""
-    return feed.select(F.max(utc_date("landed_at"))).collect()[0][0]
-
-
-def daily_refresh_job(spark: SparkSession, root: str, delivered_ledger: DataFrame, feed: DataFrame,
-                      lookback_days: int = REFRESH_LOOKBACK_DAYS) -> DataFrame:
-    """Sync the portfolio, reload the newest bars for the tracked universe, publish and check."""
+def daily_refresh_job(spark: SparkSession, root: str, delivered_ledger: DataFrame, feed: DataFrame) -> DataFrame:
+    """Sync the portfolio, apply every landing since the last run for the tracked universe, publish and check."""
     synced = LD.sync_portfolio_job(spark, delivered_ledger, feed, root)
-    as_of = as_of_day(feed)
-    start = as_of - dt.timedelta(days=lookback_days)
-    tracked = LD.read_tracked(spark, f"{root}/tracked_tickers")
-    refreshed = LD.refresh_prices_job(spark, feed, tracked, f"{root}/prices", start.isoformat(), as_of.isoformat())
+    tracked = LD.universe(LD.read_tracked(spark, f"{root}/tracked_tickers"))
+    landings = N.apply_new_landings_job(spark, root, feed, tracked)
+    changed = landings.select(F.coalesce(F.sum(F.col("inserted") + F.col("changed")), F.lit(0))).first()[0]
     rows = [
         ("sync", "new_tickers", "loaded", synced.count(), None),
-        ("refresh", "prices", "loaded", refreshed.count(), f"{start.isoformat()} to {as_of.isoformat()}"),
+        ("refresh", "prices", "loaded", changed, f"{landings.count()} landings"),
     ]
     published = publish_marts_job(spark, root)
     checks = _write(quality_job(spark, root), f"{root}/reports/quality")
@@ -358,16 +346,11 @@ def first_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A scheduled refresh on a warehouse seeded with the stored lists."""
-    root = fresh_folder(spark, "daily_refresh")
+    """A scheduled refresh on a warehouse that holds the stored lists and all landings up to the last week."""
+    root, feed = fresh_folder(spark, "daily_refresh"), T.bar_feed(spark, tables_dir)
     LD.seed_state(spark, tables_dir, root)
-    return daily_refresh_job(spark, root, T.trade_ledger(spark, tables_dir), T.bar_feed(spark, tables_dir))
-
-
-def _split_by_landing(feed: DataFrame, recent_days: int) -> tuple[DataFrame, DataFrame]:
-    cutoff = as_of_day(feed) - dt.timedelta(days=recent_days)
-    landed_day = utc_date("landed_at")
-    return feed.where(landed_day < F.lit(cutoff)), feed.where(landed_day >= F.lit(cutoff))
+    N.apply_new_landings_job(spark, root, N.split_by_landing(feed, 7)[0], LD.universe(T.tracked_tickers(spark, tables_dir)))
+    return daily_refresh_job(spark, root, T.trade_ledger(spark, tables_dir), feed)
 
 
 def incremental_publish(spark: SparkSession, tables_dir: str, recent_days: int = 7) -> DataFrame:
@@ -377,7 +360,7 @@ def incremental_publish(spark: SparkSession, tables_dir: str, recent_days: int =
     rebuild over the whole feed.
     """
     feed = T.bar_feed(spark, tables_dir)
-    earlier, recent = _split_by_landing(feed, recent_days)
+    earlier, recent = N.split_by_landing(feed, recent_days)
     root = fresh_folder(spark, "incremental")
     T.trade_ledger(spark, tables_dir).write.mode("overwrite").parquet(f"{root}/ledger")
     LD.upsert_batches(spark, earlier, f"{root}/prices")

@@ -24,13 +24,17 @@ def read_index_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_constituents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Constituents table rows of every fetched page."""
+    return _cells(spark, tables_dir).drop("headers")
+
+
+def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.extract_constituents(G.parse_pages(T.listing_pages(spark, tables_dir)))
 
 
 def extraction_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetched pages without a constituents table, and pages without one symbol and one name column."""
     parsed = G.parse_pages(T.listing_pages(spark, tables_dir))
-    columns = V.listing_column_problems(G.extract_constituents(parsed)).select(
+    columns = V.listing_column_problems(parsed).select(
         "page_id", F.lit(None).cast("string").alias("region"), F.lit("ambiguous listing columns").alias("problem")
     )
     return G.page_problems(parsed).unionByName(columns)
@@ -38,7 +42,7 @@ def extraction_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_listing_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Symbol and company cell of every constituents row."""
-    return V.select_listing_columns(extract_constituents(spark, tables_dir))
+    return V.select_listing_columns(_cells(spark, tables_dir))
 
 
 def normalize_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Each batch lands in its own folder, ``batch=<batch_id>_<first date>_<last date>``,
 holding CSV files with one header row and the nine batch columns. A value
-holding a comma or a quote is quoted, with quotes doubled. Rewriting a batch
-replaces its folder and leaves the other batches alone.
+holding a comma, a quote or a line break is quoted, with quotes doubled. Text
+keeps its white space, and empty text is told from a missing value by its
+quotes. The newest folder of a batch replaces any other with another date range.
 """
 
 from __future__ import annotations
@@ -16,7 +17,12 @@ from pricebook.functions.columns import utc_date
 from pricebook.schemas import BAR_COLUMNS, BATCH
 
 BATCH_FOLDER = "batch"
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": "", "emptyValue": '""'}
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+WRITE_OPTIONS = CSV_OPTIONS | {"emptyValue": '""'}
+# Quoted empty text must not read as the missing value, so it reads as a character that no text holds.
+EMPTY_TEXT = "\x00"
+READ_OPTIONS = CSV_OPTIONS | {"emptyValue": EMPTY_TEXT, "multiLine": "true", "mode": "PERMISSIVE"}
 
 
 def batch_folders(feed: DataFrame) -> DataFrame:
@@ -48,7 +54,7 @@ def write_landing_csv(feed: DataFrame, root: str, extra_columns: list[str] | Non
         staged.repartitionByRange(partitions, BATCH_FOLDER, "ticker", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .options(**CSV_OPTIONS)
+        .options(**WRITE_OPTIONS)
         .partitionBy(BATCH_FOLDER)
         .csv(root)
     )
@@ -63,9 +69,13 @@ def read_landing_csv(spark: SparkSession, root: str) -> DataFrame:
     The header row is skipped; values beyond the ninth are ignored; a field
     that is empty or does not convert is NULL. batch_id comes from the folder.
     """
-    raw = spark.read.schema(LANDED_SCHEMA).options(**CSV_OPTIONS).option("mode", "PERMISSIVE").csv(root)
+    raw = spark.read.schema(LANDED_SCHEMA).options(**READ_OPTIONS).csv(root)
     batch_id = F.regexp_extract(F.col(BATCH_FOLDER), r"^(-?[0-9]+)_", 1).cast(LongType())
-    return raw.select(batch_id.alias("batch_id"), *[name for name, _ in BAR_COLUMNS])
+    landed = F.struct(F.col("_metadata.file_modification_time"), F.col(BATCH_FOLDER))
+    newest = raw.groupBy(batch_id.alias("id")).agg(F.max(landed)[BATCH_FOLDER].alias(BATCH_FOLDER)).select(BATCH_FOLDER)
+    columns = [F.when(F.col(name) != EMPTY_TEXT, F.col(name)).when(F.col(name).isNotNull(), F.lit("")).alias(name)
+               if BATCH[name].dataType == StringType() else name for name, _ in BAR_COLUMNS]
+    return raw.join(newest, BATCH_FOLDER, "left_semi").select(batch_id.alias("batch_id"), *columns)
 
 
 WIDE_FIELDS = ["Open", "High", "Low", "Close", "Volume", "Dividends", "Stock Splits"]

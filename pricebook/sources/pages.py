@@ -21,7 +21,7 @@ CLASS_TABLE_REGION = "Latin_Amerika"
 CLASS_TABLE_VALUE = "wikitable sortable"
 CONSTITUENTS_ID = "constituents"
 
-PARSED_SCHEMA = "page_id long, region string, row_no int, cells map<string,string>, problem string"
+PARSED_SCHEMA = "page_id long, region string, row_no int, cells map<string,string>, headers array<string>, problem string"
 
 NO_TABLE = "no constituents table"
 PARSE_ERROR = "unparseable page"
@@ -41,6 +41,7 @@ class _TableParser(HTMLParser):
         self.row: list[tuple[str, int, int]] | None = None
         self.cell: list[str] | None = None
         self.span = (1, 1)
+        self.invisible = False  # inside a style or script element
 
     def _matches(self, attrs: dict) -> bool:
         if self.by_class:
@@ -50,6 +51,7 @@ class _TableParser(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if self.done:
             return
+        self.invisible = tag in ("style", "script")
         attrs = {k: (v if v is not None else "") for k, v in attrs}
         if tag == "table":
             self.depth += 1
@@ -72,6 +74,7 @@ class _TableParser(HTMLParser):
     def handle_endtag(self, tag):
         if self.done:
             return
+        self.invisible = False
         if tag == "table":
             if self.target_depth is not None and self.depth == self.target_depth:
                 self._close_row()
@@ -87,7 +90,7 @@ class _TableParser(HTMLParser):
             self._close_row()
 
     def handle_data(self, data):
-        if self.cell is not None and self.target_depth is not None:
+        if self.cell is not None and self.target_depth is not None and not self.invisible:
             self.cell.append(data)
 
     def _close_cell(self):
@@ -143,8 +146,8 @@ def _grid(rows: list[list[tuple[str, int, int]]]) -> list[list[str | None]]:
     return grid
 
 
-def parse_constituents(html: str, region: str) -> list[dict[str, str]] | None:
-    """Rows of the page's constituents table as header -> cell text, or None without the table."""
+def parse_constituents(html: str, region: str) -> tuple[list[str], list[dict[str, str]]] | None:
+    """Headers of the page's constituents table and its rows as header -> cell text, or None without the table."""
     parser = _TableParser(by_class=(region == CLASS_TABLE_REGION))
     parser.feed(html or "")
     parser.close()
@@ -152,7 +155,7 @@ def parse_constituents(html: str, region: str) -> list[dict[str, str]] | None:
         return None
     grid = _grid(parser.rows)
     if not grid:
-        return []
+        return [], []
     headers = grid[0]
     out = []
     for row in grid[1:]:
@@ -162,40 +165,32 @@ def parse_constituents(html: str, region: str) -> list[dict[str, str]] | None:
                 continue
             cells[header] = row[i]
         out.append(cells)
-    return out
+    return list(dict.fromkeys(h for h in headers if h is not None)), out
 
 
 def _parse_batches(batches):
     for pdf in batches:
-        out = {"page_id": [], "region": [], "row_no": [], "cells": [], "problem": []}
+        out = []
         for page_id, region, html in zip(pdf["page_id"], pdf["region"], pdf["html"]):
             try:
-                rows = parse_constituents(html, region)
-                problem = None if rows is not None else NO_TABLE
+                table = parse_constituents(html, region)
+                problem = None if table is not None else NO_TABLE
             except Exception as exc:  # a malformed page is reported, the others go on
-                rows, problem = None, f"{PARSE_ERROR}: {type(exc).__name__}"
-            if rows is None:
-                for key, value in (("page_id", page_id), ("region", region), ("row_no", None), ("cells", None),
-                                   ("problem", problem)):
-                    out[key].append(value)
-                continue
-            for i, cells in enumerate(rows, start=1):
-                out["page_id"].append(page_id)
-                out["region"].append(region)
-                out["row_no"].append(i)
-                out["cells"].append(dict(cells))
-                out["problem"].append(None)
-        yield pd.DataFrame(out)
+                table, problem = None, f"{PARSE_ERROR}: {type(exc).__name__}"
+            headers, rows = table or ([], [])
+            out.append((page_id, region, None, None, headers, problem))
+            out += [(page_id, region, i, cells, headers, None) for i, cells in enumerate(rows, start=1)]
+        yield pd.DataFrame(out, columns=["page_id", "region", "row_no", "cells", "headers", "problem"], dtype=object)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Every page's constituents rows, plus one row with a ``problem`` for each page without the table."""
+    """One row per page, with its headers or a ``problem``, and one per constituents row (those have a row_no)."""
     return pages.select("page_id", "region", "html").mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
 def extract_constituents(parsed: DataFrame) -> DataFrame:
-    """Rows of the constituents tables: page_id, region, row_no, cells."""
-    return parsed.where(F.col("problem").isNull()).select("page_id", "region", "row_no", "cells")
+    """Rows of the constituents tables: page_id, region, row_no, cells, and the table's headers."""
+    return parsed.where(F.col("row_no").isNotNull()).select("page_id", "region", "row_no", "cells", "headers")
 
 
 def page_problems(parsed: DataFrame) -> DataFrame:

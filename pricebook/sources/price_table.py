@@ -17,6 +17,7 @@ same inputs with the same result.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,50 +42,28 @@ def read_price_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame([], STORED_SCHEMA)
 
 
-# A merge touching at most this many months opens just their folders; beyond
-# it the whole table is listed once and pruned by month.
-DIRECT_MONTH_READS = 48
-
-
 def read_partitions(spark: SparkSession, path: str, schema, column: str, values: list) -> DataFrame:
-    """Rows of a partitioned Parquet table for the given partition values.
-
-    With few values only their folders are listed and read; with many, the
-    table is listed once and pruned by the partition column.
-    """
-    if len(values) > DIRECT_MONTH_READS:
-        if not path_exists(spark, path):
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(path).where(F.col(column).isin(values))
-    folders = [f"{path.rstrip('/')}/{column}={v.isoformat() if hasattr(v, 'isoformat') else v}" for v in sorted(values)]
-    present = [f for f in folders if path_exists(spark, f)]
-    if not present:
+    """Rows of a partitioned Parquet table for the given partition values; other partitions are not opened."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*present)
+    return spark.read.schema(schema).parquet(path).where(F.col(column).isin(values))
 
 
 def read_months(spark: SparkSession, path: str, months: list) -> DataFrame:
-    """Stored price rows of the given months, listing only those month folders when there are few."""
+    """Stored price rows of the given months."""
     return read_partitions(spark, path, STORED_SCHEMA, "month", months)
 
 
-def _layout(rows: DataFrame, partitions: int | None) -> DataFrame:
+def _layout(rows: DataFrame) -> DataFrame:
     """Range-partition by (month, ticker, date) and sort inside each task.
 
     Each task then writes files holding a contiguous run of (month, ticker),
     so files of one month hold disjoint, ordered ticker ranges, and a month's
-    rows are spread over as many tasks as its size needs.
+    rows are spread over as many tasks as its size needs: adaptive execution
+    joins small ranges, as no number of partitions is given.
     """
     ordered = ["month", "ticker", "date"]
-    if partitions:
-        rows = rows.repartitionByRange(partitions, *ordered)
-    return rows.sortWithinPartitions(*ordered)
-
-
-def _partitions_for(rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    base = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, base)
+    return rows.repartitionByRange(*ordered).sortWithinPartitions(*ordered)
 
 
 def write_price_table(prices: DataFrame, path: str, replace_all: bool = False) -> None:
@@ -97,7 +76,7 @@ def write_price_table(prices: DataFrame, path: str, replace_all: bool = False) -
     rows = with_month(prices.select(*PRICE_TABLE.fieldNames()))
     mode = "static" if replace_all else "dynamic"
     (
-        _layout(rows, _partitions_for(rows))
+        _layout(rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy("month")
@@ -132,7 +111,7 @@ def apply_staged_merge(spark: SparkSession, path: str, staging: str) -> None:
     """Replace the table's months with the staged merged months; safe to repeat."""
     replacement = spark.read.schema(STORED_SCHEMA).parquet(f"{staging}/merged")
     (
-        _layout(replacement, None)
+        _layout(replacement)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
@@ -195,11 +174,11 @@ def validate_range(start: str | None, end: str | None):
         raise ValueError("give both start and end, or neither")
     if start is None:
         return None, None
+    if not all(re.fullmatch(r"\d{4}-\d\d-\d\d", bound) for bound in (start, end) if isinstance(bound, str)):
+        raise ValueError(f"bounds must be YYYY-MM-DD dates: {start!r}, {end!r}")
     try:
         lo = dt.date.fromisoformat(start) if isinstance(start, str) else start
         hi = dt.date.fromisoformat(end) if isinstance(end, str) else end
     except ValueError as exc:
         raise ValueError(f"bounds must be YYYY-MM-DD dates: {start!r}, {end!r}") from exc
-    if isinstance(start, str) and len(start) != 10 or isinstance(end, str) and len(end) != 10:
-        raise ValueError(f"bounds must be YYYY-MM-DD dates: {start!r}, {end!r}")
     return lo, hi

@@ -13,7 +13,7 @@ result:
 - prices: the price-table merge keeps, per bar, the row of the latest landing,
   which is unchanged by merging the same rows again;
 - quarantine: the file sink commits each micro-batch exactly once;
-- landing summary: raw rows are stored under (batch_id, epoch) partitions that
+- landing summary: raw rows are stored under (epoch, batch_id) partitions that
   a replay overwrites, the first landing of each bar is a min-merge, and the
   summary rows of the affected batches are recomputed from those two tables.
 """
@@ -29,21 +29,21 @@ from pricebook.functions.columns import has_measure, utc_date
 from pricebook.operators import audit as U
 from pricebook.operators.bars import price_rows
 from pricebook.schemas import BAR_FEED
-from pricebook.session import path_exists, remove_own_folder
+from pricebook.session import is_file, path_exists, remove_own_folder
 from pricebook.sources import price_table as PT
 
 QUARANTINE_COLUMNS = [f.name for f in BAR_FEED.fields] + ["reason"]
 
 
-def landed_bar_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed bar files under ``folder`` as a stream with the bar feed schema."""
+def landed_bar_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed bar files at ``path``, a folder of them or a single file, as a stream with the bar feed schema."""
     reader = spark.readStream.schema(BAR_FEED)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if is_file(spark, path):  # a stream reads folders, so pick the file out of its own
+        folder, _, name = path.rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
 
 
 def _start(writer, checkpoint: str, available_now: bool):
@@ -120,17 +120,12 @@ def update_landing_summary(batch: DataFrame, epoch_id: int, state_root: str) ->
     staging = f"{state_root}/staging/{epoch_id}"
 
     # 1. Keep the raw rows; a replay of this epoch overwrites the same partitions.
-    _overwrite_partitions(batch.withColumn("epoch", F.lit(epoch_id)), landed_path, "batch_id", "epoch")
+    _overwrite_partitions(batch.withColumn("epoch", F.lit(epoch_id)), landed_path, "epoch", "batch_id")
     if not path_exists(spark, landed_path):
         return
-    rows = (
-        spark.read.schema(LANDED_SCHEMA)
-        .option("basePath", landed_path)
-        .parquet(f"{landed_path}/batch_id=*/epoch={epoch_id}")
-        .drop("epoch")
-    )
-    touched = [r.batch_id for r in rows.select("batch_id").distinct().collect()]
-    if not touched:
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(landed_path)
+    rows = landed.where(F.col("epoch") == epoch_id).drop("epoch")
+    if rows.isEmpty():
         return
 
     # 2. Min-merge the first landing of each bar, for the months this epoch
@@ -155,15 +150,14 @@ def update_landing_summary(batch: DataFrame, epoch_id: int, state_root: str) ->
         )
         moved.select(F.col("o.batch_id").alias("batch_id")).distinct().write.mode("overwrite").parquet(affected_path)
         merged.write.mode("overwrite").parquet(f"{staging}/firsts")
-    affected = set(touched) | {r.batch_id for r in spark.read.schema("batch_id long").parquet(affected_path).collect()}
+    affected = spark.read.schema("batch_id long").parquet(affected_path).unionByName(rows.select("batch_id")).distinct()
     _overwrite_partitions(spark.read.schema(FIRSTS_SCHEMA).parquet(f"{staging}/firsts"), firsts_path, "month")
 
     # 3. Recompute the summary rows of every affected batch from the stored state.
-    batch_rows = PT.read_partitions(spark, landed_path, LANDED_SCHEMA, "batch_id", sorted(affected)).drop("epoch")
+    batch_rows = landed.join(affected, "batch_id", "left_semi").drop("epoch")
     batch_months = [r.month for r in batch_rows.select(F.trunc("date", "month").alias("month")).distinct().collect()]
-    firsts = PT.read_partitions(spark, firsts_path, FIRSTS_SCHEMA, "month", batch_months).where(
-        F.col("batch_id").isin(list(affected))
-    )
+    firsts = PT.read_partitions(spark, firsts_path, FIRSTS_SCHEMA, "month", batch_months).join(
+        affected, "batch_id", "left_semi")
     summary = U.with_new_bars(U.batch_figures(batch_rows), firsts)
     summary.write.mode("overwrite").parquet(f"{staging}/summary")
     _overwrite_partitions(spark.read.parquet(f"{staging}/summary"), summary_path, "batch_id")

@@ -41,14 +41,15 @@ PAGE = """<html><body>
 
 
 def test_parse_constituents_spans_entities_and_nesting():
-    rows = parse_constituents(PAGE, "Americas")
+    headers, rows = parse_constituents(PAGE, "Americas")
+    assert headers == ["Symbol", "Company", "Sector"]
     assert rows == [
         {"Symbol": "SSE: 600 519", "Company": "Acme & Sons (Class A)", "Sector": "Tech"},
         {"Symbol": "A:B:C", "Company": "Fooinner Bar", "Sector": "Tech"},
         {"Symbol": "wide", "Company": "wide", "Sector": "Energy"},
     ]
     # The class-selected table is used only in its region.
-    assert parse_constituents(PAGE, "Latin_Amerika") == [{"Ticker": "XX", "Name": "Decoy"}]
+    assert parse_constituents(PAGE, "Latin_Amerika") == (["Ticker", "Name"], [{"Ticker": "XX", "Name": "Decoy"}])
     assert parse_constituents("<p>no tables</p>", "Americas") is None
 
 
@@ -143,3 +144,8 @@ def test_constituent_changes_replay_to_latest_set(spark, sf001):
     changes = U.constituent_changes(spark, sf001)
     assert set(changes.columns) >= {"url", "page_id", "prev_page_id", "ticker", "change"}
     assert changes.where(~F.col("change").isin("added", "removed")).count() == 0
+
+
+def test_style_and_script_text_is_not_visible():
+    page = '<table id="constituents"><tr><th>Symbol</th></tr><tr><td><style>.x{a:b}</style>AAA<script>f()</script></td></tr></table>'
+    assert parse_constituents(page, "UK") == (["Symbol"], [{"Symbol": "AAA"}])
