@@ -32,6 +32,12 @@ def sized(df: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
 
 
+def bounded_sample(df: DataFrame, key: str, most: int) -> DataFrame:
+    """All rows if there are at most ``most``; otherwise about that many, picked by a hash of ``key``, and never more."""
+    share = min(1.0, most / max(1, df.count()))
+    return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 40)) < int(share * (1 << 40))).limit(most)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows that begin within the same ``most`` bytes of text; no row is left out."""

@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from pricebook.llm.common import stored, table, text_slices
+from pricebook.llm.common import bounded_sample, stored, table, text_slices
 
-SAMPLE_TEXTS = 4000
+SAMPLE_TEXTS = 2000
 TEXT_WEIGHT = 0.25  # neighbouring byte pairs overlap, so they count for less than independent evidence
 SMOOTHING = 20.0
 SURE = 0.9
@@ -37,9 +37,9 @@ def byte_pairs(text: str) -> np.ndarray:
 
 
 def learn_languages(texts: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages, and for each the log probability of every byte pair, from at most SAMPLE_TEXTS rows (text, lang)."""
-    rows = texts.where("text is not null and lang is not null").select("text", "lang")
-    rows = rows.orderBy(F.xxhash64("text"), "lang").limit(SAMPLE_TEXTS).toPandas()
+    """Languages, and for each the log probability of every byte pair, from at most SAMPLE_TEXTS rows (doc_id, text, lang)."""
+    rows = texts.where("text is not null and lang is not null").select("doc_id", "text", "lang")
+    rows = bounded_sample(rows, "doc_id", SAMPLE_TEXTS).toPandas()
     names = sorted(rows.lang.unique())
     counts = np.ones((len(names), 1 << 16))
     for text, lang in zip(rows.text, rows.lang):

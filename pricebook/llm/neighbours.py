@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricebook.llm.common import stored, table
+from pricebook.llm.common import bounded_sample, stored, table
 
 CENTROIDS = 32
 SAMPLE_VECTORS = 20_000
@@ -101,7 +101,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Callable[[DataFrame], objec
     """
     spark = vectors.sparkSession
     usable = usable_vectors(vectors)
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).toArrow()["vector"].to_pylist()
+    sample = bounded_sample(usable, "vec_id", SAMPLE_VECTORS).toArrow()["vector"].to_pylist()
     if not sample:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     lengths = [len(v) for v in sample]

@@ -23,6 +23,7 @@ from pricebook.llm.tokens import id_type, tokenizer_file, word_encoder
 CAPACITY = 2048
 NEARLY_FULL = 0.995
 TASK_ITEMS = 1 << 17
+TASK_BYTES = 32 << 20
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
@@ -48,7 +49,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 
 
 def pack_batches(batches: Iterable[pa.RecordBatch], capacity: int, level: int) -> Iterator[pa.RecordBatch]:
-    """Add bin and bin_offset to the items, TASK_ITEMS of them at a time."""
+    """Add bin and bin_offset to the items, TASK_ITEMS or TASK_BYTES of them at a time."""
     first = (level << 58) + (TaskContext.get().partitionId() << 34)
     waiting: list[pa.RecordBatch] = []
 
@@ -62,7 +63,7 @@ def pack_batches(batches: Iterable[pa.RecordBatch], capacity: int, level: int) -
     for batch in batches:
         if batch.num_rows:
             waiting.append(batch)
-        if sum(b.num_rows for b in waiting) >= TASK_ITEMS:
+        if sum(b.num_rows for b in waiting) >= TASK_ITEMS or sum(b.nbytes for b in waiting) >= TASK_BYTES:
             yield from packed()
             waiting = []
     if waiting:

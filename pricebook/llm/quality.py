@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from pricebook.llm.common import stored, table
+from pricebook.llm.common import bounded_sample, stored, table
 
 SAMPLE_LABELS = 20_000
 PAIRS_EACH = 8
@@ -74,8 +74,8 @@ def learn_scores(signs: DataFrame, labels: DataFrame) -> Callable[[Column], Colu
     At most SAMPLE_LABELS labelled documents are used, picked by a hash of their id. The score is 0.3 at the
     threshold. If either label is missing, every document scores 0.5.
     """
-    picked = labels.where("doc_id is not null and quality in (0, 1)").join(signs, "doc_id").select("signs", "quality", "doc_id")
-    rows = picked.orderBy(F.xxhash64("doc_id"), "quality").limit(SAMPLE_LABELS).toPandas()
+    picked = bounded_sample(labels.where("doc_id is not null and quality in (0, 1)"), "doc_id", SAMPLE_LABELS)
+    rows = picked.join(signs, "doc_id").select("signs", "quality", "doc_id").toPandas().sort_values(["doc_id", "quality"])
     if rows.quality.nunique() < 2:
         return lambda signs: F.lit(0.5)
     values, accepted = saturate(np.stack(rows.signs)), rows.quality.to_numpy() == 1

@@ -135,7 +135,8 @@ def test_quality_is_learned_from_pairs(spark):
 
 def test_language_evidence_is_combined(spark):
     english, german = "the house and the river were under the light ", "der fluss und das haus waren unter dem licht "
-    names, pairs = language.learn_languages(spark.createDataFrame([(english, "en"), (german, "de"), (None, "de"), ("x", None)], "text string, lang string"))
+    names, pairs = language.learn_languages(spark.createDataFrame(
+        [(1, english, "en"), (2, german, "de"), (3, None, "de"), (4, "x", None)], "doc_id long, text string, lang string"))
     assert names == ["de", "en"]
     rows = [(i, "en", "org", "a.org", "w.a.org", f"<p>{english}</p><script>der das und</script>") for i in range(60)]
     rows += [(100 + i, "de", "de", "b.de", "w.b.de", german) for i in range(60)]
