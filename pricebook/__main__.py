@@ -5,7 +5,8 @@
     python -m pricebook ticker_stats /data/tables --master "local[*]" --show 20
 
 The name is any public ``(spark, tables_dir)`` function of the plan modules.
-With ``--out`` the result is written as Parquet; otherwise a sample is shown.
+With ``--root`` a job (first_load, daily_refresh, publish_marts, publish_accepted) works on the warehouse kept
+in that folder; otherwise it starts a new one. With ``--out`` the result is written as Parquet; otherwise a sample is shown.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ import argparse
 import inspect
 import sys
 
-from pricebook.plans import analytics, audits, checks, jobs, loads, streams, universe
+from pricebook.plans import analytics, audits, checks, jobs, landings, loads, streams, universe
 from pricebook.session import build_session
 
-PLAN_MODULES = [analytics, audits, checks, universe, loads, streams, jobs]
+PLAN_MODULES = [analytics, audits, checks, universe, loads, landings, streams, jobs]
 
 
 def plan_functions() -> dict[str, object]:
@@ -39,12 +40,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("name", choices=sorted(functions), metavar="name", help="report or job to run")
     parser.add_argument("tables_dir", help="folder holding the stored tables (<name>.parquet)")
     parser.add_argument("--out", help="write the result as Parquet to this new folder (an existing one is an error)")
+    parser.add_argument("--root", help="folder of the lasting warehouse that the job works on")
     parser.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
     parser.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
     args = parser.parse_args(argv)
+    function = functions[args.name]
+    if args.root and "root" not in inspect.signature(function).parameters:
+        parser.error(f"{args.name} keeps no warehouse, so it takes no --root")
 
     spark = build_session(args.master)
-    result = functions[args.name](spark, args.tables_dir)
+    result = function(spark, args.tables_dir, **({"root": args.root} if args.root else {}))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -235,8 +235,8 @@ def approx_return_quantiles(returns: DataFrame, accuracy: int = 10_000) -> DataF
     return agg.select("ticker", "n", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def ledger_rejects(delivered: DataFrame, prices: DataFrame) -> DataFrame:
-    """Delivered ledger rows the analytics cannot use as typed, with every problem found.
+def ledger_problems(delivered: DataFrame, prices: DataFrame) -> DataFrame:
+    """Every delivered ledger row with the list of its problems, empty where the analytics can use it.
 
     Problems, in order: null_ticker, bad_type, bad_timestamp, bad_volume,
     bad_volume_type, unknown_ticker (no usable price at all).
@@ -254,10 +254,12 @@ def ledger_rejects(delivered: DataFrame, prices: DataFrame) -> DataFrame:
             F.when(F.col("ticker").isNotNull() & F.col("priced").isNull(), F.lit("unknown_ticker")),
         )
     )
-    return (
-        joined.select("ticker", "type", "timestamp", "volume", "volume_type", problems.alias("problems"))
-        .where(F.size("problems") > 0)
-    )
+    return joined.select("ticker", "type", "timestamp", "volume", "volume_type", problems.alias("problems"))
+
+
+def ledger_rejects(delivered: DataFrame, prices: DataFrame) -> DataFrame:
+    """Delivered ledger rows the analytics cannot use as typed, with every problem found."""
+    return ledger_problems(delivered, prices).where(F.size("problems") > 0)
 
 
 def unpriced_trades(trades: DataFrame, prices: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricebook.operators import audit as U
 from pricebook.operators import bars as B
 from pricebook.operators import portfolio as P
 from pricebook.operators import quality as Q
@@ -29,8 +30,8 @@ from pricebook.plans import analytics as A
 from pricebook.plans import landings as N
 from pricebook.plans import loads as LD
 from pricebook.plans import universe as UV
-from pricebook.schemas import TRACKED_TICKERS, TRADE_LEDGER
-from pricebook.session import fresh_folder, path_exists
+from pricebook.schemas import TRADE_LEDGER
+from pricebook.session import fresh_folder, remove_own_folder
 from pricebook.sources import pages as G
 from pricebook.sources import price_table as PT
 from pricebook.sources import tables as T
@@ -60,16 +61,22 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 
 # Publishing --------------------------------------------------------------------
 
-def source_checks(spark: SparkSession, root: str) -> DataFrame:
+def stored_ledger(spark: SparkSession, root: str, name: str = "ledger") -> DataFrame:
+    """The typed ledger of a warehouse."""
+    return read_ledger(T.read_replaced(spark, f"{root}/{name}", TRADE_LEDGER))
+
+
+def source_checks(spark: SparkSession, root: str, ledger_name: str = "ledger") -> DataFrame:
     """The eleven source checks of the stored ledger and price table: source, check, failures, passed."""
-    ledger = read_ledger(spark.read.schema(TRADE_LEDGER).parquet(f"{root}/ledger"))
+    ledger = stored_ledger(spark, root, ledger_name)
     prices = PT.published(PT.read_price_table(spark, f"{root}/prices"))
     return Q.ledger_source_checks(ledger).select(F.lit("ledger").alias("source"), "*").unionByName(
         Q.bars_source_checks(prices).select(F.lit("bars").alias("source"), "*")
     )
 
 
-def publish_marts_job(spark: SparkSession, root: str, skip_on_failed_checks: bool = True) -> DataFrame:
+def publish_marts_job(spark: SparkSession, root: str, skip_on_failed_checks: bool = True,
+                      ledger_name: str = "ledger") -> DataFrame:
     """Rebuild the staging views and the six result tables from the stored prices and ledger.
 
     Source checks run first; a result whose source failed a check is skipped
@@ -78,12 +85,11 @@ def publish_marts_job(spark: SparkSession, root: str, skip_on_failed_checks: boo
     tables built from them. Returns the run report.
     """
     run = uuid.uuid4().hex[:12]
-    checks = _write(source_checks(spark, root), f"{root}/reports/{run}/source_checks")
+    checks = _write(source_checks(spark, root, ledger_name), f"{root}/reports/{run}/source_checks")
     failed = {r.source for r in checks.where(~F.col("passed")).select("source").distinct().collect()}
     blocked = failed if skip_on_failed_checks else set()
 
-    ledger = read_ledger(spark.read.schema(TRADE_LEDGER).parquet(f"{root}/ledger"))
-    trades = P.normalize_trades(ledger)
+    trades = P.normalize_trades(stored_ledger(spark, root, ledger_name))
     prices = B.clean_prices(PT.published(PT.read_price_table(spark, f"{root}/prices")))
     returns = B.daily_returns(prices)
     for name, df in (("prices", prices), ("trades", trades), ("returns", returns)):
@@ -114,9 +120,25 @@ def publish_marts_job(spark: SparkSession, root: str, skip_on_failed_checks: boo
     return _report(spark, rows)
 
 
+def publish_accepted_job(spark: SparkSession, root: str) -> DataFrame:
+    """Set unusable ledger rows aside and publish all result tables from the others.
+
+    ``accepted_ledger`` and ``ledger_rejects`` (with each row's problems) are written beside the stored ledger,
+    which stays as delivered. The accepted rows go through the same source checks. Returns the run report.
+    """
+    delivered = T.read_replaced(spark, f"{root}/ledger", TRADE_LEDGER)
+    prices = B.clean_prices(PT.published(PT.read_price_table(spark, f"{root}/prices")))
+    judged = U.ledger_problems(delivered, prices)
+    accepted = T.replace_table(judged.where(F.size("problems") == 0).drop("problems"), f"{root}/accepted_ledger")
+    rejects = T.replace_table(judged.where(F.size("problems") > 0), f"{root}/ledger_rejects")
+    rows = [("ledger", "accepted_ledger", "accepted", accepted.count(), None),
+            ("ledger", "ledger_rejects", "set aside", rejects.count(), None)]
+    return _report(spark, rows).unionByName(publish_marts_job(spark, root, ledger_name="accepted_ledger"))
+
+
 def quality_job(spark: SparkSession, root: str) -> DataFrame:
     """All 80 declared checks over the stored sources and the relations derived from them."""
-    ledger = read_ledger(spark.read.schema(TRADE_LEDGER).parquet(f"{root}/ledger"))
+    ledger = stored_ledger(spark, root)
     trades = P.normalize_trades(ledger)
     bars = PT.published(PT.read_price_table(spark, f"{root}/prices"))
     prices = B.clean_prices(bars)
@@ -144,12 +166,11 @@ def backfill_market_job(spark: SparkSession, root: str, catalog: DataFrame, page
     listings = V.listings_from_cells(G.extract_constituents(parsed)).join(pages.select("page_id", "url"), "page_id")
     candidates = V.align_candidates(hits)
     best = V.best_candidate(listings, V.match_candidates(listings, candidates, V.latest_searches(hits)))
-    resolved = _write(V.build_instruments(best), f"{root}/_runs/backfill/resolved")
+    resolved = _write(V.build_instruments(best), f"{root}/reports/{uuid.uuid4().hex[:12]}/resolved")
 
     merged = UV.insert_new_instruments_job(spark, f"{root}/instruments", resolved)
 
-    tracked = LD.read_tracked(spark, f"{root}/tracked_tickers") if path_exists(
-        spark, f"{root}/tracked_tickers") else spark.createDataFrame([], TRACKED_TICKERS)
+    tracked = LD.read_tracked(spark, f"{root}/tracked_tickers")
     stamp = F.current_timestamp()
     region_lists = resolved.select(F.col("region").alias("list_name"), "ticker").distinct()
     universe = V.extend_universe(spark.createDataFrame([], "ticker string"), resolved)
@@ -158,7 +179,7 @@ def backfill_market_job(spark: SparkSession, root: str, catalog: DataFrame, page
         .unionByName(region_lists.withColumn("added_at", stamp))
         .unionByName(universe.select(F.lit(LD.ALL_LIST).alias("list_name"), "ticker").withColumn("added_at", stamp))
     )
-    _write(reset, f"{root}/_runs/backfill/tracked").write.mode("overwrite").parquet(f"{root}/tracked_tickers")
+    T.replace_table(reset, f"{root}/tracked_tickers")
 
     PT.merge_into_price_table(spark, f"{root}/prices", B.price_rows(feed.join(universe, "ticker", "left_semi")))
     problems = G.page_problems(parsed).count()
@@ -236,40 +257,39 @@ def incremental_publish_job(spark: SparkSession, root: str, new_landings: DataFr
     """
     marts = f"{root}/marts"
     run = f"{root}/_runs/{uuid.uuid4().hex}"
-    old_ledger = spark.read.schema(TRADE_LEDGER).parquet(f"{root}/ledger")
+    old_ledger = T.read_replaced(spark, f"{root}/ledger", TRADE_LEDGER)
     ledger_text = new_ledger if new_ledger is not None else old_ledger
     touched = _write(touched_tickers(new_landings, old_ledger, ledger_text), f"{run}/touched")
 
     PT.merge_into_price_table(spark, f"{root}/prices", B.price_rows(new_landings))
     if new_ledger is not None:
-        _write(new_ledger, f"{run}/ledger").write.mode("overwrite").parquet(f"{root}/ledger")
+        T.replace_table(new_ledger, f"{root}/ledger")
 
-    trades = P.normalize_trades(read_ledger(spark.read.schema(TRADE_LEDGER).parquet(f"{root}/ledger")))
+    trades = P.normalize_trades(stored_ledger(spark, root))
     stored_prices = PT.published(PT.read_price_table(spark, f"{root}/prices"))
     prices = B.clean_prices(stored_prices.join(touched, "ticker", "left_semi"))
     returns = B.daily_returns(prices)
     fresh_stats = R.ticker_stats(returns)
     fresh_holdings = P.holdings_from_prices(B.held_prices(prices, trades), trades)
 
+    for name in MART_SOURCES | {"holdings": None}:
+        T.finish_replacement(spark, f"{marts}/{name}")
     old_stats = spark.read.parquet(f"{marts}/ticker_stats")
     old_holdings = spark.read.parquet(f"{marts}/holdings")
     kept_stats = old_stats.join(touched, "ticker", "left_anti").select(*fresh_stats.columns)
     kept_holdings = old_holdings.join(touched, "ticker", "left_anti").select(*fresh_holdings.columns)
-    stats = _write(kept_stats.unionByName(fresh_stats), f"{run}/ticker_stats")
-    holdings = _write(kept_holdings.unionByName(fresh_holdings), f"{run}/holdings")
-
-    stats.write.mode("overwrite").parquet(f"{marts}/ticker_stats")
-    holdings.write.mode("overwrite").parquet(f"{marts}/holdings")
-    stats = spark.read.parquet(f"{marts}/ticker_stats")
-    holdings = spark.read.parquet(f"{marts}/holdings")
-    _write(P.component_gains(holdings), f"{run}/gains").write.mode("overwrite").parquet(f"{marts}/gains")
-    _write(P.current_holdings(holdings), f"{run}/current").write.mode("overwrite").parquet(f"{marts}/current")
-    performance = _write(P.portfolio_performance(P.portfolio_returns(P.portfolio_totals(holdings))), f"{run}/performance")
-    performance.write.mode("overwrite").parquet(f"{marts}/performance")
-    _write(R.portfolio_stats(performance), f"{run}/portfolio_stats").write.mode("overwrite").parquet(
-        f"{marts}/portfolio_stats")
-    _write(R.held_stats(stats, trades), f"{run}/held_stats").write.mode("overwrite").parquet(f"{marts}/held_stats")
-    return _report(spark, [("incremental", "touched_tickers", "recomputed", touched.count(), None)])
+    stats = T.replace_table(kept_stats.unionByName(fresh_stats), f"{marts}/ticker_stats")
+    holdings = T.replace_table(kept_holdings.unionByName(fresh_holdings), f"{marts}/holdings")
+
+    T.replace_table(P.component_gains(holdings), f"{marts}/gains")
+    T.replace_table(P.current_holdings(holdings), f"{marts}/current")
+    performance = T.replace_table(
+        P.portfolio_performance(P.portfolio_returns(P.portfolio_totals(holdings))), f"{marts}/performance")
+    T.replace_table(R.portfolio_stats(performance), f"{marts}/portfolio_stats")
+    T.replace_table(R.held_stats(stats, trades), f"{marts}/held_stats")
+    recomputed = touched.count()
+    remove_own_folder(spark, run)
+    return _report(spark, [("incremental", "touched_tickers", "recomputed", recomputed, None)])
 
 
 def read_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -316,9 +336,14 @@ def _seed(spark: SparkSession, tables_dir: str, purpose: str) -> str:
     return root
 
 
-def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the marts from the stored feed and ledger; returns the run report."""
-    return publish_marts_job(spark, _seed(spark, tables_dir, "publish"))
+def publish_marts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the result tables of the warehouse at ``root``, or of a new one; returns the run report."""
+    return publish_marts_job(spark, root or _seed(spark, tables_dir, "publish"))
+
+
+def publish_accepted(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Publish from the usable ledger rows only and set the others aside; returns the run report."""
+    return publish_accepted_job(spark, root or _seed(spark, tables_dir, "accepted"))
 
 
 def quality_report_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,9 +360,9 @@ def backfill_market(spark: SparkSession, tables_dir: str) -> DataFrame:
                                T.search_hits(spark, tables_dir), T.bar_feed(spark, tables_dir))
 
 
-def first_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First load of a new warehouse from every stored table."""
-    root = fresh_folder(spark, "first_load")
+def first_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """First load of a warehouse, at ``root`` or in a new folder, from every stored table."""
+    root = root or fresh_folder(spark, "first_load")
     return first_load_job(
         spark, root, T.index_catalog(spark, tables_dir), T.listing_pages(spark, tables_dir),
         T.search_hits(spark, tables_dir), T.bar_feed(spark, tables_dir), T.trade_ledger(spark, tables_dir),
@@ -345,9 +370,15 @@ def first_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A scheduled refresh on a warehouse that holds the stored lists and all landings up to the last week."""
-    root, feed = fresh_folder(spark, "daily_refresh"), T.bar_feed(spark, tables_dir)
+def daily_refresh(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """A scheduled refresh of the warehouse at ``root``.
+
+    Without one, a new warehouse with the stored lists and all landings up to the last week is refreshed.
+    """
+    feed = T.bar_feed(spark, tables_dir)
+    if root:
+        return daily_refresh_job(spark, root, T.trade_ledger(spark, tables_dir), feed)
+    root = fresh_folder(spark, "daily_refresh")
     LD.seed_state(spark, tables_dir, root)
     N.apply_new_landings_job(spark, root, N.split_by_landing(feed, 7)[0], LD.universe(T.tracked_tickers(spark, tables_dir)))
     return daily_refresh_job(spark, root, T.trade_ledger(spark, tables_dir), feed)

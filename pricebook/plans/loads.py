@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricebook.operators import bars as B
 from pricebook.operators import portfolio as P
-from pricebook.session import fresh_folder, path_exists
+from pricebook.session import fresh_folder
 from pricebook.sources import landing as L
 from pricebook.sources import price_table as PT
 from pricebook.sources import tables as T
@@ -57,7 +57,8 @@ def refresh_prices_job(spark: SparkSession, feed: DataFrame, tracked: DataFrame,
 
 
 def read_tracked(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TRACKED_TICKERS).parquet(path)
+    """The stored ticker lists; none if there are none yet."""
+    return T.read_replaced(spark, path, TRACKED_TICKERS)
 
 
 def sync_portfolio_job(spark: SparkSession, delivered_ledger: DataFrame, feed: DataFrame, state_root: str,
@@ -70,33 +71,32 @@ def sync_portfolio_job(spark: SparkSession, delivered_ledger: DataFrame, feed: D
     instrument dimension is not touched. A second run on the new state
     returns no rows and changes nothing.
     """
-    run = f"{state_root}/_runs/{uuid.uuid4().hex}"
+    run = f"{state_root}/reports/{uuid.uuid4().hex[:12]}"
     tracked_path = f"{state_root}/tracked_tickers"
     prices_path = f"{state_root}/prices"
     stamp = F.current_timestamp() if added_at is None else F.lit(added_at).cast("timestamp")
 
-    tracked = read_tracked(spark, tracked_path) if path_exists(spark, tracked_path) else spark.createDataFrame([], TRACKED_TICKERS)
+    tracked = read_tracked(spark, tracked_path)
     held = P.held_tickers(delivered_ledger)
     new = held.join(universe(tracked), "ticker", "left_anti")
-    new.write.parquet(f"{run}/new")
-    new = spark.read.parquet(f"{run}/new")
+    new.write.parquet(f"{run}/new_tickers")
+    new = spark.read.parquet(f"{run}/new_tickers")
 
     PT.merge_into_price_table(spark, prices_path, B.price_rows(feed.join(new, "ticker", "left_semi")))
     loaded = PT.read_price_table(spark, prices_path).join(new, "ticker", "left_semi").groupBy("ticker").count()
     result = new.join(loaded, "ticker", "left").select(
         "ticker", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("bars_loaded")
     )
-    result.write.parquet(f"{run}/result")
+    result.write.parquet(f"{run}/loaded_bars")
 
     missing_portfolio = held.join(universe(tracked, PORTFOLIO_LIST), "ticker", "left_anti")
     additions = new.select(F.lit(ALL_LIST).alias("list_name"), "ticker").unionByName(
         missing_portfolio.select(F.lit(PORTFOLIO_LIST).alias("list_name"), "ticker")
     )
     updated = tracked.unionByName(additions.withColumn("added_at", stamp))
-    updated.write.parquet(f"{run}/tracked")
-    spark.read.schema(TRACKED_TICKERS).parquet(f"{run}/tracked").write.mode("overwrite").parquet(tracked_path)
-    delivered_ledger.write.mode("overwrite").parquet(f"{state_root}/ledger")
-    return spark.read.parquet(f"{run}/result")
+    T.replace_table(updated, tracked_path)
+    T.replace_table(delivered_ledger, f"{state_root}/ledger")
+    return spark.read.parquet(f"{run}/loaded_bars")
 
 
 def seed_state(spark: SparkSession, tables_dir: str, state_root: str) -> None:

@@ -11,7 +11,7 @@ from pricebook.operators import portfolio as P
 from pricebook.operators import universe as V
 from pricebook.plans import loads as LD
 from pricebook.plans.loads import ALL_LIST, read_tracked, universe
-from pricebook.schemas import INSTRUMENTS, TRACKED_TICKERS
+from pricebook.schemas import INSTRUMENTS
 from pricebook.session import fresh_folder, path_exists, remove_own_folder
 from pricebook.sources import pages as G
 from pricebook.sources import tables as T
@@ -129,15 +129,11 @@ def extend_universe_job(spark: SparkSession, tracked_path: str, tickers: DataFra
     added. Returns the new list, one row per ticker in ascending order.
     """
     stamp = F.current_timestamp() if added_at is None else F.lit(added_at).cast("timestamp")
-    tracked = read_tracked(spark, tracked_path) if path_exists(spark, tracked_path) else spark.createDataFrame(
-        [], TRACKED_TICKERS)
+    tracked = read_tracked(spark, tracked_path)
     old = universe(tracked, ALL_LIST)
     new = tickers.select("ticker").where(F.col("ticker").isNotNull()).distinct().join(old, "ticker", "left_anti")
     updated = tracked.unionByName(new.select(F.lit(ALL_LIST).alias("list_name"), "ticker", stamp.alias("added_at")))
-    staged = f"{tracked_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    updated.write.parquet(staged)
-    spark.read.schema(TRACKED_TICKERS).parquet(staged).write.mode("overwrite").parquet(tracked_path)
-    remove_own_folder(spark, staged)
+    T.replace_table(updated, tracked_path)
     return V.extend_universe(universe(read_tracked(spark, tracked_path), ALL_LIST), spark.createDataFrame([], "ticker string"))
 
 

@@ -8,8 +8,10 @@ column pruning and filters of later operators reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pricebook.schemas import STORED
+from pricebook.session import path_exists, remove_own_folder
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -24,6 +26,32 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path``, which ``df`` may read from, and return it.
+
+    The new rows are complete in a folder beside the table before the old ones go. If the run stops in
+    between, ``finish_replacement`` puts them in place.
+    """
+    spark, staged = df.sparkSession, f"{path}_next"
+    df.write.mode("overwrite").parquet(staged)
+    spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").parquet(path)
+    remove_own_folder(spark, staged)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Complete a replacement that stopped after the old rows went: the table lacks its mark of success."""
+    staged = f"{path}_next"
+    if path_exists(spark, f"{staged}/_SUCCESS") and not path_exists(spark, f"{path}/_SUCCESS"):
+        spark.read.parquet(staged).write.mode("overwrite").parquet(path)
+
+
+def read_replaced(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table kept by ``replace_table``; no rows if it was never written."""
+    finish_replacement(spark, path)
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def bar_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "bar_feed")
 
