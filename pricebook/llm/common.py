@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricebook.session import fresh_folder
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 BROADCAST_BYTES = 8 << 20
 
 
