@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from pricebook.llm.common import bounded_sample, stored, table, text_slices
+from pricebook.llm.common import stored, table, text_slices
 
-SAMPLE_TEXTS = 2000
+SAMPLE_TEXTS = 2000  # of each language
+COMMON_PAIRS = 1000  # weight of the pairs of all languages in each model, so that a few texts make a fair one
 TEXT_WEIGHT = 0.25  # neighbouring byte pairs overlap, so they count for less than independent evidence
 SMOOTHING = 20.0
 SURE = 0.9
@@ -36,15 +37,39 @@ def byte_pairs(text: str) -> np.ndarray:
     return data[:-1] * 256 + data[1:]
 
 
+def count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in text_slices(batches):
+        counts: dict[str, np.ndarray] = {}
+        for text, lang in zip(rows["text"].to_pylist(), rows["lang"].to_pylist()):
+            counts.setdefault(lang, np.zeros(1 << 16, np.int64))
+            counts[lang] += np.bincount(byte_pairs(text), minlength=1 << 16)
+        for lang, seen in counts.items():
+            pairs = np.flatnonzero(seen)
+            yield pa.record_batch([pa.array([lang] * len(pairs), pa.string()), pa.array(pairs), pa.array(seen[pairs])],
+                                  ["lang", "pair", "n"])
+
+
 def learn_languages(texts: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages, and for each the log probability of every byte pair, from at most SAMPLE_TEXTS rows (doc_id, text, lang)."""
-    rows = texts.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    rows = bounded_sample(rows, "doc_id", SAMPLE_TEXTS).toPandas()
-    names = sorted(rows.lang.unique())
-    counts = np.ones((len(names), 1 << 16))
-    for text, lang in zip(rows.text, rows.lang):
-        counts[names.index(lang)] += np.bincount(byte_pairs(text), minlength=1 << 16)
-    return names, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+    """Languages of all rows (doc_id, text, lang), and for each the log probability of every byte pair.
+
+    A model is learned from all texts of its language, or from about SAMPLE_TEXTS if there are more. Only a language
+    whose texts hold no byte pair has none.
+    """
+    pick = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40))
+    rows = texts.where("text is not null and lang is not null").select("text", "lang", pick.alias("pick"))
+    pairs = F.length(F.encode("text", "UTF-8")) > 1
+    known = stored(rows.where(pairs).groupBy("lang").agg(F.count("*").alias("texts"), F.min("pick").alias("least")), "languages")
+    share = F.least(F.lit(1.0), F.lit(float(SAMPLE_TEXTS)) / F.col("texts"))
+    sample = rows.where(pairs).join(F.broadcast(known), "lang").where(  # one row a language
+        F.col("pick") <= F.greatest("least", (share * (1 << 40)).cast("long")))
+    seen = sample.select("text", "lang").mapInArrow(count_pairs, "lang string, pair long, n long").groupBy("lang", "pair").agg(
+        F.sum("n").alias("n")).toArrow()
+    names = sorted(set(seen["lang"].to_pylist()))
+    places = {name: i for i, name in enumerate(names)}
+    counts = np.zeros((len(names), 1 << 16))
+    counts[[places[lang] for lang in seen["lang"].to_pylist()], seen["pair"].to_numpy()] = seen["n"].to_numpy()
+    common = (counts.sum(axis=0) + 1) / (counts.sum() + (1 << 16))
+    return names, np.log((counts + COMMON_PAIRS * common) / (counts.sum(axis=1, keepdims=True) + COMMON_PAIRS)).astype(np.float32)
 
 
 def text_evidence(names: list[str], pairs: np.ndarray, markup: bool) -> object:
@@ -66,11 +91,21 @@ def text_evidence(names: list[str], pairs: np.ndarray, markup: bool) -> object:
     return evidence
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once a row however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+
+
 def shares(logs: Column) -> Column:
     """Probabilities from log weights."""
-    top = F.array_max(logs)
-    weights = F.transform(logs, lambda x: F.exp(x - top))
-    return F.transform(weights, lambda x: x / F.aggregate(weights, F.lit(0.0), lambda a, b: a + b))
+    def divided(weights: Column) -> Column:
+        return bound(total(weights), lambda whole: F.transform(weights, lambda x: x / whole))
+
+    return bound(logs, lambda own: bound(F.array_max(own), lambda top: bound(F.transform(own, lambda x: F.exp(x - top)), divided)))
 
 
 def fuse(rows: DataFrame, names: list[str]) -> DataFrame:
@@ -92,23 +127,28 @@ def fuse(rows: DataFrame, names: list[str]) -> DataFrame:
     for key in ("declared", "suffix", "domain", "host"):
         rows = rows.join(totals(key), key, "left")
 
-    def others(key: str, i: int) -> Column:
-        return F.greatest(F.coalesce(F.col(f"{key}_sums")[i] - F.col("own")[i], F.lit(0.0)), F.lit(0.0))
+    def with_others(key: str, use: Callable[[Column, Column], Column]) -> Column:
+        """Use what the other texts with this value add up to, for each language and in all."""
+        left = F.zip_with(F.coalesce(f"{key}_sums", flat), "own", lambda x, own: F.greatest(x - own, F.lit(0.0)))
+        return bound(left, lambda others: bound(total(others), lambda seen: use(others, seen)))
+
+    def smoothed(key: str, prior: Column) -> Column:
+        return with_others(key, lambda others, seen: F.zip_with(
+            others, prior, lambda x, p: (x + SMOOTHING * p) / (seen + SMOOTHING)))
+
+    def likelihood(key: str) -> Column:
+        # The share of each language's texts with this value, against the share of all texts.
+        return with_others(key, lambda others, seen: F.zip_with(
+            others, F.array(*map(F.lit, overall)),
+            lambda x, texts: F.log((x + 1) / (texts + n)) - F.log((seen + n) / (sum(overall) + n * n))))
 
-    total = sum(overall) + n
-    prior = [F.lit((x + 1) / total) for x in overall]
+    prior = F.array(*(F.lit((x + 1) / (sum(overall) + n)) for x in overall))
     for key in ("domain", "host"):
-        seen = sum((others(key, i) for i in range(n)), F.lit(0.0))
-        prior = [(others(key, i) + SMOOTHING * p) / (seen + SMOOTHING) for i, p in enumerate(prior)]
-    logs = []
-    for i in range(n):
-        log = F.log(prior[i]) + F.coalesce(F.col("evidence")[i], F.lit(0.0))
-        for key in ("declared", "suffix"):
-            # The share of this language's texts with this value, against the share of all texts.
-            seen = sum((others(key, j) for j in range(n)), F.lit(0.0))
-            log += F.log((others(key, i) + 1) / (overall[i] + n)) - F.log((seen + n) / (sum(overall) + n * n))
-        logs.append(log)
-    chances = shares(F.array(*logs))
+        prior = smoothed(key, prior)
+    logs = F.zip_with(prior, F.coalesce("evidence", flat), lambda p, e: F.log(p) + e)
+    for key in ("declared", "suffix"):
+        logs = F.zip_with(logs, likelihood(key), lambda a, b: a + b)
+    chances = shares(logs)
     best = F.array_max("chances")
     return rows.withColumn("chances", chances).withColumn("probability", best).withColumn(
         "language", F.get(F.array(*(F.lit(x) for x in names)), (F.array_position("chances", best) - 1).cast("int")))
@@ -135,7 +175,7 @@ def drop_wrong_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     """Documents in the language that ``lang`` declares; all columns stay.
 
     A document goes if another language is surely (SURE) its own, or if it has no letter. ``source`` stands for
-    the host. Without ``lang`` any language will do.
+    the host. Without ``lang``, or with one that has no model, any language will do.
     """
     known = table(spark, tables_dir, "documents")
     names, pairs = learn_languages(known)
@@ -147,7 +187,7 @@ def drop_wrong_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
         "doc_id", F.xxhash64("text").alias("text_key"), F.col("lang").alias("declared"), F.col("source").alias("host"),
         none.alias("suffix"), none.alias("domain"), evidence(F.col("text")).alias("evidence"))
     judged = fuse(stored(rows, "language-evidence"), names)
-    wrong = (F.col("language") != F.col("declared")) & (F.col("probability") >= SURE)
+    wrong = F.col("declared").isin(names) & (F.col("language") != F.col("declared")) & (F.col("probability") >= SURE)
     rejected = judged.where(F.col("evidence").isNull() | F.coalesce(wrong, F.lit(False)))
     rejected = stored(rejected.select(F.col("doc_id").alias("rejected_id"), "text_key", F.col("declared").alias("rejected_lang"))
                       .distinct(), "wrong-language")

@@ -151,6 +151,18 @@ def test_language_evidence_is_combined(spark):
     assert found[202].language in names
 
 
+def test_rare_languages_are_known_and_kept(spark, monkeypatch, scratch):
+    monkeypatch.setattr(language, "SAMPLE_TEXTS", 5)
+    english = [(i, f"the house and the river were under the light {i}", "en", "s") for i in range(300)]
+    finnish = [(1000 + i, f"{word} taloa ja joki olivat valon alla", "fi", "s") for i, word in enumerate(("kaksi", "kolme", "neljä"))]
+    known = spark.createDataFrame(english + finnish, "doc_id long, text string, lang string, source string")
+    known.write.parquet(f"{scratch}/documents.parquet")
+    assert language.learn_languages(known)[0] == ["en", "fi"]
+    new = [(2000, "der fluss und das haus waren unter dem licht", "de", "s"), (2001, finnish[0][1], "en", "s")]
+    kept = language.drop_wrong_language(spark, known.unionByName(spark.createDataFrame(new, known.schema)), scratch)
+    assert {r.doc_id for r in kept.collect()} == {*range(300), 1000, 1001, 1002, 2000}
+
+
 def test_audit_finds_damaged_and_missing_records(spark, scratch):
     pages = spark.createDataFrame([(i, f"http://h/{i}", f"<p>{i}</p>" * 9) for i in range(40)] + [(None, None, None)],
                                   "page_id long, url string, html string").coalesce(1)
