@@ -3,6 +3,9 @@
 An archive is a folder of gzip files, ``file=N/...``. Each record is a gzip member of its own, followed by an
 empty member. Readers of gzip skip the empty ones; the audit uses them as marks, so it finds record borders
 without unpacking, even next to damage.
+
+The audit hashes records, ranges of records, and ranges of ranges. The digests themselves decide where a range
+ends, so that ranges agree again soon after a record that was lost, added or joined to the next.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 from collections.abc import Iterable, Iterator
+from difflib import SequenceMatcher
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +22,10 @@ from pyspark.sql import functions as F
 from pricebook.llm.common import stored, text_slices
 
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
-FAN_OUT = 16
+FAN_OUT = 16  # mean number of members of a range
+LEVELS = 3
+NODES = "file long, level int, position long, parent long, start long, end long, digest binary"
+DIFFERENCES = "file long, replica int, position long, gap long, place long, start long, end long, digest binary"
 
 
 def record_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,46 +61,72 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return files.select("file", F.expr(f"substring(content, 1, length(content) - {len(EMPTY_MEMBER)})").alias("content"))
 
 
-def hash_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def hash_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of each archive file (level 0) and the ranges above them, each with the number of its parent."""
     for batch in batches:
         for file, content in zip(batch["file"].to_pylist(), batch["content"]):
-            offset, rows = 0, []
-            for position, record in enumerate(content.as_buffer().to_pybytes().split(EMPTY_MEMBER)):
-                rows.append((file, position, offset, offset + len(record), hashlib.sha256(record).digest()))
+            offset, nodes = 0, []
+            for record in content.as_buffer().to_pybytes().split(EMPTY_MEMBER):
+                nodes.append((offset, offset + len(record), hashlib.sha256(record).digest()))
                 offset += len(record) + len(EMPTY_MEMBER)
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            rows = []
+            for level in range(LEVELS):
+                ranges = [[]]
+                for position, node in enumerate(nodes):
+                    if ranges[-1] and ranges[-1][-1][2][0] < 256 // FAN_OUT:
+                        ranges.append([])
+                    ranges[-1].append(node)
+                    rows.append((file, level, position, len(ranges) - 1, *node))
+                nodes = [(r[0][0], r[-1][1], hashlib.sha256(b"".join(n[2] for n in r)).digest()) for r in ranges]
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                  ["file", "position", "start", "end", "digest"])
+                                  ["file", "level", "position", "parent", "start", "end", "digest"])
+
+
+def unmatched(rows: pa.Table) -> pa.Table:
+    """Align the two replicas' nodes in order by digest; keep those without a partner.
+
+    Nodes between the same two matches share a ``gap`` and are counted there by ``place``.
+    """
+    rows = rows.sort_by([("replica", "ascending"), ("position", "ascending")])
+    replicas, positions, digests = (rows[c].to_pylist() for c in ("replica", "position", "digest"))
+    border = replicas.count(0)
+    picked, gaps, places = [], [], []
+    for kind, a, b, c, d in SequenceMatcher(None, digests[:border], digests[border:], autojunk=False).get_opcodes():
+        if kind != "equal":
+            sides = range(a, b), range(border + c, border + d)
+            first = next(i for side in sides for i in side)
+            for side in sides:
+                picked += side
+                gaps += [2 * positions[first] + replicas[first]] * len(side)
+                places += range(len(side))
+    kept = rows.take(pa.array(picked, pa.int64()))
+    return pa.table({"file": kept["file"], "replica": kept["replica"], "position": kept["position"], "gap": pa.array(gaps, pa.int64()),
+                     "place": pa.array(places, pa.int64()), "start": kept["start"], "end": kept["end"], "digest": kept["digest"]})
 
 
 def audit_replicas(spark: SparkSession, first: str, second: str) -> DataFrame:
     """Records in which two replicas differ: file, position, start, end, first_sha256, second_sha256.
 
-    ``start`` and ``end`` are byte offsets in the first replica, or in the second if the first lacks the record.
-    A record that one replica lacks has a null digest there. Equal archives give no rows.
+    ``position`` and the byte offsets ``start`` and ``end`` are those in the first replica, or in the second if
+    the first lacks the record. A record that one replica lacks has a null digest there. Where several records in a
+    row differ, they are paired in order. Intact records match wherever they have moved to by damage before them.
+    Equal archives give no rows.
     """
-    replicas = [read_archive(spark, path).mapInArrow(
-        hash_records, "file long, position long, start long, end long, digest binary").withColumn("replica", F.lit(i))
-        for i, path in enumerate((first, second))]
-    level = stored(replicas[0].unionByName(replicas[1]), "record-digests")
-    tree = [level]
-    last = level.agg(F.max("position")).first()[0] or 0
-    while last > 0:
-        children = F.transform(F.array_sort(F.collect_list(F.struct("position", F.hex("digest").alias("digest")))), lambda c: c.digest)
-        parent = F.floor(F.col("position") / FAN_OUT).alias("position")  # at most FAN_OUT children
-        level = stored(level.groupBy("replica", "file", parent).agg(
-            F.min("start").alias("start"), F.max("end").alias("end"),
-            F.unhex(F.sha2(F.concat_ws("", children), 256)).alias("digest")), "range-digests")
-        tree.append(level)
-        last //= FAN_OUT
+    replicas = [read_archive(spark, path).mapInArrow(hash_ranges, NODES).withColumn("replica", F.lit(i))
+                for i, path in enumerate((first, second))]
+    nodes = stored(replicas[0].unionByName(replicas[1]), "range-digests")
     differing = None
-    for level in reversed(tree):
-        if differing is not None:
-            branch = differing.select("file", F.col("position").alias("branch"))
-            level = level.withColumn("branch", F.floor(F.col("position") / FAN_OUT)).join(branch, ["file", "branch"], "left_semi")
-        sides = [F.max(F.when(F.col("replica") == i, F.struct("digest", "start", "end"))) for i in (0, 1)]
-        differing = level.groupBy("file", "position").agg(sides[0].alias("a"), sides[1].alias("b")).where(
-            ~F.col("a.digest").eqNullSafe(F.col("b.digest")))
-    return differing.select(
-        "file", "position", F.coalesce("a.start", "b.start").alias("start"), F.coalesce("a.end", "b.end").alias("end"),
+    for level in reversed(range(LEVELS)):
+        rows = nodes.where(F.col("level") == level)
+        if differing is None:
+            rows = rows.withColumn("gap", F.lit(0))
+        else:
+            branches = differing.select("file", "replica", F.col("position").alias("parent"), "gap")
+            rows = rows.join(branches, ["file", "replica", "parent"])
+        differing = stored(rows.groupBy("file", "gap").applyInArrow(unmatched, DIFFERENCES), "differing-ranges")
+    sides = [F.max(F.when(F.col("replica") == i, F.struct("digest", "position", "start", "end"))) for i in (0, 1)]
+    pairs = differing.groupBy("file", "gap", "place").agg(sides[0].alias("a"), sides[1].alias("b"))
+    return pairs.select(
+        "file", *(F.coalesce(f"a.{c}", f"b.{c}").alias(c) for c in ("position", "start", "end")),
         F.lower(F.hex("a.digest")).alias("first_sha256"), F.lower(F.hex("b.digest")).alias("second_sha256"))

@@ -182,6 +182,21 @@ def test_audit_finds_damaged_and_missing_records(spark, scratch):
     assert warc.audit_replicas(spark, f"{scratch}/a", f"{scratch}/a").count() == 0
 
 
+def test_audit_matches_intact_records_after_damage(spark, scratch):
+    records = [gzip.compress(f"record {i} made up for the test".encode(), mtime=0) for i in range(900)]
+    mark = warc.EMPTY_MEMBER
+    changed = records[:300] + [b"added"] + records[300:500] + records[501:]  # record 500 is lost
+    second = mark.join(changed).replace(records[100] + mark, records[100] + mark[:9] + b"\0" + mark[10:])  # joins 100 and 101
+    moved = [*records[:10], *records[11:600], records[10], *records[600:]]
+    for name, contents in (("a", [mark.join(records)] * 2), ("b", [second, mark.join(moved)])):
+        files = [(i, bytearray(c)) for i, c in enumerate(contents)]
+        warc.write_archive(spark.createDataFrame(files, "file long, content binary"), f"{scratch}/{name}")
+    rows = warc.audit_replicas(spark, f"{scratch}/a", f"{scratch}/b").collect()
+    found = sorted((r.file, r.position, r.first_sha256 is None, r.second_sha256 is None) for r in rows)
+    assert found == [(0, 100, False, False), (0, 101, False, True), (0, 299, True, False), (0, 500, False, True),
+                     (1, 10, False, True), (1, 599, True, False)]
+
+
 def test_neighbours_reach_the_wanted_recall(spark):
     rng = np.random.default_rng(5)
     points = rng.normal(size=(900, 16))
