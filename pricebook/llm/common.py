@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,15 +51,31 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             yield batch.slice(start, end - start)
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of rows that repeat a doc_id, keep the one that sorts last by all columns; rows without doc_id all stay.
+def drop_repeated_rows(docs: DataFrame) -> tuple[DataFrame, bool]:
+    """Of rows that repeat both doc_id and text, keep the one that sorts last by all columns; all others stay.
 
-    Only ids are shuffled unless there are repeated ones.
+    Also says whether different texts still share a doc_id. Only ids are shuffled unless there are repeated ones.
     """
     repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"),
                       "repeated-ids")
     if repeated.isEmpty():
-        return docs
-    columns = ["text", *(c for c in docs.columns if c not in ("text", "doc_id"))]
-    last = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(F.struct(*columns)).alias("row"))
-    return docs.join(repeated, "doc_id", "left_anti").unionByName(last.select("doc_id", "row.*"))
+        return docs, False
+    others = [c for c in docs.columns if c not in ("text", "doc_id")]
+    last = stored(docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id", "text").agg(
+        F.max(F.struct(F.lit(0).alias("first"), *others)).alias("row")), "repeated-rows")
+    shared = not last.groupBy("doc_id").count().where("count > 1").isEmpty()
+    rows = last.select("doc_id", "text", *(F.col("row")[c].alias(c) for c in others))
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(rows).select(docs.columns), shared
+
+
+def drop_copies(docs: DataFrame, find: Callable[[DataFrame], DataFrame], purpose: str) -> DataFrame:
+    """Documents without those that ``find`` (doc_id and text; returns doc_id and kept) does not keep.
+
+    Where different texts share a doc_id, rows are told apart by a hash of both. Rows without doc_id stay.
+    """
+    docs, shared = drop_repeated_rows(docs)
+    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")) if shared else F.col("doc_id")
+    rows = docs.withColumn("row_key", key)
+    found = find(rows.where("row_key is not null").select(F.col("row_key").alias("doc_id"), "text"))
+    dropped = stored(found.where("not kept").select(F.col("doc_id").alias("row_key")), purpose)
+    return rows.join(sized(dropped, 16), "row_key", "left_anti").select(docs.columns)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.llm.common import one_row_per_id, sized, stored, table, text_slices
+from pricebook.llm.common import drop_copies, sized, stored, table, text_slices
 
 SHARD_DIGESTS = 1 << 16
 PROBE_ROWS = 1 << 19
@@ -166,9 +166,6 @@ def duplicate_texts(spark, tables_dir: str) -> DataFrame:
 def drop_exact_duplicates(spark, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without those whose text a document with a larger doc_id repeats.
 
-    Of rows with one doc_id one stays; rows without doc_id stay as they are.
+    If different texts share a doc_id, any one of equal texts stays. Rows without doc_id stay as they are.
     """
-    docs = one_row_per_id(docs)
-    found = exact_duplicates(docs.where("doc_id is not null"))
-    dropped = stored(found.where("not kept").select("doc_id"), "exact-copies")
-    return docs.join(sized(dropped, 16), "doc_id", "left_anti").select(docs.columns)
+    return drop_copies(docs, exact_duplicates, "exact-copies")

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.llm.common import one_row_per_id, sized, stored, table, text_slices
+from pricebook.llm.common import drop_copies, sized, stored, table, text_slices
 from pricebook.llm.components import connected_components
 
 HALF_KEYS = 8
@@ -241,9 +241,6 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with one of each near-duplicate group, by shingles of five words.
 
-    Of rows with one doc_id one stays; rows without doc_id stay as they are.
+    Rows without doc_id stay as they are.
     """
-    docs = one_row_per_id(docs)
-    groups = near_duplicates(docs.where("doc_id is not null"))
-    dropped = stored(groups.where("not kept").select("doc_id"), "near-copies")
-    return docs.join(sized(dropped, 16), "doc_id", "left_anti").select(docs.columns)
+    return drop_copies(docs, near_duplicates, "near-copies")

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.llm.common import one_row_per_id, sized, stored, table, text_slices
+from pricebook.llm.common import drop_repeated_rows, sized, stored, table, text_slices
 from pricebook.llm.tokens import id_type, tokenizer_file, word_encoder
 
 CAPACITY = 2048
@@ -143,5 +143,5 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_kept_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The last step of a corpus: the packed pieces with their token ids. Of rows with one doc_id one is packed."""
-    return packed_documents(one_row_per_id(docs), keep_ids=True)
+    """The last step of a corpus: the packed pieces with their token ids. Rows that repeat doc_id and text are packed once."""
+    return packed_documents(drop_repeated_rows(docs)[0], keep_ids=True)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricebook.llm import exact_dedup, language, near_dedup, neighbours, quality, warc
-from pricebook.llm.common import one_row_per_id
+from pricebook.llm.common import drop_repeated_rows
 from pricebook.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, digest string, node int"
@@ -105,7 +105,16 @@ def test_stages_keep_one_row_and_all_columns(spark):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 2, 3, 4, 5]
     assert sorted((r.doc_id or 0) for r in near_dedup.drop_near_duplicates(spark, docs, "").collect()) == [0, 1, 3, 5]
-    assert one_row_per_id(docs).count() == 6
+    assert drop_repeated_rows(docs)[0].count() == 6
+
+
+def test_different_texts_may_share_an_id(spark):
+    rng = random.Random(4)
+    first, second, third = (sentence(rng, 100) for _ in range(3))
+    docs = documents(spark, [(1, first), (1, second), (1, second), (2, first), (2, third)])
+    for stage in (exact_dedup.drop_exact_duplicates, near_dedup.drop_near_duplicates):
+        assert sorted(r.text for r in stage(spark, docs, "").collect()) == sorted((first, second, third))
+    assert drop_repeated_rows(docs)[0].count() == 4
 
 
 def test_empty_tables(spark):
