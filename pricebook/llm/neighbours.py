@@ -2,7 +2,7 @@
 
 The two halves of a vector are quantised apart: CENTROIDS centroids for each half make CENTROIDS ** 2 cells.
 A query visits the cells in the order of the summed scores of their two centroids, with a heap, until they
-hold the wanted share of all vectors. The vectors in those cells are ranked by the exact product.
+hold the wanted share of all vectors, and at least as many as it asks for besides itself. The vectors in those cells are ranked by the exact product.
 """
 
 from __future__ import annotations
@@ -134,7 +134,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Callable[[DataFrame], objec
             own, visits, visited = as_matrix(rows["vector"]), [], []
             for x, y in zip(own[:, :half] @ books[0].T, own[:, half:] @ books[1].T):
                 marks = np.zeros(len(counts), np.uint8)
-                marks[cells_to_visit(x, y, counts, share * counts.sum())] = 1
+                marks[cells_to_visit(x, y, counts, max(share * counts.sum(), k + 1))] = 1
                 visits.append(np.packbits(marks).tobytes())
                 visited.append(np.unique(np.flatnonzero(marks & (counts > 0)) // (wide * ROWS_TOGETHER)))
             yield pa.record_batch([*rows.columns, pa.array(visits, pa.binary()), pa.array(visited, pa.list_(pa.int64()))],

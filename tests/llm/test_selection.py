@@ -206,6 +206,14 @@ def test_audit_matches_intact_records_after_damage(spark, scratch):
                      (1, 10, False, True), (1, 599, True, False)]
 
 
+def test_few_vectors_are_all_neighbours(spark):
+    points = np.random.default_rng(6).normal(size=(25, 8))
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    for n in (12, 25):
+        found = neighbours.nearest_neighbours(vectors.where(F.col("vec_id") < n), lambda rows: rows.vec_id < 5)
+        assert found.count() == 5 * min(20, n - 1)
+
+
 def test_neighbours_reach_the_wanted_recall(spark):
     rng = np.random.default_rng(5)
     points = rng.normal(size=(900, 16))
