@@ -52,9 +52,23 @@ def landing_effects(batches: DataFrame, landed: DataFrame, stored: DataFrame) ->
                           (so_far + F.lit(stored.count())).alias("table_bars"))
 
 
+def load_missing_histories(spark: SparkSession, root: str, recorded: DataFrame, tickers: DataFrame, run: int) -> None:
+    """Merge the ``recorded`` rows of tickers without stored bars; a merge that was interrupted is finished first."""
+    prices, staging = f"{root}/prices", f"{root}/prices_staging/histories-after-{run}"
+    if path_exists(spark, f"{staging}/merged/_SUCCESS"):
+        PT.merge_into_price_table(spark, prices, B.price_rows(recorded.limit(0)), staging)
+    missing = tickers.join(PT.read_price_table(spark, prices), "ticker", "left_anti")
+    PT.merge_into_price_table(spark, prices, B.price_rows(recorded.join(missing, "ticker", "left_semi")), staging)
+
+
 def apply_new_landings_job(spark: SparkSession, root: str, feed: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
-    """Apply every landing of ``feed`` that is not recorded yet, for ``tickers`` if given; returns the new record rows."""
+    """Apply every landing of ``feed`` that is not recorded yet, for ``tickers`` if given; returns the new record rows.
+
+    Tickers without stored bars first get theirs from the recorded landings.
+    """
     done = applied_landings(spark, root)
+    if tickers is not None and not done.isEmpty():
+        load_missing_histories(spark, root, feed.join(done, "batch_id", "left_semi"), tickers, done.count())
     plan_path = f"{root}/landing_plans/after-{done.count()}"
     wanted = feed if tickers is None else feed.join(tickers, "ticker", "left_semi")
     if not path_exists(spark, f"{plan_path}/_SUCCESS"):

@@ -62,6 +62,16 @@ def test_an_interrupted_run_is_finished(spark, scratch, monkeypatch):
     assert record(N.applied_landings(spark, scratch))[0] == (1, 2, 0, 0, 2)
 
 
+def test_a_ticker_tracked_later_gets_its_earlier_bars(spark, scratch):
+    feed = spark.createDataFrame(ROWS, BAR_FEED)
+    tickers = spark.createDataFrame([("A",), ("B",)], "ticker string")
+    N.apply_new_landings_job(spark, scratch, feed.where("batch_id <= 2"), tickers.where("ticker = 'B'"))
+    for last in (2, 4):  # without a new landing, then with some
+        N.apply_new_landings_job(spark, scratch, feed.where(feed.batch_id <= last), tickers)
+        closes = {(r.ticker, str(r.date)): r.close for r in PT.read_price_table(spark, f"{scratch}/prices").collect()}
+        assert closes == {("A", "2025-01-02"): 1.0 if last == 2 else 1.5, ("A", "2026-01-05"): 2.0, ("B", "2026-01-02"): 5.0}
+
+
 def test_landed_text_comes_back_unchanged(spark, scratch):
     tickers = [" AAA ", "", "a\nb", 'say "x", y', '""']
     rows = [bar(7, "2026-01-05", t, "2026-01-02", 1.0) for t in tickers]
