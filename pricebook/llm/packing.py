@@ -98,7 +98,7 @@ def pack(items: DataFrame, capacity: int = CAPACITY, nearly_full: float = NEARLY
             (F.col("moved") + F.coalesce("bin_offset", F.lit(0))).alias("moved")), "moved-bins")
         left = open_bins(merged)
         before, count = count, left.count()
-        if count > 0.98 * before:
+        if count == before:
             break
     moves = moves.select(F.col("item").alias("bin"), F.col("bin").alias("final_bin"), "moved")
     return packed.join(sized(moves, 32), "bin", "left").select(

@@ -156,6 +156,13 @@ def test_open_bins_are_merged_over_tasks(spark):
     assert len(rows) <= 1.02 * total / 2048 + 1
 
 
+def test_few_short_items_are_joined_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "TASK_ITEMS", 600)
+    items = spark.range(0, 2000, 1, 16).selectExpr("id", "cast(if(id % 125 = 0, 600, 1600) as long) length")  # 16 short ones
+    lengths = sorted(r[1] for r in packing.pack(items).groupBy("sequence_id").agg({"length": "sum"}).collect())
+    assert sum(lengths) == 16 * 600 + 1984 * 1600 and lengths[0] + lengths[1] > packing.CAPACITY
+
+
 def test_empty_tables(spark, docs, scratch):
     none = docs.limit(0)
     rank_file = tokenizer_file(RANKS)
