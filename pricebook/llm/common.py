@@ -51,6 +51,14 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             yield batch.slice(start, end - start)
 
 
+def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """All texts joined in UTF-8, and where each begins and the last one ends; null counts as empty."""
+    texts = pc.fill_null(texts.cast(pa.string()), "")
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[texts.offset: texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int32)
+    return data.slice(int(offsets[0]), int(offsets[-1] - offsets[0])).to_pybytes() if data else b"", (offsets - offsets[0]).astype(np.int64)
+
+
 def drop_repeated_rows(docs: DataFrame) -> tuple[DataFrame, bool]:
     """Of rows that repeat both doc_id and text, keep the one that sorts last by all columns; all others stay.
 
