@@ -109,6 +109,7 @@ STATS_COLUMNS = ["ticker", "mean_daily_return", "std_daily_return", "annualized_
 
 STORED = {
     "bar_feed": BAR_FEED,
+    "index_feed": BAR_FEED,
     "trade_ledger": TRADE_LEDGER,
     "instruments": INSTRUMENTS,
     "tracked_tickers": TRACKED_TICKERS,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pricebook.schemas import STORED
-from pricebook.session import path_exists, remove_own_folder
+from pricebook.session import fresh_folder, path_exists, remove_own_folder
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -26,6 +26,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows below the shared folder and read them back, so that several readers share one computation."""
+    path = f"{fresh_folder(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path``, which ``df`` may read from, and return it.
 
@@ -56,6 +63,10 @@ def bar_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "bar_feed")
 
 
+def index_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "index_feed")
+
+
 def trade_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trade_ledger")
 

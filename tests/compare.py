@@ -8,7 +8,8 @@ import math
 
 import duckdb
 
-TABLES = ["bar_feed", "trade_ledger", "index_catalog", "listing_pages", "search_hits", "instruments", "tracked_tickers"]
+TABLES = ["bar_feed", "trade_ledger", "index_catalog", "listing_pages", "search_hits", "instruments", "tracked_tickers",
+          "index_feed"]
 
 
 def duck(tables_dir: str, sql: str):
