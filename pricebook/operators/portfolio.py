@@ -268,14 +268,16 @@ def component_gains(holdings_df: DataFrame) -> DataFrame:
 def latest_holdings(holdings_df: DataFrame) -> DataFrame:
     """Open positions on the latest date of the whole holdings relation, with that date.
 
-    The latest date is a one-row global aggregate joined on date: a broadcast
-    whose size is fixed at one row, and the holdings are computed once for
-    both sides of the join.
+    Each ticker is first cut to its last row, on the partitioning of the holdings; the latest date is then sought
+    among one row per ticker ever held.
     """
-    latest = holdings_df.agg(F.max("date").alias("date"))
     gain = F.col("market_value") - F.col("cost")
+    last = holdings_df.groupBy("ticker").agg(F.max(F.struct("date", "position", "market_value", "cost")).alias("last"))
+    latest = F.max("date").over(Window.partitionBy())
     return (
-        holdings_df.join(latest, "date")
+        last.select("ticker", "last.*")
+        .withColumn("latest", latest)
+        .where("date = latest")
         .select(
             "date",
             "ticker",

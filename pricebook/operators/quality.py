@@ -10,6 +10,7 @@ aggregate, unpivoted into rows afterwards.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,18 +64,25 @@ def check_accepted_values(df: DataFrame, relation: str, column: str, values: lis
     )
 
 
-def check_relationship(child: DataFrame, child_name: str, column: str, parent: DataFrame, parent_name: str,
-                       field: str | None = None) -> DataFrame:
-    """One row (child, column, parent, failures): child rows whose non-NULL value has no parent row."""
-    field = field or column
-    keys = parent.select(F.col(field).alias(column)).where(F.col(column).isNotNull()).distinct()
-    orphans = child.select(column).where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(child_name).alias("child"),
-        F.lit(column).alias("column"),
-        F.lit(parent_name).alias("parent"),
-        "failures",
-    )
+def check_relationships(relations: dict[str, DataFrame], links: list[tuple[str, str, str, str]]) -> DataFrame:
+    """Rows (child, column, parent, failures): child rows whose non-NULL value is nowhere in the parent's field.
+
+    ``links`` hold child, column, parent and parent field. The values of all linked columns are tagged with
+    their place and counted together, so each relation is read once and all links share one aggregate,
+    whose partial counts have a row per distinct value and task.
+    """
+    places = sorted({(child, column) for child, column, _, _ in links} | {(parent, name) for _, _, parent, name in links})
+    tagged = [
+        relations[relation].select(F.inline(F.array(*[
+            F.struct(F.lit(i).alias("place"), F.col(column).cast("string").alias("value"))
+            for i, (owner, column) in enumerate(places) if owner == relation])))
+        for relation in dict(places)
+    ]
+    counts = reduce(DataFrame.unionByName, tagged).where("value is not null").groupBy("value").agg(
+        *[F.count_if(F.col("place") == i).alias(f"n{i}") for i in range(len(places))])
+    n = {place: F.col(f"n{i}") for i, place in enumerate(places)}
+    orphans = [F.coalesce(F.sum(F.when(n[parent, name] == 0, n[child, column])), F.lit(0)) for child, column, parent, name in links]
+    return _unpivot_counts(counts, [link[:3] for link in links], orphans, ["child", "column", "parent"])
 
 
 def check_expression(df: DataFrame, relation: str, expression: str) -> DataFrame:
@@ -155,8 +163,8 @@ def run_checks(relations: dict[str, DataFrame], specs: list[CheckSpec]) -> DataF
     """Run declared checks; one row per check: relation, check, kind, column, failures, passed.
 
     Not-null, accepted-value and expression checks of a relation are folded
-    into one aggregate over that relation; uniqueness and relationships add
-    one aggregate each.
+    into one aggregate over that relation, and all relationships into one over
+    their relations; uniqueness adds one aggregate each.
     """
     parts: list[DataFrame] = []
     by_relation: dict[str, list[CheckSpec]] = {}
@@ -182,21 +190,16 @@ def run_checks(relations: dict[str, DataFrame], specs: list[CheckSpec]) -> DataF
                 failures = check_unique(df, s.column).agg(
                     F.coalesce(F.sum("occurrences"), F.lit(0)).cast("long").alias("failures")
                 )
-            elif s.kind == "relationship":
-                failures = check_relationship(
-                    df, s.relation, s.column, relations[s.parent], s.parent, s.parent_field
-                ).select("failures")
-            else:
-                continue
-            parts.append(
-                failures.select(
-                    F.lit(s.relation).alias("relation"),
-                    F.lit(s.name).alias("check"),
-                    F.lit(s.kind).alias("kind"),
-                    F.lit(s.column).alias("column"),
-                    "failures",
-                )
-            )
+                parts.append(failures.select(
+                    *[F.lit(v).alias(n) for n, v in (("relation", s.relation), ("check", s.name), ("kind", s.kind), ("column", s.column))],
+                    "failures"))
+    links = {(s.relation, s.column, s.parent): s for s in specs if s.kind == "relationship"}
+    if links:
+        names = F.create_map(*[F.lit(v) for (child, column, parent), s in links.items() for v in (f"{child}.{column}.{parent}", s.name)])
+        found = check_relationships(relations, [(*link, s.parent_field or s.column) for link, s in links.items()])
+        parts.append(found.select(
+            F.col("child").alias("relation"), names[F.concat_ws(".", "child", "column", "parent")].alias("check"),
+            F.lit("relationship").alias("kind"), "column", "failures"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebook.schemas import STATS_COLUMNS
@@ -110,12 +110,11 @@ def allocation_shares(latest: DataFrame) -> DataFrame:
     """Each open position's fraction of total market value and of total current gain.
 
     Takes the open positions with their date (``portfolio.latest_holdings``).
-    The totals are one aggregate row per date joined back on date, so the
-    positions are computed once. A share is NULL when its total is 0 or NULL.
+    The totals are windows over these few rows. A share is NULL when its total is 0 or NULL.
     """
-    totals = latest.groupBy("date").agg(F.sum("market_value").alias("total_value"),
-                                        F.sum("current_gain").alias("total_gain"))
-    return latest.join(totals, "date").select(
+    day = Window.partitionBy("date")
+    totals = latest.select("*", F.sum("market_value").over(day).alias("total_value"), F.sum("current_gain").over(day).alias("total_gain"))
+    return totals.select(
         "ticker",
         "market_value",
         F.try_divide(F.col("market_value"), F.when(F.col("total_value") != 0, F.col("total_value"))).alias("value_share"),

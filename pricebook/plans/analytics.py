@@ -156,14 +156,13 @@ def lowest_mean_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def risk_return_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tagged risk-return table for the dashboard."""
-    # The comparison set needs every ticker's prices anyway, so the held
-    # branches are cut from the same price subtree and one statistics subtree
-    # feeds the held, current and comparison branches.
-    prices = clean_prices(spark, tables_dir)
-    trades = normalize_trades(spark, tables_dir)
-    stats = R.ticker_stats(B.daily_returns(prices))
-    held = R.held_stats(stats, trades)
-    holdings_df = P.holdings_from_prices(B.held_prices(prices, trades), trades)
+    return profile_of(spark, tables_dir, T.stored(running_cost(spark, tables_dir), "holdings"))
+
+
+def profile_of(spark: SparkSession, tables_dir: str, holdings_df: DataFrame) -> DataFrame:
+    """The risk-return table beside stored holdings; the statistics of all tickers are stored for its three branches."""
+    stats = T.stored(ticker_stats(spark, tables_dir), "ticker-stats")
+    held = R.held_stats(stats, normalize_trades(spark, tables_dir))
     current = R.current_stats(held, P.current_holdings(holdings_df))
     performance = P.portfolio_performance(P.portfolio_returns(P.portfolio_totals(holdings_df)))
     return R.risk_return_profile(held, current, R.portfolio_stats(performance), R.lowest_mean_tickers(stats))

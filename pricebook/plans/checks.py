@@ -52,24 +52,15 @@ def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_relationship(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Child values without a parent row, for the six declared links."""
-    ledger = A.read_ledger(spark, tables_dir)
-    trades = P.normalize_trades(ledger)
-    bars = A.price_table(spark, tables_dir)
-    prices = B.clean_prices(bars)
-    returns = B.daily_returns(prices)
-    holdings = A.running_cost(spark, tables_dir)
-    stats = R.ticker_stats(returns)
-    held = R.held_stats(stats, trades)
-    return _union(
-        [
-            Q.check_relationship(trades, "trades", "ticker", ledger, "ledger"),
-            Q.check_relationship(prices, "prices", "ticker", bars, "bars"),
-            Q.check_relationship(prices, "prices", "date", bars, "bars"),
-            Q.check_relationship(holdings, "holdings", "ticker", trades, "trades"),
-            Q.check_relationship(stats, "ticker_stats", "ticker", returns, "returns"),
-            Q.check_relationship(held, "held_stats", "ticker", trades, "trades"),
-        ]
-    )
+    relations = derived_relations(A.read_ledger(spark, tables_dir), A.price_table(spark, tables_dir), store=False)
+    return Q.check_relationships(relations, [
+        ("trades", "ticker", "ledger", "ticker"),
+        ("prices", "ticker", "bars", "ticker"),
+        ("prices", "date", "bars", "date"),
+        ("holdings", "ticker", "trades", "ticker"),
+        ("ticker_stats", "ticker", "returns", "ticker"),
+        ("held_stats", "ticker", "trades", "ticker"),
+    ])
 
 
 def check_expression(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,16 +88,19 @@ def check_bars_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.bars_source_checks(A.price_table(spark, tables_dir))
 
 
-def build_relations(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The two sources and every derived relation, as lazy DataFrames keyed by name."""
-    ledger = A.read_ledger(spark, tables_dir)
+def derived_relations(ledger: DataFrame, price_table: DataFrame, store: bool = True) -> dict[str, DataFrame]:
+    """The two sources and every derived relation, keyed by name.
+
+    With ``store``, relations that take a shuffle and that several others or several checks read are stored once.
+    """
+    keep = T.stored if store else lambda df, _: df
     trades = P.normalize_trades(ledger)
-    bars = A.price_table(spark, tables_dir)
+    bars = keep(price_table, "bars")
     prices = B.clean_prices(bars)
-    returns = B.daily_returns(prices)
-    holdings = P.holdings_from_prices(B.held_prices(prices, trades), trades)
+    returns = keep(B.daily_returns(prices), "returns")
+    holdings = keep(P.holdings_from_prices(B.held_prices(prices, trades), trades), "holdings")
     performance = P.portfolio_performance(P.portfolio_returns(P.portfolio_totals(holdings)))
-    stats = R.ticker_stats(returns)
+    stats = keep(R.ticker_stats(returns), "ticker-stats")
     return {
         "ledger": ledger,
         "bars": bars,
@@ -125,6 +119,6 @@ def build_relations(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All 80 declared checks: relation, check, kind, column, failures, passed."""
-    return Q.run_checks(build_relations(spark, tables_dir), Q.DECLARED_CHECKS).select(
+    return Q.run_checks(derived_relations(A.read_ledger(spark, tables_dir), A.price_table(spark, tables_dir)), Q.DECLARED_CHECKS).select(
         "relation", "check", "kind", "column", F.col("failures").cast("long").alias("failures"), "passed"
     )

@@ -27,6 +27,7 @@ from pricebook.operators import quality as Q
 from pricebook.operators import risk as R
 from pricebook.operators import universe as V
 from pricebook.plans import analytics as A
+from pricebook.plans import checks as C
 from pricebook.plans import landings as N
 from pricebook.plans import loads as LD
 from pricebook.plans import universe as UV
@@ -138,21 +139,8 @@ def publish_accepted_job(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_job(spark: SparkSession, root: str) -> DataFrame:
     """All 80 declared checks over the stored sources and the relations derived from them."""
-    ledger = stored_ledger(spark, root)
-    trades = P.normalize_trades(ledger)
-    bars = PT.published(PT.read_price_table(spark, f"{root}/prices"))
-    prices = B.clean_prices(bars)
-    returns = B.daily_returns(prices)
-    holdings = P.holdings_from_prices(B.held_prices(prices, trades), trades)
-    performance = P.portfolio_performance(P.portfolio_returns(P.portfolio_totals(holdings)))
-    stats = R.ticker_stats(returns)
-    relations = {
-        "ledger": ledger, "bars": bars, "trades": trades, "prices": prices, "returns": returns,
-        "holdings": holdings, "gains": P.component_gains(holdings), "current": P.current_holdings(holdings),
-        "performance": performance, "ticker_stats": stats, "portfolio_stats": R.portfolio_stats(performance),
-        "held_stats": R.held_stats(stats, trades),
-    }
-    return Q.run_checks(relations, Q.DECLARED_CHECKS)
+    prices = PT.published(PT.read_price_table(spark, f"{root}/prices"))
+    return Q.run_checks(C.derived_relations(stored_ledger(spark, root), prices), Q.DECLARED_CHECKS)
 
 
 # Loads ---------------------------------------------------------------------------
@@ -402,8 +390,7 @@ def incremental_publish(spark: SparkSession, tables_dir: str, recent_days: int =
 
 def dashboard_feeds_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five dashboard charts computed from the stored feed and ledger."""
-    prices, trades = A.held_clean_prices(spark, tables_dir)
-    holdings = P.holdings_from_prices(prices, trades)
+    holdings = T.stored(A.running_cost(spark, tables_dir), "holdings")
     performance = P.portfolio_performance(P.portfolio_returns(P.portfolio_totals(holdings)))
     shares = R.allocation_shares(P.latest_holdings(holdings))
-    return dashboard_feeds(holdings, A.risk_return_profile(spark, tables_dir), shares, performance)
+    return dashboard_feeds(holdings, A.profile_of(spark, tables_dir, holdings), shares, performance)
