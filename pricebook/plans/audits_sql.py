@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from pricebook.plans.analytics_sql import (
     CLEAN_PRICES_CTE,
+    CURRENT_CTE,
+    HOLDINGS_CTE,
     LEDGER_CTE,
+    PERFORMANCE_CTE,
     PRICE_ROWS_CTE,
+    RETURNS_CTE,
+    STATS_CTE,
     TRADES_CTE,
     _NAN_FREE,
     _with,
@@ -157,3 +162,33 @@ SELECT i.ticker, i.company, i.region, s.last_date,
        CAST((SELECT max(date) FROM clean_prices) - s.last_date AS INTEGER) AS days_since_last
 FROM instruments i LEFT JOIN spans s ON s.ticker = i.ticker
 WHERE s.last_date IS NULL OR (SELECT max(date) FROM clean_prices) - s.last_date > 10"""
+
+
+_USABLE = "WITH rejected AS (" + LEDGER_REJECTS + """)
+SELECT * FROM trade_ledger d WHERE NOT EXISTS (
+  SELECT 1 FROM rejected r WHERE r.ticker IS NOT DISTINCT FROM d.ticker AND r.type IS NOT DISTINCT FROM d.type
+    AND r."timestamp" IS NOT DISTINCT FROM d."timestamp" AND r.volume IS NOT DISTINCT FROM d.volume
+    AND r.volume_type IS NOT DISTINCT FROM d.volume_type)"""
+
+
+def _measures(result: str, columns: list[str], keys: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{result}' AS result, {keys}, '{c}' AS measure, CAST(\"{c}\" AS DOUBLE) AS value FROM {result}" for c in columns)
+
+
+_STATS = ["mean_daily_return", "std_daily_return", "annualized_return", "annualized_volatility"]
+
+# The accepted rows take the place of the delivered ledger in the common expressions.
+PUBLISHED_MEASURES = "WITH accepted AS (" + _USABLE + "),\n" + ",".join(
+    cte.replace("FROM trade_ledger", "FROM accepted")
+    for cte in (PRICE_ROWS_CTE, CLEAN_PRICES_CTE, RETURNS_CTE, LEDGER_CTE, TRADES_CTE, HOLDINGS_CTE, PERFORMANCE_CTE, STATS_CTE, CURRENT_CTE)
+) + """,
+component_gains AS (
+  SELECT *, market_value - cost AS net_value, CASE WHEN position <> 0 THEN market_value - cost END AS current_value FROM holdings
+),
+portfolio_performance AS (SELECT * FROM performance)
+""" + "\nUNION ALL\n".join([
+    _measures("component_gains", ["close", "return", "net_value", "current_value", "position"], "ticker, date"),
+    _measures("current_holdings", ["position", "individual_gain", "market_value", "cost", "current_gain"], "ticker, NULL"),
+    _measures("portfolio_performance", ["total_cost", "total_value", "net_value", "portfolio_return", "log_return", "cumulative_return"], "NULL, date"),
+    *(_measures(name, _STATS, "ticker, NULL") for name in ("ticker_stats", "portfolio_stats", "held_stats"))])

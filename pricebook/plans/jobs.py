@@ -16,6 +16,7 @@ of the latest landing they are given.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,9 +146,8 @@ def quality_job(spark: SparkSession, root: str) -> DataFrame:
 
 # Loads ---------------------------------------------------------------------------
 
-def backfill_market_job(spark: SparkSession, root: str, catalog: DataFrame, pages: DataFrame, hits: DataFrame,
-                        feed: DataFrame) -> DataFrame:
-    """Reset the universe, resolve every region's constituents, merge instruments and load whole histories."""
+def resolve_universe_job(spark: SparkSession, root: str, catalog: DataFrame, pages: DataFrame, hits: DataFrame) -> DataFrame:
+    """Resolve every region's constituents, merge the instruments, and reset the tracked lists to them; returns the run report."""
     regions = V.read_index_catalog(catalog).select("region").distinct()
     pages = V.latest_fetch(pages.join(regions, "region", "left_semi"))
     parsed = G.parse_pages(pages)
@@ -169,7 +169,6 @@ def backfill_market_job(spark: SparkSession, root: str, catalog: DataFrame, page
     )
     T.replace_table(reset, f"{root}/tracked_tickers")
 
-    PT.merge_into_price_table(spark, f"{root}/prices", B.price_rows(feed.join(universe, "ticker", "left_semi")))
     problems = G.page_problems(parsed).count()
     return _report(
         spark,
@@ -177,47 +176,55 @@ def backfill_market_job(spark: SparkSession, root: str, catalog: DataFrame, page
             ("backfill", "instruments", "merged", merged.count(), None),
             ("backfill", "universe", "reset", universe.count(), None),
             ("backfill", "pages", "problems" if problems else "parsed", problems, None),
-            ("backfill", "prices", "loaded", PT.read_price_table(spark, f"{root}/prices").count(), None),
         ],
     )
 
 
-def daily_refresh_job(spark: SparkSession, root: str, delivered_ledger: DataFrame, feed: DataFrame) -> DataFrame:
-    """Sync the portfolio, apply every landing since the last run for the tracked universe, publish and check."""
-    synced = LD.sync_portfolio_job(spark, delivered_ledger, feed, root)
+def load_prices_job(spark: SparkSession, root: str, feed: DataFrame, step: str) -> DataFrame:
+    """Apply every landing not recorded yet for the tracked universe; returns the run report."""
     tracked = LD.universe(LD.read_tracked(spark, f"{root}/tracked_tickers"))
     landings = N.apply_new_landings_job(spark, root, feed, tracked)
-    changed = landings.select(F.coalesce(F.sum(F.col("inserted") + F.col("changed")), F.lit(0))).first()[0]
-    rows = [
-        ("sync", "new_tickers", "loaded", synced.count(), None),
-        ("refresh", "prices", "loaded", changed, f"{landings.count()} landings"),
-    ]
-    published = publish_marts_job(spark, root)
+    loaded = landings.select(F.coalesce(F.sum(F.col("inserted") + F.col("changed")), F.lit(0))).first()[0]
+    return _report(spark, [(step, "prices", "loaded", loaded, f"{landings.count()} landings")])
+
+
+def backfill_market_job(spark: SparkSession, root: str, catalog: DataFrame, pages: DataFrame, hits: DataFrame,
+                        feed: DataFrame) -> DataFrame:
+    """Reset the universe to every region's constituents and load their whole histories, landing by landing."""
+    return resolve_universe_job(spark, root, catalog, pages, hits).unionByName(load_prices_job(spark, root, feed, "backfill"))
+
+
+def publish_and_check_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish all result tables from the accepted ledger rows, and run all checks on the stored sources."""
+    published = publish_accepted_job(spark, root)
     checks = _write(quality_job(spark, root), f"{root}/reports/quality")
     failing = checks.where(~F.col("passed")).count()
-    return _report(spark, rows).unionByName(published).unionByName(
-        _report(spark, [("checks", "quality_report", "failed" if failing else "passed", failing, None)])
-    )
+    return published.unionByName(
+        _report(spark, [("checks", "quality_report", "failed" if failing else "passed", failing, None)]))
+
+
+def daily_refresh_job(spark: SparkSession, root: str, delivered_ledger: DataFrame, feed: DataFrame) -> DataFrame:
+    """Sync the portfolio, apply every landing since the last run for the tracked universe, publish and check."""
+    synced = LD.sync_portfolio_job(spark, delivered_ledger, feed, root)
+    report = _report(spark, [("sync", "new_tickers", "loaded", synced.count(), None)])
+    return report.unionByName(load_prices_job(spark, root, feed, "refresh")).unionByName(publish_and_check_job(spark, root))
 
 
 def first_load_job(spark: SparkSession, root: str, catalog: DataFrame, pages: DataFrame, hits: DataFrame,
                    feed: DataFrame, delivered_ledger: DataFrame, stored_instruments: DataFrame | None = None,
                    stored_lists: DataFrame | None = None) -> DataFrame:
-    """First run with every option on: create storage, backfill, sync the portfolio, publish and check."""
+    """First run with every option on: create storage, resolve the universe, sync the portfolio, load, publish and check.
+
+    The portfolio joins the universe before prices are loaded, so the record of landings covers its bars too.
+    """
     if stored_instruments is not None:
         stored_instruments.write.mode("overwrite").parquet(f"{root}/instruments")
     if stored_lists is not None:
         stored_lists.write.mode("overwrite").parquet(f"{root}/tracked_tickers")
-    backfill = backfill_market_job(spark, root, catalog, pages, hits, feed)
-    synced = LD.sync_portfolio_job(spark, delivered_ledger, feed, root)
-    published = publish_marts_job(spark, root)
-    checks = _write(quality_job(spark, root), f"{root}/reports/quality")
-    failing = checks.where(~F.col("passed")).count()
-    return (
-        backfill.unionByName(_report(spark, [("sync", "new_tickers", "loaded", synced.count(), None)]))
-        .unionByName(published)
-        .unionByName(_report(spark, [("checks", "quality_report", "failed" if failing else "passed", failing, None)]))
-    )
+    resolved = resolve_universe_job(spark, root, catalog, pages, hits)
+    synced = LD.sync_portfolio_job(spark, delivered_ledger, None, root)
+    report = resolved.unionByName(_report(spark, [("sync", "new_tickers", "tracked", synced.count(), None)]))
+    return report.unionByName(load_prices_job(spark, root, feed, "backfill")).unionByName(publish_and_check_job(spark, root))
 
 
 # Incremental publishing ------------------------------------------------------
@@ -284,6 +291,27 @@ def read_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/marts/{name}")
 
 
+#: Published tables by the name under which their rows are reported.
+PUBLISHED = {
+    "component_gains": "gains",
+    "current_holdings": "current",
+    "portfolio_performance": "performance",
+    "ticker_stats": "ticker_stats",
+    "portfolio_stats": "portfolio_stats",
+    "held_stats": "held_stats",
+}
+
+
+def published_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Everything published, one row per row and measure: result, ticker, date, measure and value."""
+    def long_rows(result: str, mart: DataFrame) -> DataFrame:
+        keys = [F.col(c) if c in mart.columns else F.lit(None).cast(kind).alias(c) for c, kind in (("ticker", "string"), ("date", "date"))]
+        measures = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in mart.columns if c not in ("ticker", "date")]
+        return mart.select(F.lit(result).alias("result"), *keys, F.inline(F.array(*measures)))
+
+    return reduce(DataFrame.unionByName, [long_rows(result, read_mart(spark, root, name)) for result, name in PUBLISHED.items()])
+
+
 # Dashboard ---------------------------------------------------------------------
 
 DASHBOARD_SCHEMA = "chart string, label string, date date, measure string, value double"
@@ -334,6 +362,13 @@ def publish_accepted(spark: SparkSession, tables_dir: str, root: str | None = No
     return publish_accepted_job(spark, root or _seed(spark, tables_dir, "accepted"))
 
 
+def publish_accepted_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish from the usable ledger rows into a new warehouse; returns every published figure."""
+    root = _seed(spark, tables_dir, "accepted")
+    publish_accepted_job(spark, root)
+    return published_measures(spark, root)
+
+
 def quality_report_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 80 checks over a freshly stored price table and ledger."""
     return quality_job(spark, _seed(spark, tables_dir, "quality"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pricebook.functions.columns import MEASURES, utc_date
 from pricebook.operators import bars as B
+from pricebook.schemas import SEARCHED_TICKERS
 from pricebook.session import fresh_folder, path_exists
 from pricebook.sources import price_table as PT
 from pricebook.sources import tables as T
@@ -53,12 +54,21 @@ def landing_effects(batches: DataFrame, landed: DataFrame, stored: DataFrame) ->
 
 
 def load_missing_histories(spark: SparkSession, root: str, recorded: DataFrame, tickers: DataFrame, run: int) -> None:
-    """Merge the ``recorded`` rows of tickers without stored bars; a merge that was interrupted is finished first."""
+    """Merge the ``recorded`` rows of tickers without stored bars; a merge that was interrupted is finished first.
+
+    Tickers searched for once are remembered while they stay tracked, so the feed is read again only for others.
+    """
     prices, staging = f"{root}/prices", f"{root}/prices_staging/histories-after-{run}"
     if path_exists(spark, f"{staging}/merged/_SUCCESS"):
         PT.merge_into_price_table(spark, prices, B.price_rows(recorded.limit(0)), staging)
-    missing = tickers.join(PT.read_price_table(spark, prices), "ticker", "left_anti")
-    PT.merge_into_price_table(spark, prices, B.price_rows(recorded.join(missing, "ticker", "left_semi")), staging)
+    searched = T.read_replaced(spark, f"{root}/searched_tickers", SEARCHED_TICKERS)
+    known = searched.join(tickers, "ticker", "left_semi")
+    missing = T.stored(tickers.join(PT.read_price_table(spark, prices), "ticker", "left_anti").join(known, "ticker", "left_anti"),
+                       "missing-histories")
+    if not missing.isEmpty():
+        PT.merge_into_price_table(spark, prices, B.price_rows(recorded.join(missing, "ticker", "left_semi")), staging)
+    if not missing.isEmpty() or known.count() < searched.count():
+        T.replace_table(known.unionByName(missing), f"{root}/searched_tickers")
 
 
 def apply_new_landings_job(spark: SparkSession, root: str, feed: DataFrame, tickers: DataFrame | None = None) -> DataFrame:

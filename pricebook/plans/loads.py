@@ -61,13 +61,13 @@ def read_tracked(spark: SparkSession, path: str) -> DataFrame:
     return T.read_replaced(spark, path, TRACKED_TICKERS)
 
 
-def sync_portfolio_job(spark: SparkSession, delivered_ledger: DataFrame, feed: DataFrame, state_root: str,
+def sync_portfolio_job(spark: SparkSession, delivered_ledger: DataFrame, feed: DataFrame | None, state_root: str,
                        added_at=None) -> DataFrame:
     """Replace the stored ledger, load whole histories of untracked ledger tickers, and track them.
 
     State under ``state_root``: ``ledger``, ``tracked_tickers`` and ``prices``.
     Returns one row per newly tracked ticker with the number of price rows
-    loaded for it. New tickers join lists ``all`` and ``portfolio``; the
+    loaded for it. Without ``feed`` their histories are left to a later load. New tickers join lists ``all`` and ``portfolio``; the
     instrument dimension is not touched. A second run on the new state
     returns no rows and changes nothing.
     """
@@ -82,7 +82,8 @@ def sync_portfolio_job(spark: SparkSession, delivered_ledger: DataFrame, feed: D
     new.write.parquet(f"{run}/new_tickers")
     new = spark.read.parquet(f"{run}/new_tickers")
 
-    PT.merge_into_price_table(spark, prices_path, B.price_rows(feed.join(new, "ticker", "left_semi")))
+    if feed is not None:
+        PT.merge_into_price_table(spark, prices_path, B.price_rows(feed.join(new, "ticker", "left_semi")))
     loaded = PT.read_price_table(spark, prices_path).join(new, "ticker", "left_semi").groupBy("ticker").count()
     result = new.join(loaded, "ticker", "left").select(
         "ticker", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("bars_loaded")

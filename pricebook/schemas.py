@@ -65,6 +65,8 @@ INSTRUMENTS = _struct(
     [(c, StringType()) for c in ["ticker", "company", "region", "sector", "industry", "exchange"]]
 )
 
+SEARCHED_TICKERS = _struct([("ticker", StringType())])
+
 TRACKED_TICKERS = _struct([("list_name", StringType()), ("ticker", StringType()), ("added_at", TimestampType())])
 
 INDEX_CATALOG = _struct([("catalog_id", LongType()), ("file_name", StringType()), ("content", StringType())])

@@ -12,13 +12,17 @@ from pricebook.operators import bars as B
 from pricebook.operators import portfolio as P
 from pricebook.plans import analytics as A
 from pricebook.plans import audits
+from pricebook.plans import audits_sql
 from pricebook.plans import jobs as J
+from pricebook.plans import landings as N
 from pricebook.plans import loads as LD
 from pricebook.schemas import TRACKED_TICKERS, TRADE_LEDGER
 from pricebook.sources import price_table as PT
 from pricebook.sources import tables as T
 from pricebook.sources.ledger import read_ledger
 
+from compare import assert_same_rows
+
 
 def _same(a, b):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -88,10 +92,19 @@ def test_first_load_then_refresh_on_one_warehouse(spark, sf0001, scratch):
     checks = {r.check: r.failures for r in spark.read.parquet(f"{scratch}/reports/quality").collect()}
     ledger = read_ledger(T.trade_ledger(spark, sf0001))
     assert len(checks) == 80
+    assert all(J.read_mart(spark, scratch, name).count() for name in J.MART_SOURCES)
+    fresh = f"{scratch}/fresh"
+    N.apply_new_landings_job(spark, fresh, T.bar_feed(spark, sf0001), tracked)
+    _same(N.applied_landings(spark, scratch), N.applied_landings(spark, fresh))
     assert checks["not_null_ledger_volume"] == ledger.where("volume is null").count()
     assert checks["accepted_values_ledger_type"] == ledger.where("type not in ('buy', 'sell')").count()
 
 
+def test_everything_published_matches_reference_sql(spark, odd, sf001):
+    for tables_dir in (odd, sf001):
+        assert_same_rows(J.publish_accepted_trades(spark, tables_dir), tables_dir, audits_sql.PUBLISHED_MEASURES)
+
+
 def test_clean_ledger_publishes_every_mart(spark, sf001, scratch):
     clean = _clean_ledger(spark, sf001)
     clean.write.parquet(f"{scratch}/ledger")
