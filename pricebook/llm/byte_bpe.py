@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from heapq import heappop, heappush
 
 import numpy as np
@@ -18,67 +18,56 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.llm.common import table, text_slices
-from pricebook.llm.tokens import WordEncoder, cut_spaced, tokenizer_file
+from pricebook.llm.common import kept_for_stage, table, text_slices
+from pricebook.llm.tokens import WordEncoder, tokenizer_file
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class RankQueue:
-    """Positions by rank; ``pop`` gives the leftmost position of the lowest rank."""
-
-    def __init__(self):
-        self.buckets: dict[int, list[int]] = {}
-        self.words: dict[int, int] = {}
-        self.filled = 0
-
-    def push(self, rank: int, position: int) -> None:
-        if bucket := self.buckets.get(rank):
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        word = rank >> 8
-        self.words[word] = self.words.get(word, 0) | 1 << (rank & 255)
-        self.filled |= 1 << word
-
-    def pop(self) -> tuple[int, int]:
-        word = (self.filled & -self.filled).bit_length() - 1
-        marks = self.words[word]
-        rank = word << 8 | (marks & -marks).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.words[word] = marks = marks & (marks - 1)
-            if not marks:
-                self.filled &= self.filled - 1
-        return rank, position
-
-
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one piece of text: always join the lowest-ranked pair, the leftmost of equal ones."""
+    """Ids of one piece of text: always join the lowest-ranked pair, the leftmost of equal ones.
+
+    ``buckets`` hold the starts of waiting pairs by rank, ``marks`` a bit for each filled bucket of 256 ranks, and
+    ``filled`` a bit for each such word of marks.
+    """
     if (whole := ranks.get(piece)) is not None:
         return [whole]
-    size, queue = len(piece), RankQueue()
-    ends, before = list(range(1, size + 1)), list(range(-1, size))
-    pairs = [ranks.get(piece[i: i + 2]) for i in range(size - 1)] + [None]
-    for start, rank in enumerate(pairs):
-        if rank is not None:
-            queue.push(rank, start)
-    while queue.filled:
-        rank, start = queue.pop()
-        if pairs[start] != rank:
-            continue
+    size = len(piece)
+    ends, before, pairs = list(range(1, size + 1)), list(range(-1, size)), [None] * size
+    buckets: dict[int, list[int]] = {}
+    marks: dict[int, int] = {}
+    filled, changed = 0, range(size - 1)
+    while True:
+        for start in changed:
+            middle = ends[start]
+            rank = pairs[start] = ranks.get(piece[start: ends[middle]]) if middle < size else None
+            if rank is None:
+                continue
+            if bucket := buckets.get(rank):
+                heappush(bucket, start)
+                continue
+            buckets[rank] = [start]
+            word = rank >> 8
+            marks[word] = marks.get(word, 0) | 1 << (rank & 255)
+            filled |= 1 << word
+        while filled:
+            word = (filled & -filled).bit_length() - 1
+            found = marks[word]
+            rank = word << 8 | (found & -found).bit_length() - 1
+            bucket = buckets[rank]
+            start = heappop(bucket)
+            if not bucket:
+                marks[word] = found = found & (found - 1)
+                if not found:
+                    filled &= filled - 1
+            if pairs[start] == rank:
+                break
+        else:
+            break
         middle = ends[start]
         end = ends[start] = ends[middle]
-        pairs[middle] = None
-        before[end] = start
-        pairs[start] = ranks.get(piece[start: ends[end]]) if end < size else None
-        if pairs[start] is not None:
-            queue.push(pairs[start], start)
-        if (left := before[start]) >= 0:
-            pairs[left] = ranks.get(piece[left:end])
-            if pairs[left] is not None:
-                queue.push(pairs[left], left)
+        pairs[middle], before[end] = None, start
+        changed = (start, before[start]) if start else (start,)
     ids, start = [], 0
     while start < size:
         ids.append(ranks[piece[start: ends[start]]])
@@ -91,25 +80,22 @@ def read_ranks(rank_file: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(str.split, rank_file.splitlines())}
 
 
-@lru_cache(maxsize=2)
 def rank_encoder(rank_file: str, pattern: str) -> WordEncoder:
-    """One encoder per worker process and rank file."""
     ranks, split = read_ranks(rank_file), regex.compile(pattern)
 
     def encode_words(words: list[str]) -> Iterator[list[int]]:
         for word in words:
             yield [i for piece in split.findall(word) for i in merge_bytes(piece.encode(), ranks)]
 
-    return WordEncoder(encode_words, cut_spaced, "<i4")
+    return WordEncoder(encode_words, True, "<i4")
 
 
-@lru_cache(maxsize=2)
 def id_bytes(rank_file: str) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(rank_file).items()}
 
 
 def encode_batches(batches: Iterable[pa.RecordBatch], rank_file: str, pattern: str) -> Iterator[pa.RecordBatch]:
-    encoder = rank_encoder(rank_file, pattern)
+    encoder = kept_for_stage((rank_file, pattern), lambda: rank_encoder(rank_file, pattern))
     for rows in text_slices(batches):
         ids = encoder.encode(rows["text"].to_pylist())
         offsets = np.cumsum([0, *(len(run) // 4 for run in ids)]).astype(np.int32)
@@ -118,7 +104,7 @@ def encode_batches(batches: Iterable[pa.RecordBatch], rank_file: str, pattern: s
 
 
 def decode_batches(batches: Iterable[pa.RecordBatch], rank_file: str) -> Iterator[pa.RecordBatch]:
-    find = id_bytes(rank_file).__getitem__
+    find = kept_for_stage(rank_file, lambda: id_bytes(rank_file)).__getitem__
     for batch in batches:
         for start in range(0, batch.num_rows, 1000):
             rows = batch.slice(start, 1000)

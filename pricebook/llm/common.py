@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.session import fresh_folder
+from pricebook.sources.tables import stored
 
 SLICE_BYTES = 2 << 20
 BROADCAST_BYTES = 8 << 20
@@ -20,13 +22,6 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write the rows below the shared folder and read them back, so that later steps never redo the work."""
-    path = f"{fresh_folder(df.sparkSession, purpose)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def sized(df: DataFrame, row_bytes: int) -> DataFrame:
     """Offer a stored table for broadcast if its rows take at most BROADCAST_BYTES; otherwise Spark shuffles it."""
     return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
@@ -38,9 +33,32 @@ def bounded_sample(df: DataFrame, key: str, most: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 40)) < int(share * (1 << 40))).limit(most)
 
 
+_kept: dict[int | None, dict] = {}
+
+
+def free_other_stages() -> int | None:
+    """Forget what this worker process has kept for other stages than that of its task; returns the task's stage."""
+    stage = context.stageId() if (context := TaskContext.get()) else None
+    for other in _kept.keys() - {stage}:
+        del _kept[other]
+    return stage
+
+
+def kept_for_stage(key: Hashable, make: Callable[[], Any]) -> Any:
+    """The value that ``make`` returns, made once per worker process and stage.
+
+    Workers live on after a stage; what they keep is freed as soon as a task of another one reads texts.
+    """
+    values = _kept.setdefault(free_other_stages(), {})
+    if key not in values:
+        values[key] = make()
+    return values[key]
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows that begin within the same ``most`` bytes of text; no row is left out."""
+    free_other_stages()
     for batch in batches:
         if not batch.num_rows:
             continue

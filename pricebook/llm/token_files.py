@@ -17,6 +17,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterable, Iterator
 from functools import partial
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +25,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricebook.llm.common import table, text_slices
+from pricebook.llm.common import free_other_stages, sized, stored, table, text_slices
 from pricebook.llm.tokens import id_type, tokenizer_file, word_encoder
 from pricebook.session import fresh_folder
 
 MAGIC = "EFTOKEN1"
 FOOTER = struct.Struct("<qqqqqqqqq")
 SAMPLE = 256
-SEGMENT_BYTES = 32 << 20
+SEGMENT_BYTES = 16 << 20
 
 
 class EliasFano:
@@ -84,8 +85,8 @@ class EliasFano:
 class Segment:
     """One file's content."""
 
-    def __init__(self, data: bytes):
-        if data[-len(MAGIC):] != MAGIC.encode():
+    def __init__(self, data: bytes | pa.Buffer):
+        if bytes(data[-len(MAGIC):]) != MAGIC.encode():
             raise ValueError("not a token file, or cut short")
         at = len(data) - len(MAGIC) - FOOTER.size
         width, self.part, self.sequence, n_ids, self.unnamed, self.first_id, ends, doc_ids, self.n_docs = FOOTER.unpack_from(data, at)
@@ -146,16 +147,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
 
 
 def read_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place and number of ids of each file, from its last bytes."""
+    free_other_stages()
     for batch in batches:
-        for content in batch["content"]:
-            s = Segment(content.as_buffer().to_pybytes())
-            yield pa.record_batch([[s.part], [s.sequence], [len(s.ids)]], ["part", "sequence", "n_ids"])
+        footers = [FOOTER.unpack_from(tail) for tail in batch["tail"].to_pylist()]
+        part, sequence, n_ids = ([f[i] for f in footers] for i in (1, 2, 3))
+        yield pa.record_batch([pa.array(c, pa.int64()) for c in (part, sequence, n_ids)], ["part", "sequence", "n_ids"])
 
 
-def read_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def read_documents(batches: Iterable[pa.RecordBatch], checksums: bool) -> Iterator[pa.RecordBatch]:
+    free_other_stages()
     for batch in batches:
         for content in batch["content"]:
-            s = Segment(content.as_buffer().to_pybytes())
+            s = Segment(content.as_buffer())
             ends, doc_ids = s.ends.values(), s.doc_ids()
             starts = np.concatenate([[0], ends[:-1]])
             for a in range(0, s.n_docs, 1000):
@@ -163,20 +167,28 @@ def read_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 ids = [s.ids[x:y].astype("<u4").tobytes() for x, y in zip(starts[a:b], ends[a:b])]
                 yield pa.record_batch(
                     [pa.array(doc_ids[a:b], pa.int64()), pa.array(starts[a:b]), pa.array(ends[a:b] - starts[a:b]),
-                     pa.array(ids, pa.binary()), pa.array([s.part] * (b - a)), pa.array([s.sequence] * (b - a))],
-                    ["doc_id", "local_start", "n_tokens", "ids", "part", "sequence"])
+                     pa.array(map(crc32, ids), pa.int64()) if checksums else pa.array(ids, pa.binary()),
+                     pa.array([s.part] * (b - a)), pa.array([s.sequence] * (b - a))],
+                    ["doc_id", "local_start", "n_tokens", "ids_crc32" if checksums else "ids", "part", "sequence"])
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """doc_id, start (ids of all documents before it), n_tokens and ids (32-bit little-endian) of every document."""
-    files = spark.read.format("binaryFile").load(path).select("content")
-    totals = files.mapInArrow(read_totals, "part long, sequence long, n_ids long")  # one row a file
+def read_token_files(spark: SparkSession, path: str, checksums: bool = False) -> DataFrame:
+    """doc_id, start (ids of all documents before it), n_tokens and ids (32-bit little-endian) of every document.
+
+    With ``checksums`` the CRC-32 of the ids, ids_crc32, takes their place.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    size = FOOTER.size + len(MAGIC)
+    totals = stored(files.select(F.substring("content", -size, size).alias("tail")).mapInArrow(
+        read_totals, "part long, sequence long, n_ids long"), "token-totals")  # one row a file
     before = Window.orderBy("part", "sequence").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("part", "sequence", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base"))
-    documents = files.mapInArrow(
-        read_documents, "doc_id long, local_start long, n_tokens long, ids binary, part long, sequence long")
-    return documents.join(F.broadcast(bases), ["part", "sequence"]).select(
-        "doc_id", (F.col("base") + F.col("local_start")).alias("start"), "n_tokens", "ids")
+    value = "ids_crc32" if checksums else "ids"
+    documents = files.select("content").mapInArrow(
+        partial(read_documents, checksums=checksums),
+        f"doc_id long, local_start long, n_tokens long, {value} {'long' if checksums else 'binary'}, part long, sequence long")
+    return documents.join(sized(bases, 24), ["part", "sequence"]).select(
+        "doc_id", (F.col("base") + F.col("local_start")).alias("start"), "n_tokens", value)
 
 
 def token_offsets(spark: SparkSession, tables_dir: str, tokenizer: str = "word_bpe_49k.json", end_id: int = 2,
@@ -184,4 +196,4 @@ def token_offsets(spark: SparkSession, tables_dir: str, tokenizer: str = "word_b
     """Write all documents as token files and read back where each one's ids lie, with their checksum."""
     path = f"{fresh_folder(spark, 'token-files')}/files"
     write_token_files(table(spark, tables_dir, "documents"), path, tokenizer_file(tokenizer, tokenizer_dir), end_id)
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(spark, path, checksums=True)

@@ -6,12 +6,13 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable
-from functools import lru_cache
-from itertools import compress
+from struct import pack
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from pricebook.llm.common import kept_for_stage
+
 LONG_WORD = 64
 CACHED_WORDS = 800_000
 CLOSING_MARKS = ".,!?;:"
@@ -41,71 +42,85 @@ def cut_words(text: str) -> list[str]:
 
 
 def cut_spaced(text: str) -> list[str]:
-    """Words for byte-level splitting, all but the first with their leading space.
+    """Words for byte-level splitting, which takes one space with the word after it.
 
-    Such patterns take one space with the word after it, so a text may be cut before any space that a
-    visible character follows; further white space stays at the end of the word before.
+    A text may be cut before any space that a visible character follows; further white space stays at the end of the
+    word before. That space is left out, and the first word, which has none, gets one instead: see ``WordEncoder``.
     """
-    first, *rest = SPACE_BEFORE_WORD.split(text) if ODD_SPACE.search(text) else text.split(" ")
-    return [first, *(" " + word for word in rest)]
+    words = SPACE_BEFORE_WORD.split(text) if ODD_SPACE.search(text) else text.split(" ")
+    words[0] = " " + words[0]
+    return words
 
 
 class WordEncoder:
     """Encodes texts as little-endian ids by joining the ids of their words.
 
-    ``encode_words`` turns a list of words into lists of ids. A closing mark after a letter always starts a
-    token, so a word and its marks are encoded apart. Words up to LONG_WORD characters are remembered,
-    about CACHED_WORDS of them; longer ones are encoded each time.
+    ``encode_words`` turns a list of words into lists of ids. If ``spaced``, words are known without the space before
+    them, and a space in front marks those that have none. A closing mark after a letter always starts a token, so
+    a word and its marks are encoded apart. Words up to LONG_WORD characters are remembered, about CACHED_WORDS of
+    them; longer ones are encoded each time.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]],
-                 cut: Callable[[str], list[str]], dtype: str):
-        self.encode_words, self.cut, self.dtype = encode_words, cut, dtype
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]], spaced: bool, dtype: str):
+        self.encode_words, self.spaced, self.code = encode_words, spaced, np.dtype(dtype).char
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text as bytes; null counts as empty."""
-        cut = [self.cut(text) if text else [] for text in texts]
+        cut = cut_spaced if self.spaced else cut_words
+        texts = [cut(text) if text else [] for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         known = self.known
-        new = set().union(*cut) - known.keys()
-        marked = {word: (stem, word[len(stem):]) for word in new
-                  if len(stem := word.rstrip(CLOSING_MARKS)) < len(word) and stem[-1:].lower().isalpha()}
-        parts = list((new - marked.keys()).union(*marked.values()) - known.keys())
-        known.update((part, np.asarray(ids, self.dtype).tobytes()) for part, ids in zip(parts, self.encode_words(parts)))
-        known.update((word, known[stem] + known[marks]) for word, (stem, marks) in marked.items())
-        out = [b"".join(map(known.__getitem__, words)) for words in cut]
-        for word in [*new, *parts]:
-            if len(word) > LONG_WORD:
-                known.pop(word, None)
+        new, marked = set().union(*texts) - known.keys(), []
+        parts, no_space = set(), " " if self.spaced else ""
+        for word in new:
+            stem = word.rstrip(CLOSING_MARKS)
+            if stem != word and stem[-1:].lower().isalpha():
+                marks = no_space + word[len(stem):]
+                marked.append((word, stem, marks))
+                parts |= {stem, marks}
+            else:
+                parts.add(word)
+        parts = list(parts - known.keys())
+        written = [part[1:] if part.startswith(" ") else " " + part for part in parts] if self.spaced else parts
+        known.update((part, pack(f"<{len(ids)}{self.code}", *ids)) for part, ids in zip(parts, self.encode_words(written)))
+        known.update((word, known[stem] + known[marks]) for word, stem, marks in marked)
+        out = [b"".join(map(known.__getitem__, words)) for words in texts]
+        for word in [word for words in (new, parts) for word in words if len(word) > LONG_WORD]:
+            known.pop(word, None)
         return out
 
 
-@lru_cache(maxsize=2)
 def word_encoder(tokenizer_json: str, dtype: str = "<u4") -> WordEncoder:
-    """One encoder per worker process and tokenizer; special tokens' strings in a text are ordinary text.
+    """One encoder per worker process and tokenizer, kept for the tasks of a stage.
 
-    Words of composed letters need no normalizing or splitting, so they go straight to the file's merge model.
+    Special tokens' strings in a text are ordinary text.
     """
+    return kept_for_stage((tokenizer_json, dtype), lambda: new_word_encoder(tokenizer_json, dtype))
+
+
+def new_word_encoder(tokenizer_json: str, dtype: str) -> WordEncoder:
+    """Words of composed letters need no normalizing or splitting, so they go straight to the file's merge model."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
     model_only = Tokenizer.from_str(json.dumps(
         json.loads(tokenizer_json) | {"normalizer": None, "pre_tokenizer": None, "added_tokens": []}))
     lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
-    keeps_space = bool(tokenizer.encode(" ", add_special_tokens=False).ids)
-
-    def encode_words(words: list[str]) -> Iterable[list[int]]:
-        plain = [word.removeprefix(" ").isalpha() and (word.isascii() or max(word) < "\u0130") for word in words]
-        letters = [(word.lower() if lowers else word).encode().decode("latin-1").translate(BYTE_LETTERS)
-                   for word in compress(words, plain)]
-        others = [word for word, is_plain in zip(words, plain) if not is_plain]
-        ids = [(e.ids for e in t.encode_batch_fast(w, add_special_tokens=False))
-               for t, w in ((tokenizer, others), (model_only, letters))]
-        return (next(ids[is_plain]) for is_plain in plain)
-
-    return WordEncoder(encode_words, cut_spaced if keeps_space else cut_words, dtype)
+
+    def encode_words(words: list[str]) -> list[list[int]]:
+        plain, others, ids = [], [], [[]] * len(words)
+        for i, word in enumerate(words):
+            letters = word.removeprefix(" ").isalpha() and (word.isascii() or max(word) < "\u0130")
+            (plain if letters else others).append(i)
+        spelled = [(words[i].lower() if lowers else words[i]).encode().decode("latin-1").translate(BYTE_LETTERS) for i in plain]
+        for at, texts, model in ((plain, spelled, model_only), (others, [words[i] for i in others], tokenizer)):
+            for i, encoding in zip(at, model.encode_batch_fast(texts, add_special_tokens=False)):
+                ids[i] = encoding.ids
+        return ids
+
+    return WordEncoder(encode_words, bool(tokenizer.encode(" ", add_special_tokens=False).ids), dtype)
 
 
 def id_type(tokenizer_json: str, *more_ids: int) -> str:
