@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from pricebook.functions.columns import MEASURES, utc_date
 from pricebook.operators import bars as B
-from pricebook.schemas import SEARCHED_TICKERS
+from pricebook.operators import moments as M
+from pricebook.schemas import RETURN_MOMENTS, SEARCHED_TICKERS
 from pricebook.session import fresh_folder, path_exists
 from pricebook.sources import price_table as PT
 from pricebook.sources import tables as T
@@ -94,6 +95,33 @@ def apply_new_landings_job(spark: SparkSession, root: str, feed: DataFrame, tick
     return plan
 
 
+def refresh_ticker_stats_job(spark: SparkSession, root: str, landed: DataFrame) -> DataFrame:
+    """Bring the stored moments of returns up to date after ``landed`` rows were merged; returns every ticker's statistics.
+
+    Only tickers with landed bars are worked out again, each from the first month touched, and only those months of
+    the price table are read. A correction of an old bar restarts its ticker there. Repeating it changes nothing.
+    """
+    path = f"{root}/return_moments"
+    moments = T.read_replaced(spark, path, RETURN_MOMENTS)
+    starts = T.stored(M.restart_months(B.keep_completed_bars(landed)), "restart-months")
+    first = starts.agg(F.min("start")).first()[0]
+    if first is not None:
+        touched = PT.read_price_table(spark, f"{root}/prices").where(F.col("month") >= F.lit(first)).join(starts, "ticker")
+        fresh = M.month_moments(B.clean_prices(touched.where("date >= start")), M.closes_before(moments, starts))
+        kept = moments.join(starts, "ticker", "left").where("start is null or month < start")
+        moments = T.replace_table(kept.select(fresh.columns).unionByName(fresh), path)
+    return M.merged_stats(moments)
+
+
+def refresh_ticker_stats(spark: SparkSession, tables_dir: str, recent_days: int = 7) -> DataFrame:
+    """Statistics of every ticker after two runs on one warehouse: all landings up to the last days, then the others."""
+    root = fresh_folder(spark, "moments")
+    for landed in split_by_landing(T.bar_feed(spark, tables_dir), recent_days):
+        PT.merge_into_price_table(spark, f"{root}/prices", B.price_rows(landed))
+        stats = refresh_ticker_stats_job(spark, root, landed)
+    return stats
+
+
 def split_by_landing(feed: DataFrame, recent_days: int) -> tuple[DataFrame, DataFrame]:
     """Rows landed before the last ``recent_days`` days of the feed, and the others."""
     landed_day = utc_date("landed_at")

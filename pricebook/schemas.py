@@ -65,6 +65,12 @@ INSTRUMENTS = _struct(
     [(c, StringType()) for c in ["ticker", "company", "region", "sector", "industry", "exchange"]]
 )
 
+# Mergeable moments of a ticker's returns in one month, with its last close.
+RETURN_MOMENTS = _struct(
+    [("ticker", StringType()), ("month", DateType()), ("n", LongType())]
+    + [(c, DoubleType()) for c in ["mean", "squares", "log_sum", "last_close"]]
+)
+
 SEARCHED_TICKERS = _struct([("ticker", StringType())])
 
 TRACKED_TICKERS = _struct([("list_name", StringType()), ("ticker", StringType()), ("added_at", TimestampType())])

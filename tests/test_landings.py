@@ -4,6 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from pricebook.operators import bars as B
+from pricebook.operators import risk as R
+from pricebook.plans import analytics_sql
 from pricebook.plans import landings as N
 from pricebook.schemas import BAR_FEED
 from pricebook.session import path_exists
@@ -12,6 +17,8 @@ from pricebook.sources import price_table as PT
 from pricebook.sources import tables as T
 from pricebook.streaming import bars as S
 
+from compare import assert_same_rows
+
 
 def bar(batch, landed, ticker, date, close, volume=1):
     values = {"batch_id": batch, "landed_at": dt.datetime.fromisoformat(landed), "ticker": ticker,
@@ -89,3 +96,26 @@ def test_streams_read_a_file_and_a_folder_alike(spark, sf0001, scratch):
         S.stream_quarantine_bars(S.landed_bar_stream(spark, path), f"{scratch}/q{i}", f"{scratch}/c{i}").awaitTermination()
         counts.append(spark.read.schema(S.quarantined_schema()).parquet(f"{scratch}/q{i}").count())
     assert counts[0] == counts[1] > 0
+
+
+def test_merged_statistics_match_reference_sql(spark, sf001, odd):
+    for tables_dir in (sf001, odd):
+        assert_same_rows(N.refresh_ticker_stats(spark, tables_dir), tables_dir, analytics_sql.TICKER_STATS)
+
+
+def test_a_correction_restarts_its_ticker_where_it_lands(spark, scratch):
+    days = [dt.date(2025, 11, 3) + dt.timedelta(days=9 * i) for i in range(12)]
+    landed = [(1, dt.datetime(2026, 3, 1), t, d, 10.0 + i + len(t) * (i % 3)) for t in ("A", "BB") for i, d in enumerate(days)]
+    # Made-up corrections: a close in the middle of the history, one that takes a month's only close away, and a first bar.
+    later = [(2, dt.datetime(2026, 3, 2), "A", days[4], 99.0), (2, dt.datetime(2026, 3, 2), "A", days[0], None), (2, dt.datetime(2026, 3, 2), "C", days[5], 5.0)]
+
+    def feed(rows):
+        return spark.createDataFrame([(b, at, t, d, 1.0, None, None, c, 1, None, None) for b, at, t, d, c in rows], BAR_FEED)
+
+    for rows in (landed, later, later):
+        PT.merge_into_price_table(spark, f"{scratch}/prices", B.price_rows(feed(rows)))
+        found = N.refresh_ticker_stats_job(spark, scratch, feed(rows)).collect()
+    prices = B.clean_prices(PT.read_price_table(spark, f"{scratch}/prices"))
+    expected = {r.ticker: r for r in R.ticker_stats(B.daily_returns(prices)).collect()}
+    assert {r.ticker for r in found} == expected.keys() == {"A", "BB"}
+    assert all(r[c] == pytest.approx(expected[r.ticker][c]) for r in found for c in r.asDict() if c != "ticker")
