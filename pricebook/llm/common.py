@@ -88,9 +88,9 @@ def drop_repeated_rows(docs: DataFrame) -> tuple[DataFrame, bool]:
         return docs, False
     others = [c for c in docs.columns if c not in ("text", "doc_id")]
     last = stored(docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id", "text").agg(
-        F.max(F.struct(F.lit(0).alias("first"), *others)).alias("row")), "repeated-rows")
+        F.max(F.struct(F.lit(0).alias("c"), *(F.col(c).alias(f"c{i}") for i, c in enumerate(others)))).alias("row")), "repeated-rows")
     shared = not last.groupBy("doc_id").count().where("count > 1").isEmpty()
-    rows = last.select("doc_id", "text", *(F.col("row")[c].alias(c) for c in others))
+    rows = last.select("doc_id", "text", *(F.col("row")[f"c{i}"].alias(c) for i, c in enumerate(others)))
     return docs.join(repeated, "doc_id", "left_anti").unionByName(rows).select(docs.columns), shared
 
 
@@ -101,7 +101,8 @@ def drop_copies(docs: DataFrame, find: Callable[[DataFrame], DataFrame], purpose
     """
     docs, shared = drop_repeated_rows(docs)
     key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")) if shared else F.col("doc_id")
-    rows = docs.withColumn("row_key", key)
-    found = find(rows.where("row_key is not null").select(F.col("row_key").alias("doc_id"), "text"))
-    dropped = stored(found.where("not kept").select(F.col("doc_id").alias("row_key")), purpose)
-    return rows.join(sized(dropped, 16), "row_key", "left_anti").select(docs.columns)
+    row_key = "row_key" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    rows = docs.withColumn(row_key, key)
+    found = find(rows.where(F.col(row_key).isNotNull()).select(F.col(row_key).alias("doc_id"), "text"))
+    dropped = stored(found.where("not kept").select(F.col("doc_id").alias(row_key)), purpose)
+    return rows.join(sized(dropped, 16), row_key, "left_anti").select(docs.columns)

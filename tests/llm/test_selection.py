@@ -234,3 +234,11 @@ def test_neighbours_reach_the_wanted_recall(spark):
         assert [(-s, i) for i, s in (got[k] for k in sorted(got))] == sorted((-s, i) for i, s in got.values())
         hits += len(set(best.tolist()) & {i for i, _ in got.values()})
     assert hits >= 0.9 * 20 * len(found)
+
+
+def test_stages_return_clashing_columns_unchanged(spark):
+    rows = [(1, "same text", "a", 7, "x"), (1, "same text", "a", 7, "x"), (2, "Same text", "b", 8, "y"), (3, "other", "c", 9, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, first string, row_key long, `row` string")
+    found = exact_dedup.drop_exact_duplicates(spark, docs, "")
+    assert found.columns == docs.columns and sorted(map(tuple, found.collect())) == rows[2:]
+    assert sorted(map(tuple, near_dedup.drop_near_duplicates(spark, docs, "").collect())) == [rows[0], rows[3]]
