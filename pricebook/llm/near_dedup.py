@@ -7,6 +7,10 @@ the first with one from the second is the key of a table: HALF_KEYS ** 2 tables
 1.  Documents with the same shingle set are one node from here on, so copies cost nothing more.
 2.  Nodes that share a table key and look alike by their sketches are gathered into families.
 3.  Within a family all links are found on the full sets. A family is read in blocks; no pair is written out.
+
+Neither a bucket nor a family has to fit into one task. Texts of a large bucket are dealt into chunks, and what each
+chunk finds to differ is compared across them. A large family's blocks are joined by a few texts that all of them
+compare with; only texts outside the family's largest group then meet the texts of the other blocks.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.llm.common import drop_copies, sized, stored, table, text_slices
@@ -28,7 +32,9 @@ HALF_KEYS = 8
 HALF_KEY_HASHES = 2
 CHECK_HASHES = 32
 ALIKE = 0.55
-LARGE_BUCKET = 4096
+ALIKE_LEADERS = 0.3
+CHUNK_ROWS = 4096
+SHARED_TEXTS = 64
 BLOCK_SHINGLES = 4 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = np.random.default_rng(7).integers(1, 1 << 63, (2, 2 * HALF_KEYS * HALF_KEY_HASHES + CHECK_HASHES)).astype(np.uint64)
@@ -105,11 +111,12 @@ def sketch_batches(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa
             ["doc_id", "n_shingles", "set_key", "first_keys", "second_keys", "marks"])
 
 
-def leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def leaders(batches: Iterable[pa.RecordBatch], least: float = ALIKE) -> Iterator[pa.RecordBatch]:
     """Link the rows of each bucket, which come together, to earlier rows that look alike.
 
     Rows that look like no leader of their bucket become leaders, so memory holds only texts that differ. Rows
     come in the same order in every bucket, so that buckets with nearly the same rows repeat the same links.
+    Leaders of a bucket that is one of several chunks are linked to themselves, for comparison across chunks.
     """
     bucket, leader_ids, leader_marks = None, np.empty(0, np.int64), np.empty((0, SEEDS.shape[1]), np.uint8)
     for batch in batches:
@@ -119,8 +126,8 @@ def leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = np.frombuffer(b"".join(batch["marks"].to_pylist()), np.uint8).reshape(len(nodes), -1)
         starts = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1]])
         first = np.repeat(starts, np.diff(np.r_[starts, len(nodes)]))
-        like_first = (marks == marks[first]).mean(axis=1) >= ALIKE
-        a, b = [nodes[like_first]], [nodes[first[like_first]]]
+        like_first = (marks == marks[first]).mean(axis=1) >= least
+        rows, others = [np.flatnonzero(like_first)], [nodes[first[like_first]]]
         # Most buckets end here. Look closer where a row differs from the first, or the bucket began or ends elsewhere.
         closer = set(np.searchsorted(starts, np.flatnonzero(~like_first), "right") - 1) | {len(starts) - 1}
         closer |= {0} if buckets[0] == bucket else set()
@@ -129,14 +136,44 @@ def leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if buckets[starts[run]] != bucket:
                 bucket, leader_ids, leader_marks = buckets[starts[run]], leader_ids[:0], leader_marks[:0]
             for row in range(starts[run], stops[run]):
-                alike = (leader_marks == marks[row]).mean(axis=1) >= ALIKE
+                alike = (leader_marks == marks[row]).mean(axis=1) >= least
                 if alike.any():
-                    b.append(leader_ids[alike])
-                    a.append(np.full(int(alike.sum()), nodes[row]))
+                    others.append(leader_ids[alike])
+                    rows.append(np.full(int(alike.sum()), row))
                 else:
+                    others.append(nodes[row: row + 1])
+                    rows.append(np.array([row]))
                     leader_ids, leader_marks = np.r_[leader_ids, nodes[row]], np.r_[leader_marks, marks[row: row + 1]]
-        a, b = np.concatenate(a), np.concatenate(b)
-        yield pa.record_batch([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
+        rows, others = np.concatenate(rows), np.concatenate(others)
+        wanted = (nodes[rows] != others) | (batch["chunks"].to_numpy()[rows] > 1)
+        rows, others = rows[wanted], others[wanted]
+        yield pa.record_batch([batch["key"].take(pa.array(rows)), pa.array(nodes[rows]), pa.array(others)], ["key", "a", "b"])
+
+
+def alike_texts(keys: DataFrame, marks: DataFrame) -> DataFrame:
+    """Links (a, b) between nodes that share a table key and look alike; ``keys`` has node and key, ``marks`` node and marks.
+
+    No task reads more than two chunks of a bucket, however many texts share its key.
+    """
+    def linked(rows: DataFrame, least: float) -> DataFrame:
+        return rows.join(marks, "node").select("bucket", "key", "chunks", "node", "marks").repartition("bucket").sortWithinPartitions(
+            "bucket", "node").mapInArrow(partial(leaders, least=least), "key long, a long, b long")
+
+    def with_chunks(rows: DataFrame, fewest: int) -> DataFrame:
+        counts = rows.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= fewest)
+        counts = stored(counts.select("key", F.ceil(F.col("n") / CHUNK_ROWS).alias("chunks")), "key-chunks")
+        return rows.join(sized(counts, 24), "key").withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks"))
+
+    shared = stored(with_chunks(keys, 2).withColumn("bucket", F.xxhash64("key", "chunk")), "shared-keys")
+    found = stored(linked(shared, ALIKE), "alike-texts")
+    heads = found.where("a = b").select("key", F.col("a").alias("node")).distinct()
+    if heads.isEmpty():
+        return found.select("a", "b")
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
+    pairs = with_chunks(heads, 1).withColumn("other", other).select(
+        "node", "key", F.lit(1).cast("long").alias("chunks"),
+        F.xxhash64("key", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("bucket"))
+    return found.unionByName(linked(pairs, ALIKE_LEADERS)).select("a", "b")
 
 
 def family_links(rows: pa.Table, percent: int) -> pa.Table:
@@ -173,8 +210,59 @@ def shingle_batches(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[p
     for rows in text_slices(batches):
         shingles, sizes = shingle_sets(rows["text"], width)
         runs = np.split(shingles, np.cumsum(sizes)[:-1])
-        yield pa.record_batch([rows["node"], rows["family"], rows["blocks"], pa.array([r.tobytes() for r in runs], pa.binary())],
-                              ["node", "family", "blocks", "shingles"])
+        yield pa.record_batch([rows["node"], rows["places"], pa.array([r.tobytes() for r in runs], pa.binary())],
+                              ["node", "places", "shingles"])
+
+
+def numbers_below(n: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+
+
+def exact_components(texts: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
+    """node and component for all nodes of ``families`` (node, family, n_shingles) that have a link; ``texts`` has node and text.
+
+    A family's texts are dealt into blocks, and each block is compared in itself and with a few texts that all
+    blocks of the family share. Of any link still missing, one end lies outside the family's largest component.
+    So only texts outside it are compared with all others.
+    """
+    def compared(rows: DataFrame) -> DataFrame:
+        full = texts.join(sized(rows, 64), "node").select("node", "places", "text").mapInArrow(
+            partial(shingle_batches, width=width), "node long, places array<long>, shingles binary")
+        return full.select("node", "shingles", F.explode("places").alias("place")).groupBy("place").applyInArrow(
+            block_links, "a long, b long")
+
+    def block_links(block: pa.Table) -> pa.Table:
+        return family_links(block, percent)
+
+    def with_parts(rows: DataFrame, purpose: str) -> DataFrame:
+        parts = rows.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias(purpose))
+        return sized(stored(parts, f"family-{purpose}"), 24)
+
+    families = stored(families.join(with_parts(families, "blocks"), "family").withColumn(
+        "block", F.pmod(F.xxhash64("node"), "blocks")), "family-members")
+    large = families.where("blocks > 1")
+    everywhere = large.where(F.col("block") < SHARED_TEXTS).groupBy("family", "block").agg(F.min("node").alias("node"))
+    everywhere = stored(everywhere.select("node", F.lit(True).alias("shared")), "shared-texts")
+    all_blocks = F.transform(numbers_below("blocks"), lambda block: F.xxhash64("family", block))
+    links = stored(compared(stored(families.join(sized(everywhere, 16), "node", "left").select(
+        "node", F.when(F.col("shared"), all_blocks).otherwise(F.array(F.xxhash64("family", "block"))).alias("places")),
+        "block-places")), "block-links")
+    components = stored(connected_components(links), "block-components")
+    if large.isEmpty():
+        return components
+
+    large = stored(large.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")), "large-families")
+    largest = stored(large.groupBy("family", "component").count().groupBy("family").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest")), "largest-components")
+    outside = stored(large.join(sized(largest, 16), "family").where("component <> largest").drop("largest"), "outside-texts")
+    if outside.isEmpty():
+        return components
+    parts = with_parts(outside, "parts")
+    every_part = F.transform(numbers_below("parts"), lambda part: F.xxhash64("family", "block", part))
+    every_block = F.transform(numbers_below("blocks"), lambda block: F.xxhash64("family", block, F.pmod(F.xxhash64("node"), "parts")))
+    places = stored(large.join(parts, "family").select("node", every_part.alias("places")).unionByName(
+        outside.join(parts, "family").select("node", every_block.alias("places"))), "outside-places")
+    return connected_components(links.unionByName(compared(places)))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -197,32 +285,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     firsts = sets.select("node", "second_keys", F.posexplode("first_keys").alias("i", "first"))
     keys = firsts.select("node", "i", "first", F.posexplode("second_keys").alias("j", "second")).select(
         "node", F.xxhash64("i", "first", "j", "second").alias("key"))
-    shared = keys.groupBy("key").count().where("count > 1")
-    # A large bucket is parted by one more minhash for each factor of 256: near-duplicates mostly stay together.
-    more = F.when(F.col("count") > LARGE_BUCKET, F.ceil(F.log(256.0, F.col("count") / LARGE_BUCKET))).otherwise(0)
-    at = F.pmod("key", F.lit(CHECK_HASHES - 8)) + 2 * HALF_KEYS * HALF_KEY_HASHES + 1
-    members = stored(keys.join(shared, "key"), "shared-keys").join(sets.select("node", "marks"), "node").select(
-        F.xxhash64("key", F.substring("marks", at.cast("int"), more.cast("int"))).alias("bucket"), "node", "marks")
-    alike = members.repartition("bucket").sortWithinPartitions("bucket", "node").mapInArrow(
-        leaders, "a long, b long")
-    families = connected_components(alike).withColumnRenamed("component", "family")
-
+    families = connected_components(alike_texts(keys, sets.select("node", "marks"))).withColumnRenamed("component", "family")
     families = stored(families.join(sets.select("node", "n_shingles"), "node"), "families")
-    blocks = stored(families.groupBy("family").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks")), "family-blocks")
-    families = stored(families.join(sized(blocks, 24), "family").select("node", "family", "blocks"), "family-members")
-    texts = rows.withColumnRenamed("doc_id", "node").join(sized(families, 32), "node")
-    full = texts.select("node", "family", "blocks", "text").mapInArrow(
-        partial(shingle_batches, width=width), "node long, family long, blocks long, shingles binary")
-    own = F.pmod(F.xxhash64("node"), "blocks")
-    dealt = full.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "node", "shingles", "family", F.least(own, "other").alias("one"), F.greatest(own, "other").alias("two"))
-
-    def block_links(block: pa.Table) -> pa.Table:
-        return family_links(block, percent)
-
-    links = dealt.groupBy("family", "one", "two").applyInArrow(block_links, "a long, b long")
-    components = connected_components(links)
+    components = exact_components(rows.withColumnRenamed("doc_id", "node"), families, width, percent)
 
     by_set = stored(sets.select("set_key", "node", "copies").join(components, "node", "left")
                     .where("copies > 1 or component is not null")

@@ -91,6 +91,22 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_a_large_bucket_and_family_are_split_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CHUNK_ROWS", 16)
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 1500)
+    monkeypatch.setattr(near_dedup, "SHARED_TEXTS", 2)
+    rng, texts = random.Random(8), []
+    passage = sentence(rng, 60)  # shared by texts that are no copies of each other
+    for base in range(3):
+        words = sentence(rng, 90).split()
+        for copy in range(50):  # each copy differs a little from the one before, so the first and the last are far apart
+            words[rng.randrange(90)] = f"edit{base}x{copy}"
+            texts.append((base * 100 + copy, " ".join(words)))
+    texts += [(1000 + i, f"{passage} {sentence(rng, 25)}") for i in range(60)]
+    rows = near_dedup.near_duplicates(documents(spark, texts), width=4).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_components(texts, 4)
+
+
 def test_components_follow_long_chains(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, 102), (101, 102), (7, 7), (5, 6)]
     rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
