@@ -1,9 +1,10 @@
-"""Realized gains, drawdowns, index comparison, risk contributions and regional markets over a folder of stored tables."""
+"""Realized gains, drawdowns, statements, comparisons with indices and markets, and sources of risk and return over a folder of stored tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricebook.operators import accounts as C
 from pricebook.operators import bars as B
 from pricebook.operators import lots as L
 from pricebook.operators import performance as X
@@ -64,3 +65,20 @@ def regional_market_performance(spark: SparkSession, tables_dir: str) -> DataFra
 def regional_market_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk-return profile of each regional market."""
     return X.regional_market_stats(regional_market_performance(spark, tables_dir))
+
+
+def account_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly statement of each component: opening value, money paid in, gain and closing value."""
+    return C.account_statement(T.stored(C.payments(A.running_cost(spark, tables_dir)), "payments"))
+
+
+def money_weighted_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yearly return that the money in each component, and in all together, earned."""
+    return C.money_weighted_returns(T.stored(C.payments(A.running_cost(spark, tables_dir)), "payments"))
+
+
+def return_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which regions and sectors earned the portfolio's return each day."""
+    holdings = T.stored(A.running_cost(spark, tables_dir), "holdings")
+    totals = T.stored(P.portfolio_totals(holdings), "totals")
+    return C.return_attribution(holdings, totals, C.ticker_sectors(UV.insert_new_instruments(spark, tables_dir)))

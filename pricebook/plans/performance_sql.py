@@ -102,3 +102,24 @@ parts AS (
 )
 SELECT ticker, s.value_share, risk_share, risk_share * volatility AS volatility_contribution
 FROM shares s LEFT JOIN parts USING (ticker)"""
+
+
+ACCOUNT_STATEMENT = "WITH " + ",".join(_HOLDINGS) + """,
+paid AS (
+  SELECT ticker, date, coalesce(market_value, 0) AS market_value,
+         close * CAST(coalesce(position, 0) - coalesce(lag(position) OVER (PARTITION BY ticker ORDER BY date), 0) AS DOUBLE) AS paid
+  FROM holdings
+),
+months AS (
+  SELECT ticker, CAST(unnest(generate_series(date_trunc('month', min(date)),
+         (SELECT date_trunc('month', max(date)) FROM holdings), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM holdings GROUP BY ticker
+),
+closing AS (
+  SELECT ticker, month,
+         (SELECT arg_max(market_value, date) FROM paid p WHERE p.ticker = m.ticker AND p.date < month + INTERVAL 1 MONTH) AS closing_value,
+         coalesce((SELECT arg_max(market_value, date) FROM paid p WHERE p.ticker = m.ticker AND p.date < month), 0) AS opening_value,
+         coalesce((SELECT sum(paid) FROM paid p WHERE p.ticker = m.ticker AND date_trunc('month', p.date) = month), 0) AS paid_in
+  FROM months m
+)
+SELECT ticker, month, opening_value, paid_in, closing_value - opening_value - paid_in AS gain, closing_value FROM closing"""
