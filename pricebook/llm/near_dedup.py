@@ -271,7 +271,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Documents are linked if their shingle sets (``width`` words) overlap in at least ``percent`` of their union.
     component_id is the smallest doc_id reachable over links, and that document is kept. Null or empty texts are
     linked with nothing. Rows that repeat a doc_id share its component; a row without doc_id is never kept.
-    The exact step decides every link; a link at the threshold reaches it with a probability of 0.999 or more.
+    The exact step decides every link; a link at the threshold reaches it with a probability of 0.999 or more, but
+    for texts that only share keys of more than CHUNK_ROWS texts: those are found through texts that resemble both.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketches = stored(rows.mapInArrow(partial(sketch_batches, width=width),
