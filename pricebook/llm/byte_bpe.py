@@ -3,6 +3,7 @@
 A piece of text is a linked list of byte runs. Each neighbouring pair that a merge can join waits in the
 bucket of its rank. A two-level bitmap over the ranks finds the lowest filled bucket by its first set bit, so
 a step costs the same for ten bytes or ten million. Entries whose pair has changed since are skipped.
+Short pieces share one queue, so that a bucket found once serves all of them.
 """
 
 from __future__ import annotations
@@ -22,70 +23,96 @@ from pricebook.llm.common import kept_for_stage, table, text_slices
 from pricebook.llm.tokens import WordEncoder, tokenizer_file
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BARRIER = b"\xff"  # never part of UTF-8 text
+MERGED = -2
+SHARED_BYTES = 1 << 12
 
 
-def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one piece of text: always join the lowest-ranked pair, the leftmost of equal ones.
+def read_ranks(rank_file: str) -> dict[bytes, int]:
+    """Ranks from the text of a rank file: a base64 token and its rank on each line."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(str.split, rank_file.splitlines())}
 
-    ``buckets`` hold the starts of waiting pairs by rank, ``marks`` a bit for each filled bucket of 256 ranks, and
-    ``filled`` a bit for each such word of marks.
+
+class RankQueue:
+    """Merges pieces of UTF-8 text by the ranks of a rank file.
+
+    All pieces of a call share one queue. They stand in one row of bytes between BARRIERs, which no token holds, so
+    that no pair reaches across two pieces.
     """
-    if (whole := ranks.get(piece)) is not None:
-        return [whole]
-    size = len(piece)
-    ends, before, pairs = list(range(1, size + 1)), list(range(-1, size)), [None] * size
-    buckets: dict[int, list[int]] = {}
-    marks: dict[int, int] = {}
-    filled, changed = 0, range(size - 1)
-    while True:
-        for start in changed:
-            middle = ends[start]
-            rank = pairs[start] = ranks.get(piece[start: ends[middle]]) if middle < size else None
-            if rank is None:
-                continue
-            if bucket := buckets.get(rank):
-                heappush(bucket, start)
-                continue
-            buckets[rank] = [start]
-            word = rank >> 8
-            marks[word] = marks.get(word, 0) | 1 << (rank & 255)
-            filled |= 1 << word
+
+    def __init__(self, rank_file: str):
+        self.ranks = {token: rank for token, rank in read_ranks(rank_file).items() if BARRIER not in token}
+        self.byte_ids, self.pair_ranks = np.full(1 << 8, -1), np.full(1 << 16, -1)
+        for token, rank in self.ranks.items():
+            if len(token) <= 2:
+                (self.byte_ids if len(token) == 1 else self.pair_ranks)[int.from_bytes(token)] = rank
+
+    def merge(self, pieces: list[bytes]) -> list[list[int]]:
+        """Ids of each piece: always join the lowest-ranked pair, the leftmost of equal ones.
+
+        ``buckets`` hold the starts of waiting pairs by rank, ``marks`` a bit for each bucket in use of 256 ranks, and
+        ``filled`` a bit for each such word of marks.
+        """
+        text, find = b"".join(BARRIER + piece for piece in pieces) + BARRIER, self.ranks.get
+        size, codes = len(text), np.frombuffer(text, np.uint8).astype(np.int64)
+        ends, before, ids = list(range(1, size + 1)), list(range(-1, size)), self.byte_ids[codes].tolist()
+        first_pairs = self.pair_ranks[codes[:-1] << 8 | codes[1:]]
+        pairs = first_pairs.tolist()
+        buckets: dict[int, list[int]] = {}
+        for start in np.flatnonzero(first_pairs >= 0).tolist():
+            buckets.setdefault(pairs[start], []).append(start)
+        marks: dict[int, int] = {}
+        for rank in buckets:
+            marks[rank >> 8] = marks.get(rank >> 8, 0) | 1 << (rank & 255)
+        filled = sum(1 << word for word in marks)
         while filled:
             word = (filled & -filled).bit_length() - 1
             found = marks[word]
             rank = word << 8 | (found & -found).bit_length() - 1
-            bucket = buckets[rank]
-            start = heappop(bucket)
+            bucket, lowest = buckets[rank], rank
+            while bucket and lowest == rank:
+                start = heappop(bucket)
+                if pairs[start] != rank:
+                    continue
+                middle = ends[start]
+                end = ends[start] = ends[middle]
+                before[end], ids[start], ids[middle], pairs[middle] = start, rank, MERGED, -1
+                left = before[start]
+                for first, last in ((start, ends[end]), (left, end)):
+                    new = pairs[first] = find(text[first: last], -1)
+                    if new < 0:
+                        continue
+                    if new in buckets:
+                        heappush(buckets[new], first)
+                        continue
+                    buckets[new] = [first]
+                    marks[new >> 8] = marks.get(new >> 8, 0) | 1 << (new & 255)
+                    filled |= 1 << (new >> 8)
+                    lowest = min(lowest, new)
             if not bucket:
-                marks[word] = found = found & (found - 1)
-                if not found:
-                    filled &= filled - 1
-            if pairs[start] == rank:
-                break
-        else:
-            break
-        middle = ends[start]
-        end = ends[start] = ends[middle]
-        pairs[middle], before[end] = None, start
-        changed = (start, before[start]) if start else (start,)
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start: ends[start]]])
-        start = ends[start]
-    return ids
-
-
-def read_ranks(rank_file: str) -> dict[bytes, int]:
-    """Ranks from the text of a rank file: a base64 token and its rank on each line."""
-    return {base64.b64decode(token): int(rank) for token, rank in map(str.split, rank_file.splitlines())}
+                del buckets[rank]
+                marks[word] &= ~(1 << (rank & 255))
+                if not marks[word]:
+                    filled &= ~(1 << word)
+        left_ids = [i for i in ids if i != MERGED]
+        stops = [at for at, i in enumerate(left_ids) if i < 0]
+        return [left_ids[start + 1: stop] for start, stop in zip(stops, stops[1:])]
 
 
 def rank_encoder(rank_file: str, pattern: str) -> WordEncoder:
-    ranks, split = read_ranks(rank_file), regex.compile(pattern)
+    queue, split = RankQueue(rank_file), regex.compile(pattern)
+    ranks = queue.ranks
 
     def encode_words(words: list[str]) -> Iterator[list[int]]:
-        for word in words:
-            yield [i for piece in split.findall(word) for i in merge_bytes(piece.encode(), ranks)]
+        cut = [[piece.encode() for piece in split.findall(word)] for word in words]
+        known = {piece: [ranks[piece]] if piece in ranks else None for pieces in cut for piece in pieces}
+        new = [piece for piece, ids in known.items() if ids is None]
+        group = np.cumsum([len(piece) for piece in new]) // SHARED_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(new)]
+        for start, end in zip(cuts, cuts[1:]):
+            known.update(zip(new[start: end], queue.merge(new[start: end])))
+        for pieces in cut:
+            yield known[pieces[0]] if len(pieces) == 1 else [i for piece in pieces for i in known[piece]]
 
     return WordEncoder(encode_words, True, "<i4")
 

@@ -110,22 +110,24 @@ def test_rank_queue_encodes_as_the_library(spark, docs):
 
 
 @lru_cache
-def rank_table():
-    return byte_bpe.read_ranks(tokenizer_file(RANKS))
+def rank_queue():
+    return byte_bpe.RankQueue(tokenizer_file(RANKS))
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.text(alphabet="abcehinorst", min_size=1, max_size=200))
-def test_merges_take_the_leftmost_of_equal_ranks(word):
-    ranks = rank_table()
-    parts = [word[i: i + 1].encode() for i in range(len(word))]
-    while True:
-        joined = [(ranks.get(a + b, 1 << 30), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
-        if not joined or min(joined)[0] == 1 << 30:
-            break
-        i = min(joined)[1]
-        parts[i: i + 2] = [parts[i] + parts[i + 1]]
-    assert byte_bpe.merge_bytes(word.encode(), ranks) == [ranks[p] for p in parts]
+@given(st.lists(st.text(alphabet="abcehinorst\u00e9", max_size=100), max_size=5))
+def test_merges_take_the_leftmost_of_equal_ranks(words):
+    ranks, expected = rank_queue().ranks, []
+    for word in map(str.encode, words):
+        parts = [word[i: i + 1] for i in range(len(word))]
+        while True:
+            joined = [(ranks.get(a + b, 1 << 30), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
+            if not joined or min(joined)[0] == 1 << 30:
+                break
+            i = min(joined)[1]
+            parts[i: i + 2] = [parts[i] + parts[i + 1]]
+        expected.append([ranks[p] for p in parts])
+    assert rank_queue().merge([word.encode() for word in words]) == expected
 
 
 def test_pieces_are_packed_whole_and_without_gaps(docs):
