@@ -10,6 +10,7 @@ from pricebook.operators import lots as L
 from pricebook.operators import performance as X
 from pricebook.operators import portfolio as P
 from pricebook.operators import risk as R
+from pricebook.operators import weights as W
 from pricebook.plans import analytics as A
 from pricebook.plans import universe as UV
 from pricebook.sources import tables as T
@@ -46,13 +47,23 @@ def index_relative_performance(spark: SparkSession, tables_dir: str) -> DataFram
     return X.index_relative_performance(performance, totals, indices, B.clean_prices(B.price_rows(feed)))
 
 
-def risk_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each open position's part in the risk of today's portfolio."""
+def _open_positions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Shares of the open positions, their daily returns, and the portfolio's performance."""
     holdings, _, performance = _daily(spark, tables_dir)
     shares = T.stored(R.allocation_shares(P.latest_holdings(holdings)), "shares")
     feed = T.bar_feed(spark, tables_dir).join(shares, "ticker", "left_semi")
-    returns = B.daily_returns(B.clean_prices(B.price_rows(feed)))
-    return X.risk_contributions(shares, returns, performance)
+    return shares, B.daily_returns(B.clean_prices(B.price_rows(feed))), performance
+
+
+def risk_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each open position's part in the risk of today's portfolio."""
+    return X.risk_contributions(*_open_positions(spark, tables_dir))
+
+
+def lowest_risk_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mix of the open positions with the lowest volatility, and what to buy and sell to get there."""
+    shares, returns, performance = _open_positions(spark, tables_dir)
+    return W.lowest_risk_weights(shares, T.stored(returns, "returns"), T.stored(performance, "performance"))
 
 
 def regional_market_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
