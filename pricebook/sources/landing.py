@@ -67,12 +67,15 @@ def read_landing_csv(spark: SparkSession, root: str) -> DataFrame:
     """Scan every landed batch with the fixed nine-column schema.
 
     The header row is skipped; values beyond the ninth are ignored; a field
-    that is empty or does not convert is NULL. batch_id comes from the folder.
+    that is empty or does not convert is NULL. batch_id comes from the folder. Of several
+    folders of a batch the newest counts; it is found from the listing of files, not their content.
     """
     raw = spark.read.schema(LANDED_SCHEMA).options(**READ_OPTIONS).csv(root)
     batch_id = F.regexp_extract(F.col(BATCH_FOLDER), r"^(-?[0-9]+)_", 1).cast(LongType())
-    landed = F.struct(F.col("_metadata.file_modification_time"), F.col(BATCH_FOLDER))
-    newest = raw.groupBy(batch_id.alias("id")).agg(F.max(landed)[BATCH_FOLDER].alias(BATCH_FOLDER)).select(BATCH_FOLDER)
+    files = spark.read.format("binaryFile").load(root).select(
+        "modificationTime", F.regexp_extract("path", f"/{BATCH_FOLDER}=([^/]+)/", 1).alias(BATCH_FOLDER))
+    landed = F.struct("modificationTime", BATCH_FOLDER)
+    newest = files.groupBy(batch_id.alias("id")).agg(F.max(landed)[BATCH_FOLDER].alias(BATCH_FOLDER)).select(BATCH_FOLDER)
     columns = [F.when(F.col(name) != EMPTY_TEXT, F.col(name)).when(F.col(name).isNotNull(), F.lit("")).alias(name)
                if BATCH[name].dataType == StringType() else name for name, _ in BAR_COLUMNS]
     return raw.join(newest, BATCH_FOLDER, "left_semi").select(batch_id.alias("batch_id"), *columns)

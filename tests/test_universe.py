@@ -12,6 +12,7 @@ from pricebook.operators import universe as V
 from pricebook.plans import universe as U
 from pricebook.plans import universe_sql as S
 from pricebook.sources import pages as G
+from pricebook.sources import tables as T
 from pricebook.sources.pages import parse_constituents
 
 from compare import assert_same_rows
@@ -149,3 +150,18 @@ def test_constituent_changes_replay_to_latest_set(spark, sf001):
 def test_style_and_script_text_is_not_visible():
     page = '<table id="constituents"><tr><th>Symbol</th></tr><tr><td><style>.x{a:b}</style>AAA<script>f()</script></td></tr></table>'
     assert parse_constituents(page, "UK") == (["Symbol"], [{"Symbol": "AAA"}])
+
+
+def test_tickers_of_several_regions(spark, sf001):
+    regions, listings = {}, {}
+    for r in U.build_instruments(spark, sf001).collect():
+        regions.setdefault(r.ticker, set()).add(r.region)
+        listings[r.ticker] = listings.get(r.ticker, 0) + 1
+    expected = {t: (sorted(found), listings[t]) for t, found in regions.items() if len(found) > 1}
+    assert expected and {r.ticker: (r.regions, r.listings) for r in U.region_overlap(spark, sf001).collect()} == expected
+
+
+def test_the_universe_grows_by_the_resolved_tickers(spark, sf001):
+    old = {r.ticker for r in T.tracked_tickers(spark, sf001).where("list_name = 'all'").collect()}
+    new = {r.ticker for r in U.build_instruments(spark, sf001).select("ticker").collect()}
+    assert [r.ticker for r in U.extend_universe(spark, sf001).collect()] == sorted((old | new) - {None})
