@@ -97,6 +97,14 @@ def test_landing_csv_round_trip_with_quotes(spark, scratch):
     assert glob.glob(f"{scratch}/batch=1_2024-01-02_2024-01-02/*.csv")
 
 
+def test_a_batch_landed_again_counts_with_its_newest_folder(spark, scratch):
+    schema = ("batch_id long, landed_at timestamp, ticker string, date date, open double, high double, low double, "
+              "close double, volume long, dividends double, stock_splits double")
+    for batch, day in ((1, 2), (2, 2), (1, 3)):  # made-up bars
+        L.write_landing_csv(spark.createDataFrame([(batch, None, "A", dt.date(2024, 1, day), *[1.0] * 4, 1, 0.0, 0.0)], schema), scratch)
+    assert sorted((r.batch_id, r.date.day) for r in L.read_landing_csv(spark, scratch).collect()) == [(1, 3), (2, 2)]
+
+
 def test_interrupted_merge_resumes_from_staged_months(spark, odd, scratch):
     feed = T.bar_feed(spark, odd)
     table, staging = f"{scratch}/prices", f"{scratch}/staging"
