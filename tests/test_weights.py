@@ -59,3 +59,21 @@ def test_young_positions_stay_as_they_are(spark):
         "OLD": (True, 1.0, 0.0), "NEW": (False, None, None), "NONE": (False, None, None)}
     few = W.lowest_risk_weights(shares, returns, spark.createDataFrame([(dates[1],)], "date date")).collect()
     assert {(r.ticker, r.is_free, r.target_share) for r in few} == {("OLD", True, None), ("NEW", False, None), ("NONE", False, None)}
+
+
+def test_many_positions_are_judged_in_small_working_sets(spark, monkeypatch):
+    days, size = 60, 40
+    values = np.random.default_rng(5).normal(size=(days, size)) * np.linspace(1, 4, size) + np.random.default_rng(6).normal(size=(days, 1))
+    dates = [dt.date(2024, 1, 1) + dt.timedelta(days=n) for n in range(days)]
+    tickers = [f"T{i:02d}" for i in range(size)]
+    returns = spark.createDataFrame([(t, d, float(values[n, i])) for n, d in enumerate(dates) for i, t in enumerate(tickers)],
+                                    "ticker string, date date, return double")
+    shares = spark.createDataFrame([(t, 1.0) for t in tickers], "ticker string, market_value double")
+    sizes, covariances = [], W.covariances
+    monkeypatch.setattr(W, "BATCH", 6)
+    monkeypatch.setattr(W, "covariances", lambda daily, chosen, n: sizes.append(len(chosen)) or covariances(daily, chosen, n))
+    rows = {r.ticker: r for r in W.lowest_risk_weights(shares, returns, spark.createDataFrame([(d,) for d in dates], "date date")).collect()}
+    mix = values @ [rows[t].target_share for t in tickers]
+    assert all(np.cov(values[:, i], mix)[0, 1] >= 0.999 * mix.var(ddof=1) for i in range(size))
+    assert sum(r.target_share for r in rows.values()) == pytest.approx(1)
+    assert len(sizes) > 1 and max(sizes) < size
