@@ -256,7 +256,7 @@ def incremental_publish_job(spark: SparkSession, root: str, new_landings: DataFr
     ledger_text = new_ledger if new_ledger is not None else old_ledger
     touched = _write(touched_tickers(new_landings, old_ledger, ledger_text), f"{run}/touched")
 
-    PT.merge_into_price_table(spark, f"{root}/prices", B.price_rows(new_landings))
+    PT.merge_into_price_table(spark, f"{root}/prices", B.landed_versions(new_landings))
     if new_ledger is not None:
         T.replace_table(new_ledger, f"{root}/ledger")
 

@@ -34,15 +34,17 @@ def applied_landings(spark: SparkSession, root: str) -> DataFrame:
 def landing_effects(batches: DataFrame, landed: DataFrame, stored: DataFrame) -> DataFrame:
     """What each batch changes if ``landed`` rows are applied in landing order to the ``stored`` table.
 
-    Each version of a bar is compared with the one before it; copies within a batch count once.
+    Each version of a bar is compared with the one before it; copies within a batch count once. Stored rows of months
+    without landed bars are not read, and all versions of a bar meet in one shuffle.
     """
-    values = F.struct(*MEASURES).alias("values")
-    new = B.conform_bars(B.keep_completed_bars(landed)).groupBy("ticker", "date", "landed_at", "batch_id").agg(
-        F.max(values).alias("values"))
-    old = stored.join(new.select("ticker", "date").distinct(), ["ticker", "date"], "left_semi").select(
+    values, new = F.struct(*MEASURES).alias("values"), B.landed_versions(landed)
+    months = [r.month for r in new.select(F.trunc("date", "month").alias("month")).distinct().collect()]
+    old = stored.where(F.col("month").isin(months)).select(
         "ticker", "date", F.lit(None).cast("timestamp").alias("landed_at"), F.lit(None).cast("long").alias("batch_id"), values)
-    order = Window.partitionBy("ticker", "date").orderBy(F.col("batch_id").isNotNull(), "landed_at", "batch_id")
-    versions = old.unionByName(new).withColumn("before", F.lag(F.struct("values")).over(order)).where("batch_id is not null")
+    every = old.unionByName(new.select("ticker", "date", "landed_at", "batch_id", values)).repartition("ticker", "date")
+    order = Window.partitionBy("ticker", "date").orderBy("landed_at", "batch_id")  # the stored row has neither and comes first
+    versions = every.groupBy("ticker", "date", "landed_at", "batch_id").agg(F.max("values").alias("values")).withColumn(
+        "before", F.lag(F.struct("values")).over(order)).where("batch_id is not null")
     same = F.col("values").eqNullSafe(F.col("before.values"))
     effects = versions.groupBy("batch_id").agg(
         F.count_if(F.col("before").isNull()).alias("inserted"),
@@ -61,13 +63,13 @@ def load_missing_histories(spark: SparkSession, root: str, recorded: DataFrame,
     """
     prices, staging = f"{root}/prices", f"{root}/prices_staging/histories-after-{run}"
     if path_exists(spark, f"{staging}/merged/_SUCCESS"):
-        PT.merge_into_price_table(spark, prices, B.price_rows(recorded.limit(0)), staging)
+        PT.merge_into_price_table(spark, prices, B.landed_versions(recorded.limit(0)), staging)
     searched = T.read_replaced(spark, f"{root}/searched_tickers", SEARCHED_TICKERS)
     known = searched.join(tickers, "ticker", "left_semi")
     missing = T.stored(tickers.join(PT.read_price_table(spark, prices), "ticker", "left_anti").join(known, "ticker", "left_anti"),
                        "missing-histories")
     if not missing.isEmpty():
-        PT.merge_into_price_table(spark, prices, B.price_rows(recorded.join(missing, "ticker", "left_semi")), staging)
+        PT.merge_into_price_table(spark, prices, B.landed_versions(recorded.join(missing, "ticker", "left_semi")), staging)
     if not missing.isEmpty() or known.count() < searched.count():
         T.replace_table(known.unionByName(missing), f"{root}/searched_tickers")
 
@@ -83,14 +85,15 @@ def apply_new_landings_job(spark: SparkSession, root: str, feed: DataFrame, tick
     plan_path = f"{root}/landing_plans/after-{done.count()}"
     wanted = feed if tickers is None else feed.join(tickers, "ticker", "left_semi")
     if not path_exists(spark, f"{plan_path}/_SUCCESS"):
-        batches = feed.select("batch_id", "landed_at").distinct().join(done, "batch_id", "left_anti")
+        recorded = F.broadcast(done.select("batch_id"))  # one row a batch, so the feed need not be shuffled for it
+        batches = feed.select("batch_id", "landed_at").distinct().join(recorded, "batch_id", "left_anti")
         if batches.isEmpty():
             return done.limit(0)
-        landed = wanted.join(done, "batch_id", "left_anti")
+        landed = wanted.join(recorded, "batch_id", "left_anti")
         effects = landing_effects(batches, landed, PT.read_price_table(spark, f"{root}/prices"))
         effects.write.mode("overwrite").parquet(plan_path)
     plan = spark.read.schema(RECORD_SCHEMA).parquet(plan_path)
-    PT.merge_into_price_table(spark, f"{root}/prices", B.price_rows(wanted.join(plan.select("batch_id"), "batch_id", "left_semi")))
+    PT.merge_into_price_table(spark, f"{root}/prices", B.landed_versions(wanted.join(plan.select("batch_id"), "batch_id", "left_semi")))
     plan.write.mode("append").parquet(f"{root}/applied_landings")
     return plan
 
@@ -117,7 +120,7 @@ def refresh_ticker_stats(spark: SparkSession, tables_dir: str, recent_days: int
     """Statistics of every ticker after two runs on one warehouse: all landings up to the last days, then the others."""
     root = fresh_folder(spark, "moments")
     for landed in split_by_landing(T.bar_feed(spark, tables_dir), recent_days):
-        PT.merge_into_price_table(spark, f"{root}/prices", B.price_rows(landed))
+        PT.merge_into_price_table(spark, f"{root}/prices", B.landed_versions(landed))
         stats = refresh_ticker_stats_job(spark, root, landed)
     return stats
 

@@ -37,7 +37,7 @@ def upsert_batches(spark: SparkSession, feed: DataFrame, table_path: str) -> Non
     Incomplete and empty rows are dropped, each bar is reduced to its latest
     landing, and only the months those bars fall in are rewritten.
     """
-    PT.merge_into_price_table(spark, table_path, B.price_rows(feed))
+    PT.merge_into_price_table(spark, table_path, B.landed_versions(feed))
 
 
 def refresh_prices_job(spark: SparkSession, feed: DataFrame, tracked: DataFrame, table_path: str,
@@ -51,7 +51,7 @@ def refresh_prices_job(spark: SparkSession, feed: DataFrame, tracked: DataFrame,
     rows = feed.join(tickers, "ticker", "left_semi")
     if lo is not None:
         rows = rows.where((F.col("date") >= F.lit(lo)) & (F.col("date") < F.lit(hi)))
-    PT.merge_into_price_table(spark, table_path, B.price_rows(rows))
+    PT.merge_into_price_table(spark, table_path, B.landed_versions(rows))
     stored = PT.read_price_table(spark, table_path)
     return PT.stored_rows(stored, tickers, start, end).select(*PT.PRICE_COLUMNS)
 
@@ -83,7 +83,7 @@ def sync_portfolio_job(spark: SparkSession, delivered_ledger: DataFrame, feed: D
     new = spark.read.parquet(f"{run}/new_tickers")
 
     if feed is not None:
-        PT.merge_into_price_table(spark, prices_path, B.price_rows(feed.join(new, "ticker", "left_semi")))
+        PT.add_histories(spark, prices_path, B.landed_versions(feed.join(new, "ticker", "left_semi")), new)
     loaded = PT.read_price_table(spark, prices_path).join(new, "ticker", "left_semi").groupBy("ticker").count()
     result = new.join(loaded, "ticker", "left").select(
         "ticker", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("bars_loaded")
@@ -117,7 +117,7 @@ def upsert_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_price_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the price rows as a new month-partitioned table and read it back with its month."""
     root = fresh_folder(spark, "write_price_table")
-    PT.write_price_table(B.price_rows(T.bar_feed(spark, tables_dir)), f"{root}/prices")
+    PT.write_price_table(B.landed_versions(T.bar_feed(spark, tables_dir)), f"{root}/prices")
     return PT.read_price_table(spark, f"{root}/prices").select(*PT.PRICE_COLUMNS, "month")
 
 

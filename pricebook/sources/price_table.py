@@ -24,12 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from pricebook.functions.columns import MEASURES
+from pricebook.functions.columns import MEASURES, bar_row_id
 from pricebook.operators.bars import latest_versions
 from pricebook.schemas import PRICE_COLUMNS, PRICE_TABLE
 from pricebook.session import path_exists, remove_own_folder
 
 STORED_SCHEMA = StructType(PRICE_TABLE.fields + [StructField("month", DateType(), True)])
+# What the merge needs of a version; the row id is made from the bar.
+VERSION_COLUMNS = [name for name in PRICE_TABLE.fieldNames() if name != "unique_row_id"]
+
 
 def with_month(prices: DataFrame) -> DataFrame:
     return prices.withColumn("month", F.trunc("date", "month"))
@@ -54,84 +57,73 @@ def read_months(spark: SparkSession, path: str, months: list) -> DataFrame:
     return read_partitions(spark, path, STORED_SCHEMA, "month", months)
 
 
-def _layout(rows: DataFrame) -> DataFrame:
-    """Range-partition by (month, ticker, date) and sort inside each task.
+def _latest_in_order(versions: DataFrame) -> DataFrame:
+    """The latest version of every bar, range-partitioned by (month, ticker, date) and sorted inside each task.
 
-    Each task then writes files holding a contiguous run of (month, ticker),
-    so files of one month hold disjoint, ordered ticker ranges, and a month's
-    rows are spread over as many tasks as its size needs: adaptive execution
-    joins small ranges, as no number of partitions is given.
+    The versions are dealt out by range before the latest is sought, so that one
+    shuffle and one sort serve both. Each task then writes files holding a
+    contiguous run of (month, ticker), so files of one month hold disjoint,
+    ordered ticker ranges, and a month's rows are spread over as many tasks as
+    its size needs: adaptive execution joins small ranges, as no number of
+    partitions is given.
     """
     ordered = ["month", "ticker", "date"]
-    return rows.repartitionByRange(*ordered).sortWithinPartitions(*ordered)
+    dealt = with_month(versions.select(*VERSION_COLUMNS)).repartitionByRange(*ordered)
+    return latest_versions(dealt, "month").sortWithinPartitions(*ordered)
 
 
-def write_price_table(prices: DataFrame, path: str, replace_all: bool = False) -> None:
-    """Write price rows (with their landing columns) as the table at ``path``.
+def _write_months(rows: DataFrame, path: str, mode: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("month").parquet(path)
 
-    By default only the months the rows cover are replaced. ``replace_all``
-    replaces the whole folder, which also leaves a ``_SUCCESS`` marker at its
-    top (a dynamic partition overwrite does not); staging folders use it.
-    """
-    rows = with_month(prices.select(*PRICE_TABLE.fieldNames()))
-    mode = "static" if replace_all else "dynamic"
-    (
-        _layout(rows)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", mode)
-        .partitionBy("month")
-        .parquet(path)
-    )
+
+def write_price_table(versions: DataFrame, path: str) -> None:
+    """Write the latest of the given versions of each bar as the table at ``path``; only the months they cover are replaced."""
+    _write_months(_latest_in_order(versions), path, "dynamic")
 
 
 def stage_merge(spark: SparkSession, path: str, incoming: DataFrame, staging: str) -> bool:
     """Write the merged months (stored rows of the touched months plus ``incoming``) under ``staging``.
 
     Returns False when there is nothing to apply. A staging folder that
-    already holds a completed merge is kept as it is.
+    already holds a completed merge is kept as it is. The whole folder is
+    written, which leaves a ``_SUCCESS`` marker at its top (a dynamic partition
+    overwrite does not). Row ids follow from the bar, so they are left out.
     """
     merged_path = f"{staging}/merged"
     if path_exists(spark, f"{merged_path}/_SUCCESS"):
         return True
-    incoming = with_month(incoming.select(*PRICE_TABLE.fieldNames()))
-    # Stage the incoming rows: the merge reads them twice (for the months they
-    # touch and for the rows), and the staged copy cuts their lineage.
-    incoming.write.mode("overwrite").parquet(f"{staging}/incoming")
-    staged_in = spark.read.schema(STORED_SCHEMA).parquet(f"{staging}/incoming")
-    months = [r["month"] for r in staged_in.select("month").distinct().collect()]
+    months = [r["month"] for r in with_month(incoming).select("month").distinct().collect()]
     if not months:
         return False
-    stored = read_months(spark, path, months)
-    merged = latest_versions(stored.drop("month", "unique_row_id").unionByName(staged_in.drop("month", "unique_row_id")))
-    write_price_table(merged, merged_path, replace_all=True)
+    stored = read_months(spark, path, months).select(*VERSION_COLUMNS)
+    merged = _latest_in_order(stored.unionByName(incoming.select(*VERSION_COLUMNS)))
+    _write_months(merged.drop("unique_row_id"), merged_path, "static")
     return True
 
 
 def apply_staged_merge(spark: SparkSession, path: str, staging: str) -> None:
-    """Replace the table's months with the staged merged months; safe to repeat."""
-    replacement = spark.read.schema(STORED_SCHEMA).parquet(f"{staging}/merged")
-    (
-        _layout(replacement)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(path)
-    )
+    """Replace the table's months with the staged merged months; safe to repeat.
+
+    The staged files are in the table's layout already, so their rows are only put in order inside each task.
+    """
+    merged = spark.read.schema(STORED_SCHEMA).parquet(f"{staging}/merged")
+    rows = merged.withColumn("unique_row_id", bar_row_id()).sortWithinPartitions("month", "ticker", "date")
+    _write_months(rows, path, "dynamic")
 
 
 def merge_into_price_table(spark: SparkSession, path: str, incoming: DataFrame, staging: str | None = None) -> None:
-    """Upsert price rows (latest versions with their landing) into the table at ``path``.
-
-    Only the months present in ``incoming`` are read and rewritten; the other
-    months keep their files untouched. The merged months are staged under
-    ``staging`` before the table's months are replaced. A caller that names
-    the staging folder after its run (a stream passes its epoch) makes a rerun
-    after a crash resume from the completed staged months, so a month that was
-    half replaced is restored from the staged copy rather than re-merged.
+    """Upsert ``incoming`` versions of bars, each with its landing, into the table at ``path``.
+
+    A bar may come in any number of versions. Only the months present in
+    ``incoming`` are read and rewritten; the other months keep their files
+    untouched. The merged months are staged under ``staging`` before the table's
+    months are replaced. A caller that names the staging folder after its run (a
+    stream passes its epoch) makes a rerun after a crash resume from the
+    completed staged months, so a month that was half replaced is restored from
+    the staged copy rather than re-merged.
     """
     staging = staging or f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     if not path_exists(spark, f"{staging}/merged/_SUCCESS") and not path_exists(spark, path):
-        # First load: the incoming rows are already one latest version per bar.
         write_price_table(incoming, path)
         return
     if stage_merge(spark, path, incoming, staging):
@@ -139,6 +131,18 @@ def merge_into_price_table(spark: SparkSession, path: str, incoming: DataFrame,
     remove_own_folder(spark, staging)
 
 
+def add_histories(spark: SparkSession, path: str, incoming: DataFrame, tickers: DataFrame) -> None:
+    """Store the ``incoming`` versions of bars of ``tickers`` that are new to the table.
+
+    While the table holds none of their bars, new files beside those of each month are enough, and no month is
+    rewritten. If it holds some, as after an interrupted run, the bars are merged.
+    """
+    if not path_exists(spark, path) or not read_price_table(spark, path).join(tickers, "ticker", "left_semi").isEmpty():
+        merge_into_price_table(spark, path, incoming)
+    else:
+        _latest_in_order(incoming).write.mode("append").partitionBy("month").parquet(path)
+
+
 def published(table: DataFrame) -> DataFrame:
     """The published columns of stored price rows."""
     return table.select(*PRICE_COLUMNS)

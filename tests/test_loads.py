@@ -10,7 +10,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from pricebook.operators.bars import price_rows, price_table_view
+from pricebook.operators.bars import landed_versions, price_rows, price_table_view
 from pricebook.plans import loads as LD
 from pricebook.plans import loads_sql as S
 from pricebook.plans.analytics_sql import PRICE_TABLE
@@ -117,3 +117,28 @@ def test_interrupted_merge_resumes_from_staged_months(spark, odd, scratch):
     shutil.rmtree(f"{table}/month={month}")
     PT.merge_into_price_table(spark, table, last, staging=staging)
     _same(PT.published(PT.read_price_table(spark, table)), price_table_view(price_rows(feed)))
+
+
+def test_histories_of_new_tickers_leave_stored_files_alone(spark, odd, scratch):
+    feed, table = T.bar_feed(spark, odd), f"{scratch}/prices"
+    first = feed.agg(F.min("ticker")).first()[0]
+    LD.upsert_batches(spark, feed.where(F.col("ticker") == first), table)
+    before = set(glob.glob(f"{table}/month=*/*.parquet"))
+    others = feed.where(F.col("ticker") != first)
+    for _ in range(2):  # again, as after a run that stopped before it was recorded
+        PT.add_histories(spark, table, landed_versions(others), others.select("ticker").distinct())
+        _same(PT.published(PT.read_price_table(spark, table)), price_table_view(price_rows(feed)))
+        if before:
+            assert before <= set(glob.glob(f"{table}/month=*/*.parquet"))
+            before = set()
+
+
+def test_a_merge_sorts_and_writes_few_files_a_month(spark, scratch):
+    days = [dt.date(2024, m, d) for m in range(1, 7) for d in range(1, 21)]  # made-up bars, each landed in two versions
+    rows = [(b, dt.datetime(2025, 1, b), f"T{t}", d, *[float(b)] * 4, 1, 0.0, 0.0) for b in (1, 2) for t in range(9) for d in days]
+    feed = spark.createDataFrame(rows, T.STORED["bar_feed"]).repartition(16)
+    LD.upsert_batches(spark, feed, f"{scratch}/prices")
+    files = glob.glob(f"{scratch}/prices/month=*/*.parquet")
+    assert len(files) <= 6 + 4
+    stored = [(r.ticker, r.date) for r in spark.read.parquet(files[0]).collect()]
+    assert stored == sorted(stored) and PT.read_price_table(spark, f"{scratch}/prices").where("batch_id = 2").count() == 9 * len(days)
