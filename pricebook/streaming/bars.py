@@ -27,7 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pricebook.functions.columns import has_measure, utc_date
 from pricebook.operators import audit as U
-from pricebook.operators.bars import price_rows
+from pricebook.operators.bars import landed_versions
 from pricebook.schemas import BAR_FEED
 from pricebook.session import is_file, path_exists, remove_own_folder
 from pricebook.sources import price_table as PT
@@ -60,7 +60,7 @@ def stream_price_batches(landed: DataFrame, table_path: str, checkpoint: str,
     """Upsert every micro-batch of landed bars into the month-partitioned price table."""
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        PT.merge_into_price_table(batch.sparkSession, table_path, price_rows(batch),
+        PT.merge_into_price_table(batch.sparkSession, table_path, landed_versions(batch),
                                   staging=f"{checkpoint}/staging/{epoch_id}")
 
     return _start(landed.writeStream.foreachBatch(upsert), checkpoint, available_now).start()
@@ -108,6 +108,10 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Replace the partitions that ``df`` covers.
+
+    Its rows should be dealt out by these columns: each task writes a file for every partition it has rows of.
+    """
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
@@ -120,7 +124,8 @@ def update_landing_summary(batch: DataFrame, epoch_id: int, state_root: str) ->
     staging = f"{state_root}/staging/{epoch_id}"
 
     # 1. Keep the raw rows; a replay of this epoch overwrites the same partitions.
-    _overwrite_partitions(batch.withColumn("epoch", F.lit(epoch_id)), landed_path, "epoch", "batch_id")
+    dealt = batch.repartitionByRange("batch_id", "ticker", "date")
+    _overwrite_partitions(dealt.withColumn("epoch", F.lit(epoch_id)), landed_path, "epoch", "batch_id")
     if not path_exists(spark, landed_path):
         return
     landed = spark.read.schema(LANDED_SCHEMA).parquet(landed_path)
@@ -140,7 +145,8 @@ def update_landing_summary(batch: DataFrame, epoch_id: int, state_root: str) ->
         stored = PT.read_partitions(spark, firsts_path, FIRSTS_SCHEMA, "month", months)
         merged = (
             stored.unionByName(incoming)
-            .groupBy("ticker", "date", "month")
+            .repartitionByRange("month", "ticker", "date")
+            .groupBy("month", "ticker", "date")
             .agg(F.min(F.struct("landed_at", "batch_id")).alias("f"))
             .select("ticker", "date", "f.landed_at", "f.batch_id", "month")
         )

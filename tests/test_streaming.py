@@ -78,3 +78,12 @@ def test_quarantine_stream_is_exactly_once(spark, sf0001, scratch):
                                  checkpoint).awaitTermination()
     got = spark.read.schema(S.quarantined_schema()).parquet(out)
     _same(got, S.quarantined(T.bar_feed(spark, sf0001)))
+
+
+def test_landing_summary_keeps_few_files(spark, sf0001, scratch):
+    T.bar_feed(spark, sf0001).repartition(12).write.parquet(f"{scratch}/landing")
+    S.stream_landing_summary(S.landed_bar_stream(spark, f"{scratch}/landing"), f"{scratch}/state", f"{scratch}/ck").awaitTermination()
+    for table in ("landed/epoch=*", "first_landings"):
+        parts = glob.glob(f"{scratch}/state/{table}/*=*")
+        assert len(glob.glob(f"{scratch}/state/{table}/*=*/*.parquet")) <= len(parts) + 4
+    _same(S.read_landing_summary(spark, f"{scratch}/state"), U.landing_batch_summary(T.bar_feed(spark, sf0001)))
