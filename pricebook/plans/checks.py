@@ -91,19 +91,19 @@ def check_bars_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def derived_relations(ledger: DataFrame, price_table: DataFrame, store: bool = True) -> dict[str, DataFrame]:
     """The two sources and every derived relation, keyed by name.
 
-    With ``store``, relations that take a shuffle and that several others or several checks read are stored once.
+    With ``store``, derived relations that take a shuffle and that several others or several checks read are stored once.
+    The price table should be stored already.
     """
     keep = T.stored if store else lambda df, _: df
     trades = P.normalize_trades(ledger)
-    bars = keep(price_table, "bars")
-    prices = B.clean_prices(bars)
-    returns = keep(B.daily_returns(prices), "returns")
+    prices = B.clean_prices(price_table)
+    returns = B.daily_returns(prices)  # the shuffle takes less room than the rows
     holdings = keep(P.holdings_from_prices(B.held_prices(prices, trades), trades), "holdings")
     performance = P.portfolio_performance(P.portfolio_returns(P.portfolio_totals(holdings)))
     stats = keep(R.ticker_stats(returns), "ticker-stats")
     return {
         "ledger": ledger,
-        "bars": bars,
+        "bars": price_table,
         "trades": trades,
         "prices": prices,
         "returns": returns,
@@ -119,6 +119,6 @@ def derived_relations(ledger: DataFrame, price_table: DataFrame, store: bool = T
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All 80 declared checks: relation, check, kind, column, failures, passed."""
-    return Q.run_checks(derived_relations(A.read_ledger(spark, tables_dir), A.price_table(spark, tables_dir)), Q.DECLARED_CHECKS).select(
+    return Q.run_checks(derived_relations(A.read_ledger(spark, tables_dir), T.stored(A.price_table(spark, tables_dir), "bars")), Q.DECLARED_CHECKS).select(
         "relation", "check", "kind", "column", F.col("failures").cast("long").alias("failures"), "passed"
     )
