@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from typing import Any
 
@@ -37,13 +38,25 @@ _kept: dict[int | None, dict] = {}
 
 
 def free_other_stages() -> int | None:
-    """Forget what this worker process has kept for other stages than that of its task; returns the task's stage."""
+    """Forget what this worker process has kept for other stages than that of its task; returns the task's stage.
+
+    Every function that reads texts calls this first, so that no idle tokenizer takes memory from the stages after it.
+    """
     stage = context.stageId() if (context := TaskContext.get()) else None
-    for other in _kept.keys() - {stage}:
-        del _kept[other]
+    if others := _kept.keys() - {stage}:
+        for other in others:
+            del _kept[other]
+        return_free_memory()
     return stage
 
 
+def return_free_memory() -> None:
+    """Hand freed memory back to the system, where the C library can; it would else stay with this worker process."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def kept_for_stage(key: Hashable, make: Callable[[], Any]) -> Any:
     """The value that ``make`` returns, made once per worker process and stage.
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from pricebook.llm.common import stored, table, text_slices
+from pricebook.llm.common import free_other_stages, stored, table, text_slices
 
 SAMPLE_TEXTS = 2000  # of each language
 COMMON_PAIRS = 1000  # weight of the pairs of all languages in each model, so that a few texts make a fair one
@@ -76,6 +76,7 @@ def text_evidence(names: list[str], pairs: np.ndarray, markup: bool) -> object:
     """A column function: the log likelihood of a whole text in each language, null if it has no letters."""
     @F.arrow_udf(ArrayType(DoubleType()))
     def evidence(texts: pa.Array) -> pa.Array:
+        free_other_stages()
         out = []
         for value in texts:
             text = value.as_py() or ""

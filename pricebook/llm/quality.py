@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from pricebook.llm.common import bounded_sample, stored, table
+from pricebook.llm.common import bounded_sample, free_other_stages, stored, table
 
 SAMPLE_LABELS = 20_000
 PAIRS_EACH = 8
@@ -46,6 +46,7 @@ def signs_of_junk(text: str | None) -> list[float]:
 
 @F.arrow_udf(ArrayType(DoubleType()))
 def junk_signs(texts: pa.Array) -> pa.Array:
+    free_other_stages()
     return pa.array([signs_of_junk(text.as_py()) for text in texts], pa.list_(pa.float64()))
 
 

@@ -6,10 +6,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pricebook.llm import exact_dedup, language, near_dedup, neighbours, quality, warc
+from pricebook.llm import common, exact_dedup, language, near_dedup, neighbours, quality, warc
 from pricebook.llm.common import drop_repeated_rows
 from pricebook.llm.components import connected_components
 
@@ -258,3 +259,14 @@ def test_stages_return_clashing_columns_unchanged(spark):
     found = exact_dedup.drop_exact_duplicates(spark, docs, "")
     assert found.columns == docs.columns and sorted(map(tuple, found.collect())) == rows[2:]
     assert sorted(map(tuple, near_dedup.drop_near_duplicates(spark, docs, "").collect())) == [rows[0], rows[3]]
+
+
+@pytest.mark.parametrize("score", [quality.junk_signs, language.text_evidence(["en"], np.zeros((1, 1 << 16), np.float32), markup=False)])
+def test_scoring_texts_frees_what_a_worker_kept_for_another_stage(score, monkeypatch):
+    returned = []
+    monkeypatch.setattr(common, "return_free_memory", lambda: returned.append(True))
+    monkeypatch.setitem(common._kept, -1, {"tokenizer": "vocabulary and known words"})
+    assert len(score.func(pa.array(["A short text.", None]))) == 2
+    assert -1 not in common._kept and returned == [True]
+    score.func(pa.array(["Nothing is left to free."]))
+    assert returned == [True]
