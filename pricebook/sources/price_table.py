@@ -5,7 +5,8 @@ landing (``landed_at``, ``batch_id``) that delivered its values, which makes
 the merge a last-writer-wins reduction: merging a batch keeps, per bar, the
 row of the latest landing among the stored row and the incoming rows. The
 result does not depend on the order batches arrive in, and merging the same
-batch twice changes nothing.
+batch twice changes nothing. The row id is the MD5 of the bar, which does not
+compress, so it is worked out when the table is read instead of being stored.
 
 A merge rewrites only the months its batch touches. The merged months are
 first written to a staging folder beside the table; only then are the
@@ -28,10 +29,11 @@ from pricebook.functions.columns import MEASURES, bar_row_id
 from pricebook.operators.bars import latest_versions
 from pricebook.schemas import PRICE_COLUMNS, PRICE_TABLE
 from pricebook.session import path_exists, remove_own_folder
+from pricebook.sources.tables import COMPRESSION
 
-STORED_SCHEMA = StructType(PRICE_TABLE.fields + [StructField("month", DateType(), True)])
-# What the merge needs of a version; the row id is made from the bar.
+# What is stored of a version; the row id is made from the bar.
 VERSION_COLUMNS = [name for name in PRICE_TABLE.fieldNames() if name != "unique_row_id"]
+STORED_SCHEMA = StructType([PRICE_TABLE[name] for name in VERSION_COLUMNS] + [StructField("month", DateType(), True)])
 
 
 def with_month(prices: DataFrame) -> DataFrame:
@@ -39,10 +41,9 @@ def with_month(prices: DataFrame) -> DataFrame:
 
 
 def read_price_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table with its month column; an absent table reads as empty."""
-    if path_exists(spark, path):
-        return spark.read.schema(STORED_SCHEMA).parquet(path)
-    return spark.createDataFrame([], STORED_SCHEMA)
+    """The stored table with its row ids and its month column; an absent table reads as empty."""
+    rows = spark.read.schema(STORED_SCHEMA).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], STORED_SCHEMA)
+    return rows.select(bar_row_id().alias("unique_row_id"), "*")
 
 
 def read_partitions(spark: SparkSession, path: str, schema, column: str, values: list) -> DataFrame:
@@ -69,11 +70,11 @@ def _latest_in_order(versions: DataFrame) -> DataFrame:
     """
     ordered = ["month", "ticker", "date"]
     dealt = with_month(versions.select(*VERSION_COLUMNS)).repartitionByRange(*ordered)
-    return latest_versions(dealt, "month").sortWithinPartitions(*ordered)
+    return latest_versions(dealt, "month").drop("unique_row_id").sortWithinPartitions(*ordered)
 
 
 def _write_months(rows: DataFrame, path: str, mode: str) -> None:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("month").parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("month").parquet(path, compression=COMPRESSION)
 
 
 def write_price_table(versions: DataFrame, path: str) -> None:
@@ -87,7 +88,7 @@ def stage_merge(spark: SparkSession, path: str, incoming: DataFrame, staging: st
     Returns False when there is nothing to apply. A staging folder that
     already holds a completed merge is kept as it is. The whole folder is
     written, which leaves a ``_SUCCESS`` marker at its top (a dynamic partition
-    overwrite does not). Row ids follow from the bar, so they are left out.
+    overwrite does not).
     """
     merged_path = f"{staging}/merged"
     if path_exists(spark, f"{merged_path}/_SUCCESS"):
@@ -97,7 +98,7 @@ def stage_merge(spark: SparkSession, path: str, incoming: DataFrame, staging: st
         return False
     stored = read_months(spark, path, months).select(*VERSION_COLUMNS)
     merged = _latest_in_order(stored.unionByName(incoming.select(*VERSION_COLUMNS)))
-    _write_months(merged.drop("unique_row_id"), merged_path, "static")
+    _write_months(merged, merged_path, "static")
     return True
 
 
@@ -107,8 +108,7 @@ def apply_staged_merge(spark: SparkSession, path: str, staging: str) -> None:
     The staged files are in the table's layout already, so their rows are only put in order inside each task.
     """
     merged = spark.read.schema(STORED_SCHEMA).parquet(f"{staging}/merged")
-    rows = merged.withColumn("unique_row_id", bar_row_id()).sortWithinPartitions("month", "ticker", "date")
-    _write_months(rows, path, "dynamic")
+    _write_months(merged.sortWithinPartitions("month", "ticker", "date"), path, "dynamic")
 
 
 def merge_into_price_table(spark: SparkSession, path: str, incoming: DataFrame, staging: str | None = None) -> None:
@@ -140,7 +140,7 @@ def add_histories(spark: SparkSession, path: str, incoming: DataFrame, tickers:
     if not path_exists(spark, path) or not read_price_table(spark, path).join(tickers, "ticker", "left_semi").isEmpty():
         merge_into_price_table(spark, path, incoming)
     else:
-        _latest_in_order(incoming).write.mode("append").partitionBy("month").parquet(path)
+        _latest_in_order(incoming).write.mode("append").partitionBy("month").parquet(path, compression=COMPRESSION)
 
 
 def published(table: DataFrame) -> DataFrame:

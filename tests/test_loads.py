@@ -142,3 +142,11 @@ def test_a_merge_sorts_and_writes_few_files_a_month(spark, scratch):
     assert len(files) <= 6 + 4
     stored = [(r.ticker, r.date) for r in spark.read.parquet(files[0]).collect()]
     assert stored == sorted(stored) and PT.read_price_table(spark, f"{scratch}/prices").where("batch_id = 2").count() == 9 * len(days)
+
+
+def test_row_ids_are_made_when_the_table_is_read(spark, sf0001, scratch):
+    feed = T.bar_feed(spark, sf0001)
+    LD.upsert_batches(spark, feed, f"{scratch}/prices")
+    LD.upsert_batches(spark, feed.where("batch_id % 2 = 0"), f"{scratch}/prices")
+    assert "unique_row_id" not in spark.read.parquet(f"{scratch}/prices").columns
+    _same(PT.published(PT.read_price_table(spark, f"{scratch}/prices")), price_table_view(price_rows(feed)))
