@@ -54,6 +54,19 @@ def check_unique(df: DataFrame, column: str, carry: list[str] | None = None) ->
     )
 
 
+def repeated_row_ids(bars: DataFrame) -> DataFrame:
+    """One row (failures): bar rows whose row id occurs more than once.
+
+    The id is made from ticker and date, so it occurs as often as its bar. Bars are counted by day of the month, in one
+    row per ticker and month, which partial counts reduce before the shuffle; ids themselves would all be shuffled.
+    """
+    day = F.coalesce(F.day("date"), F.lit(0))
+    days = bars.where("unique_row_id is not null").groupBy("ticker", F.trunc("date", "month").alias("month")).agg(
+        *[F.count_if(day == d).alias(f"d{d}") for d in range(32)])
+    repeated = sum((F.when(F.col(f"d{d}") > 1, F.col(f"d{d}")).otherwise(0) for d in range(32)), F.lit(0))
+    return days.agg(F.coalesce(F.sum(repeated), F.lit(0)).cast("long").alias("failures"))
+
+
 def check_accepted_values(df: DataFrame, relation: str, column: str, values: list[str]) -> DataFrame:
     """Rows (relation, column, value, failures) per distinct value outside the list; NULL passes."""
     return (
@@ -128,11 +141,7 @@ def bars_source_checks(price_table: DataFrame) -> DataFrame:
         [F.count_if(F.col(c).isNull()) for c in ["unique_row_id", "ticker", "date"]],
         ["check"],
     )
-    repeated = (
-        check_unique(price_table, "unique_row_id")
-        .agg(F.coalesce(F.sum("occurrences"), F.lit(0)).cast("long").alias("failures"))
-        .select(F.lit("unique_unique_row_id").alias("check"), "failures")
-    )
+    repeated = repeated_row_ids(price_table).select(F.lit("unique_unique_row_id").alias("check"), "failures")
     return with_passed(nulls.unionByName(repeated))
 
 
@@ -187,7 +196,7 @@ def run_checks(relations: dict[str, DataFrame], specs: list[CheckSpec]) -> DataF
             parts.append(_unpivot_counts(df, labels, counts, ["relation", "check", "kind", "column"]))
         for s in rel_specs:
             if s.kind == "unique":
-                failures = check_unique(df, s.column).agg(
+                failures = repeated_row_ids(df) if s.column == "unique_row_id" else check_unique(df, s.column).agg(
                     F.coalesce(F.sum("occurrences"), F.lit(0)).cast("long").alias("failures")
                 )
                 parts.append(failures.select(

@@ -57,7 +57,7 @@ def _report(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression=T.COMPRESSION)
     return df.sparkSession.read.parquet(path)
 
 

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 import pytest
 
+from pricebook.operators import bars as B
+from pricebook.operators import portfolio as P
+from pricebook.operators import quality as Q
 from pricebook.plans import analytics as A
 from pricebook.plans import audits as U
 from pricebook.plans import loads as LD
@@ -54,3 +60,24 @@ def test_feed_scan_reads_only_needed_columns(spark, sf0001):
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
     assert "ReadSchema: struct<ticker:string>" in text
+
+
+def _shuffled(df) -> list[set[str]]:
+    """The columns that each shuffle of the plan carries."""
+    text = df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text)]
+
+
+def test_holdings_shuffle_only_the_close_of_a_price_row(spark, sf0001):
+    trades, prices = A.normalize_trades(spark, sf0001), B.clean_prices(spark.createDataFrame([], PT.STORED_SCHEMA))
+    carried = [columns for columns in _shuffled(P.holdings_from_prices(prices, trades)) if "close" in columns]
+    assert carried and all(columns <= {"ticker", "date", "close", "day"} for columns in carried)
+
+
+def test_repeated_row_ids_are_counted_without_shuffling_them(spark):
+    days = [dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 2, 29), dt.date(2024, 3, 1)]  # made-up bars
+    bars = B.add_row_id(spark.createDataFrame([(t, d) for t in "AB" for d in days] + [("A", days[1])], "ticker string, date date"))
+    checks = Q.bars_source_checks(bars)
+    assert {r.check: r.failures for r in checks.collect()}["unique_unique_row_id"] == 3 + 2
+    assert not any("unique_row_id" in columns for columns in _shuffled(checks))
