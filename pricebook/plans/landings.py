@@ -35,9 +35,11 @@ def landing_effects(batches: DataFrame, landed: DataFrame, stored: DataFrame) ->
     """What each batch changes if ``landed`` rows are applied in landing order to the ``stored`` table.
 
     Each version of a bar is compared with the one before it; copies within a batch count once. Stored rows of months
-    without landed bars are not read, and all versions of a bar meet in one shuffle.
+    without landed bars are not read, and all versions of a bar meet in one shuffle, with a 64-bit hash of their measures.
     """
-    values, new = F.struct(*MEASURES).alias("values"), B.landed_versions(landed)
+    # A hash passes over NULLs, so it also takes in which measures are missing.
+    values = F.xxhash64(*MEASURES, *(F.col(m).isNull() for m in MEASURES)).alias("values")
+    new = B.landed_versions(landed)
     months = [r.month for r in new.select(F.trunc("date", "month").alias("month")).distinct().collect()]
     old = stored.where(F.col("month").isin(months)).select(
         "ticker", "date", F.lit(None).cast("timestamp").alias("landed_at"), F.lit(None).cast("long").alias("batch_id"), values)

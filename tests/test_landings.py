@@ -119,3 +119,10 @@ def test_a_correction_restarts_its_ticker_where_it_lands(spark, scratch):
     expected = {r.ticker: r for r in R.ticker_stats(B.daily_returns(prices)).collect()}
     assert {r.ticker for r in found} == expected.keys() == {"A", "BB"}
     assert all(r[c] == pytest.approx(expected[r.ticker][c]) for r in found for c in r.asDict() if c != "ticker")
+
+
+def test_a_value_that_moves_to_another_measure_is_a_change(spark, scratch):
+    rows = [tuple({"batch_id": b, "landed_at": dt.datetime(2026, 1, b), "ticker": "A", "date": dt.date(2025, 1, 2), m: 5.0}.get(f.name)
+                  for f in BAR_FEED.fields) for b, m in ((5, "open"), (6, "high"), (7, "high"))]
+    N.apply_new_landings_job(spark, scratch, spark.createDataFrame(rows, BAR_FEED))
+    assert record(N.applied_landings(spark, scratch)) == [(5, 1, 0, 0, 1), (6, 0, 1, 0, 1), (7, 0, 0, 1, 1)]

@@ -12,6 +12,7 @@ from pricebook.operators import portfolio as P
 from pricebook.operators import quality as Q
 from pricebook.plans import analytics as A
 from pricebook.plans import audits as U
+from pricebook.plans import landings as N
 from pricebook.plans import loads as LD
 from pricebook.plans import universe as UV
 from pricebook.sources import price_table as PT
@@ -75,6 +76,12 @@ def test_holdings_shuffle_only_the_close_of_a_price_row(spark, sf0001):
     assert carried and all(columns <= {"ticker", "date", "close", "day"} for columns in carried)
 
 
+def test_landing_effects_shuffle_no_measures(spark, sf0001):
+    feed, stored = T.bar_feed(spark, sf0001), spark.createDataFrame([], PT.STORED_SCHEMA)
+    carried = _shuffled(N.landing_effects(feed.select("batch_id", "landed_at").distinct(), feed, stored))
+    assert carried and not any(columns & {"open", "close", "volume"} for columns in carried)
+
+
 def test_repeated_row_ids_are_counted_without_shuffling_them(spark):
     days = [dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 2, 29), dt.date(2024, 3, 1)]  # made-up bars
     bars = B.add_row_id(spark.createDataFrame([(t, d) for t in "AB" for d in days] + [("A", days[1])], "ticker string, date date"))
