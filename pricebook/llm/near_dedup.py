@@ -114,11 +114,13 @@ def sketch_batches(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa
 def leaders(batches: Iterable[pa.RecordBatch], least: float = ALIKE) -> Iterator[pa.RecordBatch]:
     """Link the rows of each bucket, which come together, to earlier rows that look alike.
 
-    Rows that look like no leader of their bucket become leaders, so memory holds only texts that differ. Rows
+    Rows that look like no leader of their bucket become leaders, so memory holds only texts that differ. A row that
+    looks like several is linked to one of each group of leaders, and so joins them: links stay in proportion to rows. Rows
     come in the same order in every bucket, so that buckets with nearly the same rows repeat the same links.
     Leaders of a bucket that is one of several chunks are linked to themselves, for comparison across chunks.
     """
     bucket, leader_ids, leader_marks = None, np.empty(0, np.int64), np.empty((0, SEEDS.shape[1]), np.uint8)
+    groups = np.empty(0, np.int64)  # of each leader: the place of one that it is linked with
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -127,22 +129,29 @@ def leaders(batches: Iterable[pa.RecordBatch], least: float = ALIKE) -> Iterator
         starts = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1]])
         first = np.repeat(starts, np.diff(np.r_[starts, len(nodes)]))
         like_first = (marks == marks[first]).mean(axis=1) >= least
-        rows, others = [np.flatnonzero(like_first)], [nodes[first[like_first]]]
         # Most buckets end here. Look closer where a row differs from the first, or the bucket began or ends elsewhere.
         closer = set(np.searchsorted(starts, np.flatnonzero(~like_first), "right") - 1) | {len(starts) - 1}
         closer |= {0} if buckets[0] == bucket else set()
         stops = np.r_[starts[1:], len(nodes)]
+        for run in closer:
+            if buckets[starts[run]] != bucket or run:  # its first row is a leader, and is compared below
+                like_first[starts[run]: stops[run]] = False
+        rows, others = [np.flatnonzero(like_first)], [nodes[first[like_first]]]
         for run in sorted(closer):
             if buckets[starts[run]] != bucket:
-                bucket, leader_ids, leader_marks = buckets[starts[run]], leader_ids[:0], leader_marks[:0]
+                bucket, leader_ids, leader_marks, groups = buckets[starts[run]], leader_ids[:0], leader_marks[:0], groups[:0]
             for row in range(starts[run], stops[run]):
                 alike = (leader_marks == marks[row]).mean(axis=1) >= least
                 if alike.any():
-                    others.append(leader_ids[alike])
-                    rows.append(np.full(int(alike.sum()), row))
+                    joined, one_each = np.unique(groups[alike], return_index=True)
+                    others.append(leader_ids[alike][one_each])
+                    rows.append(np.full(len(joined), row))
+                    if len(joined) > 1:
+                        groups[np.isin(groups, joined)] = joined[0]
                 else:
                     others.append(nodes[row: row + 1])
                     rows.append(np.array([row]))
+                    groups = np.r_[groups, len(groups)]
                     leader_ids, leader_marks = np.r_[leader_ids, nodes[row]], np.r_[leader_marks, marks[row: row + 1]]
         rows, others = np.concatenate(rows), np.concatenate(others)
         wanted = (nodes[rows] != others) | (batch["chunks"].to_numpy()[rows] > 1)

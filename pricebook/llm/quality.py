@@ -69,13 +69,16 @@ def fit_ranking(good: np.ndarray, bad: np.ndarray, penalty: float = 1e-3) -> np.
     return weights
 
 
-def learn_scores(signs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
-    """A score expression over ``signs`` (doc_id, signs), learned from ``labels`` (doc_id, quality: 1 accepted, 0 rejected).
+def picked_labels(labels: DataFrame) -> DataFrame:
+    """The labels to learn from: at most SAMPLE_LABELS, picked by a hash of their doc_id."""
+    return bounded_sample(labels.where("doc_id is not null and quality in (0, 1)"), "doc_id", SAMPLE_LABELS)
 
-    At most SAMPLE_LABELS labelled documents are used, picked by a hash of their id. The score is 0.3 at the
-    threshold. If either label is missing, every document scores 0.5.
+
+def learn_scores(signs: DataFrame, picked: DataFrame) -> Callable[[Column], Column]:
+    """A score expression over ``signs`` (doc_id, signs), learned from ``picked`` labels (doc_id, quality: 1 accepted, 0 rejected).
+
+    The score is 0.3 at the threshold. If either label is missing, every document scores 0.5.
     """
-    picked = bounded_sample(labels.where("doc_id is not null and quality in (0, 1)"), "doc_id", SAMPLE_LABELS)
     rows = picked.join(signs, "doc_id").select("signs", "quality", "doc_id").toPandas().sort_values(["doc_id", "quality"])
     if rows.quality.nunique() < 2:
         return lambda signs: F.lit(0.5)
@@ -110,7 +113,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     texts show no signs of junk and score by that. Repeated rows score alike; a null doc_id is not held out.
     """
     signs = stored(document_signs(docs), "junk-signs")
-    score = learn_scores(signs, labels.where(~held_out()))(F.col("signs"))
+    score = learn_scores(signs, picked_labels(labels.where(~held_out())))(F.col("signs"))
     return signs.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), score.alias("score"),
                         (score >= THRESHOLD).cast("int").alias("predicted"))
 
@@ -121,8 +124,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that score at least the threshold; all columns stay."""
-    labels = table(spark, tables_dir, "labels").where(~held_out())
-    labelled = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    score = learn_scores(stored(document_signs(labelled), "labelled-signs"), labels)
+    """Documents that score at least the threshold; all columns stay.
+
+    The few labels to learn from are picked first and sent to the documents, so that no text is shuffled.
+    """
+    picked = stored(picked_labels(table(spark, tables_dir, "labels").where(~held_out())), "picked-labels")
+    labelled = docs.join(F.broadcast(picked.select("doc_id")), "doc_id", "left_semi")
+    score = learn_scores(stored(document_signs(labelled), "labelled-signs"), picked)
     return docs.where(score(junk_signs(docs["text"].cast("string"))) >= THRESHOLD)

@@ -108,6 +108,19 @@ def test_a_large_bucket_and_family_are_split_without_losing_links(spark, monkeyp
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_components(texts, 4)
 
 
+def test_links_grow_with_the_rows_of_a_bucket():
+    """Three texts that differ, and many that look like each of them."""
+    width = near_dedup.SEEDS.shape[1]
+    different = np.repeat(np.arange(3, dtype=np.uint8)[:, None], width, axis=1)
+    marks = np.r_[different, np.repeat((np.arange(width) % 3).astype(np.uint8)[None], 100, axis=0)]
+    n = len(marks)
+    batch = pa.record_batch([pa.array([5] * n), pa.array([5] * n), pa.array([1] * n), pa.array(range(n)),
+                             pa.array([m.tobytes() for m in marks])], ["bucket", "key", "chunks", "node", "marks"])
+    links = pa.Table.from_batches(near_dedup.leaders([batch], least=0.3))
+    assert links.num_rows < n
+    assert {*links["a"].to_pylist(), *links["b"].to_pylist()} == set(range(n))
+
+
 def test_components_follow_long_chains(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, 102), (101, 102), (7, 7), (5, 6)]
     rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
@@ -159,6 +172,26 @@ def test_quality_is_learned_from_pairs(spark):
     assert {r.score for r in quality.quality_scores(docs, labels.where("quality = 1")).collect()} == {0.5}
 
 
+def test_selecting_by_quality_shuffles_no_texts(spark, monkeypatch, scratch):
+    rng, plans = random.Random(6), {}
+    docs = documents(spark, [(i, sentence(rng) if i % 3 else sentence(rng).upper() + "!!") for i in range(300)])
+    spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(300)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+
+    def recorded(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return common.stored(df, purpose)
+
+    monkeypatch.setattr(quality, "stored", recorded)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the labels were a large table
+    try:
+        kept = {r.doc_id for r in quality.drop_low_quality(spark, docs, scratch).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert kept == {i for i in range(300) if i % 3}
+    assert "SortMergeJoin" not in plans["labelled-signs"] and "hashpartitioning" not in plans["labelled-signs"]
+
+
 def test_language_evidence_is_combined(spark):
     english, german = "the house and the river were under the light ", "der fluss und das haus waren unter dem licht "
     names, pairs = language.learn_languages(spark.createDataFrame(
