@@ -12,6 +12,7 @@ import base64
 from collections.abc import Iterable, Iterator
 from functools import partial
 from heapq import heappop, heappush
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.llm.common import kept_for_stage, table, text_slices
-from pricebook.llm.tokens import WordEncoder, tokenizer_file
+from pricebook.llm.tokens import MARK_AND_LINE_END, WordEncoder, cut_spaced, tokenizer_file, with_spaces
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BARRIER = b"\xff"  # never part of UTF-8 text
@@ -103,18 +104,20 @@ def rank_encoder(rank_file: str, pattern: str) -> WordEncoder:
     queue, split = RankQueue(rank_file), regex.compile(pattern)
     ranks = queue.ranks
 
-    def encode_words(words: list[str]) -> Iterator[list[int]]:
-        cut = [[piece.encode() for piece in split.findall(word)] for word in words]
+    def encode_words(words: list[str]) -> Iterator[tuple[str, bytes]]:
+        cut = [[piece.encode() for piece in split.findall(word)] for word in with_spaces(words)]
         known = {piece: [ranks[piece]] if piece in ranks else None for pieces in cut for piece in pieces}
         new = [piece for piece, ids in known.items() if ids is None]
         group = np.cumsum([len(piece) for piece in new]) // SHARED_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(new)]
         for start, end in zip(cuts, cuts[1:]):
             known.update(zip(new[start: end], queue.merge(new[start: end])))
-        for pieces in cut:
-            yield known[pieces[0]] if len(pieces) == 1 else [i for piece in pieces for i in known[piece]]
+        for word, pieces in zip(words, cut):
+            ids = known[pieces[0]] if len(pieces) == 1 else [i for piece in pieces for i in known[piece]]
+            yield word, pack(f"<{len(ids)}i", *ids)
 
-    return WordEncoder(encode_words, True, "<i4")
+    apart = len(split.findall(MARK_AND_LINE_END)) == 4
+    return WordEncoder(encode_words, partial(cut_spaced, line_ends_apart=apart), lowers=False)
 
 
 def id_bytes(rank_file: str) -> dict[int, bytes]:

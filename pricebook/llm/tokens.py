@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import json
 import os
 import re
-from collections.abc import Callable, Iterable
-from struct import pack
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -15,9 +14,13 @@ from pricebook.llm.common import kept_for_stage
 
 LONG_WORD = 64
 CACHED_WORDS = 800_000
-CLOSING_MARKS = ".,!?;:"
 ODD_SPACE = re.compile(r" (?=\s|$)")
 SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
+MARKS = r""".,!?;:)"#$%&*"""
+MARKS_AFTER_WORD = re.compile(f"[{MARKS}](?<=[A-Za-z].)[{MARKS}]*(?= |\\Z)")
+SINGLE_LINE_END = re.compile(r"\n(?<=\S\n)(?=\S)")
+MARK_AND_LINE_END = "a.\nb"  # four pieces if a splitting sets line ends apart
+NO_SPACE = "\0"  # before a word: no space stood there
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,58 +40,62 @@ BYTE_LETTERS = byte_letters()
 
 
 def cut_words(text: str) -> list[str]:
-    """Words for a tokenizer that drops white space: no token reaches across a space or a line end."""
-    return text.replace("\n", " ").split(" ")
+    """Words for a tokenizer that drops white space: no token reaches across a space or a line end.
+
+    A mark after a letter always starts a token, so a word and the marks after it are cut apart.
+    """
+    return MARKS_AFTER_WORD.sub(r" \g<0>", text.replace("\n", " ")).split(" ")
 
 
-def cut_spaced(text: str) -> list[str]:
+def cut_spaced(text: str, line_ends_apart: bool) -> list[str]:
     """Words for byte-level splitting, which takes one space with the word after it.
 
     A text may be cut before any space that a visible character follows; further white space stays at the end of the
-    word before. That space is left out, and the first word, which has none, gets one instead: see ``WordEncoder``.
+    word before. That space is left out, and words without one get NO_SPACE: the first one, marks cut from a word, and,
+    if the splitting sets ``line_ends_apart``, a single line end and the word after it. A text that holds this character
+    itself stays whole.
     """
+    if NO_SPACE in text:
+        return [NO_SPACE + text]
+    if line_ends_apart:
+        text = SINGLE_LINE_END.sub(" \0\n \0", text)
+    text = MARKS_AFTER_WORD.sub(" \\0\\g<0>", text)
     words = SPACE_BEFORE_WORD.split(text) if ODD_SPACE.search(text) else text.split(" ")
-    words[0] = " " + words[0]
+    words[0] = NO_SPACE + words[0]
     return words
 
 
+def with_spaces(words: list[str]) -> list[str]:
+    """Words from ``cut_spaced`` as they stood in the text."""
+    return [word[1:] if word.startswith(NO_SPACE) else " " + word for word in words]
+
+
 class WordEncoder:
     """Encodes texts as little-endian ids by joining the ids of their words.
 
-    ``encode_words`` turns a list of words into lists of ids. If ``spaced``, words are known without the space before
-    them, and a space in front marks those that have none. A closing mark after a letter always starts a token, so
-    a word and its marks are encoded apart. Words up to LONG_WORD characters are remembered, about CACHED_WORDS of
-    them; longer ones are encoded each time.
+    ``encode_words`` turns words, as ``cut`` returns them, into the bytes of their ids. If ``lowers``, case makes no
+    difference to ids. Words up to LONG_WORD characters are remembered, about CACHED_WORDS of them; longer ones are
+    encoded each time.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]], spaced: bool, dtype: str):
-        self.encode_words, self.spaced, self.code = encode_words, spaced, np.dtype(dtype).char
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[tuple[str, bytes]]], cut: Callable[[str], list[str]],
+                 lowers: bool):
+        self.encode_words, self.cut, self.lowers = encode_words, cut, lowers
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text as bytes; null counts as empty."""
-        cut = cut_spaced if self.spaced else cut_words
-        texts = [cut(text) if text else [] for text in texts]
+        if self.lowers:
+            texts = [text.lower() if text and text.isascii() else text for text in texts]
+        texts = [self.cut(text) if text else [] for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        known = self.known
-        new, marked = set().union(*texts) - known.keys(), []
-        parts, no_space = set(), " " if self.spaced else ""
+        new = list(set().union(*texts) - self.known.keys())
+        self.known.update(self.encode_words(new))
+        out = [b"".join(map(self.known.__getitem__, words)) for words in texts]
         for word in new:
-            stem = word.rstrip(CLOSING_MARKS)
-            if stem != word and stem[-1:].lower().isalpha():
-                marks = no_space + word[len(stem):]
-                marked.append((word, stem, marks))
-                parts |= {stem, marks}
-            else:
-                parts.add(word)
-        parts = list(parts - known.keys())
-        written = [part[1:] if part.startswith(" ") else " " + part for part in parts] if self.spaced else parts
-        known.update((part, pack(f"<{len(ids)}{self.code}", *ids)) for part, ids in zip(parts, self.encode_words(written)))
-        known.update((word, known[stem] + known[marks]) for word, stem, marks in marked)
-        out = [b"".join(map(known.__getitem__, words)) for words in texts]
-        for word in [word for words in (new, parts) for word in words if len(word) > LONG_WORD]:
-            known.pop(word, None)
+            if len(word) > LONG_WORD:
+                del self.known[word]
         return out
 
 
@@ -105,22 +112,31 @@ def new_word_encoder(tokenizer_json: str, dtype: str) -> WordEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
-    model_only = Tokenizer.from_str(json.dumps(
-        json.loads(tokenizer_json) | {"normalizer": None, "pre_tokenizer": None, "added_tokens": []}))
+    merge = tokenizer.model.tokenize
     lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
-
-    def encode_words(words: list[str]) -> list[list[int]]:
-        plain, others, ids = [], [], [[]] * len(words)
-        for i, word in enumerate(words):
-            letters = word.removeprefix(" ").isalpha() and (word.isascii() or max(word) < "\u0130")
-            (plain if letters else others).append(i)
-        spelled = [(words[i].lower() if lowers else words[i]).encode().decode("latin-1").translate(BYTE_LETTERS) for i in plain]
-        for at, texts, model in ((plain, spelled, model_only), (others, [words[i] for i in others], tokenizer)):
-            for i, encoding in zip(at, model.encode_batch_fast(texts, add_special_tokens=False)):
-                ids[i] = encoding.ids
-        return ids
-
-    return WordEncoder(encode_words, bool(tokenizer.encode(" ", add_special_tokens=False).ids), dtype)
+    spaced = bool(tokenizer.encode(" ", add_special_tokens=False).ids)
+    space = BYTE_LETTERS[ord(" ")] if spaced else ""
+    id_bytes = [i.tobytes() for i in np.arange(max(tokenizer.get_vocab().values()) + 1).astype(dtype)]
+
+    def encode_words(words: list[str]) -> Iterator[tuple[str, bytes]]:
+        others = []
+        for word in words:
+            letters = word.removeprefix(NO_SPACE) if spaced else word
+            if not letters.isalpha() or not letters.isascii() and max(letters) >= "\u0130":
+                others.append(word)
+                continue
+            spelled = letters.lower() if lowers else letters
+            if not spelled.isascii():
+                spelled = spelled.encode().decode("latin-1").translate(BYTE_LETTERS)
+            tokens = merge(space + spelled if len(letters) == len(word) else spelled)
+            yield word, b"".join([id_bytes[token.id] for token in tokens])
+        written = with_spaces(others) if spaced else others
+        for word, encoding in zip(others, tokenizer.encode_batch_fast(written, add_special_tokens=False)):
+            yield word, np.array(encoding.ids, dtype).tobytes()
+
+    splitter = tokenizer.pre_tokenizer
+    apart = splitter is not None and len(splitter.pre_tokenize_str(MARK_AND_LINE_END)) == 4
+    return WordEncoder(encode_words, partial(cut_spaced, line_ends_apart=apart) if spaced else cut_words, lowers)
 
 
 def id_type(tokenizer_json: str, *more_ids: int) -> str:

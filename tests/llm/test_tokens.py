@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from pricebook.llm import byte_bpe, packing, token_counts, token_files
-from pricebook.llm.tokens import tokenizer_file, word_encoder
+from pricebook.llm.tokens import new_word_encoder, tokenizer_file, word_encoder
 
 WORDS, BYTES, RANKS = "word_bpe_49k.json", "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
 TEXTS = ["", None, " ", "It's  a test.\n\n The END!", "<|endoftext|> is text", "été\tÀ\x85 b\x1c", "a" * 3000,
@@ -51,6 +51,22 @@ def test_word_cache_changes_no_ids(name, text):
     assert got == library(name).encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+@settings(max_examples=300, deadline=None)
+@given(st.text(alphabet="  \n\n\0\r.,)#$\"'|<>1aBst\u00e9", max_size=25))
+def test_marks_and_line_ends_change_no_ids(name, text):
+    got = np.frombuffer(word_encoder(tokenizer_file(name)).encode([text])[0], "<u4").tolist()
+    assert got == library(name).encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+def test_a_word_is_remembered_once_whatever_mark_follows(name):
+    encoder = new_word_encoder(tokenizer_file(name), "<u4")
+    words = [a + b + c for a in "bdfg" for b in "aeiou" for c in "klmn"]
+    encoder.encode([" ".join(word + mark for word in words) for mark in ("", ",", ".", "!", "###")])
+    assert len(encoder.known) <= len(words) + 10
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(0, 5000), max_size=700))
 def test_elias_fano_returns_every_value(gaps):
